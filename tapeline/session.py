@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, SparkSession
@@ -28,13 +29,46 @@ _SQL_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings the jobs depend on (UTC above all)."""
+    """Apply the runtime SQL settings the jobs depend on (UTC above all).
+
+    Also makes this package importable on the executors, which run its
+    record codec inside tasks.
+    """
     for key, value in _SQL_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add a zip of this package to the session's Python path on executors.
+
+    Done once per Spark application.  A deployment that installs the
+    package on every node may skip it; it is harmless there.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(here)
+    bundle_dir = tempfile.mkdtemp(prefix="tapeline-code-")
+    bundle = os.path.join(bundle_dir, "tapeline.zip")
+    with zipfile.ZipFile(bundle, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(here):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(bundle)
+    _SHIPPED.add(app)
+
+
 def build_session(app_name: str = "tapeline", master: str | None = None, **conf: str) -> SparkSession:
     """Create or reuse a session with the settings above."""
     builder = SparkSession.builder.appName(app_name)
