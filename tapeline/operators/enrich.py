@@ -7,6 +7,8 @@ is scored once however many rows repeat it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +68,14 @@ def normalize_trades(records: DataFrame) -> DataFrame:
     )
 
 
-def enrich_submissions(records: DataFrame, tickers: DataFrame, lexicon: DataFrame) -> DataFrame:
+def enrich_submissions(
+    records: DataFrame, tickers: DataFrame, lexicon: DataFrame, extra: Sequence[str] = ()
+) -> DataFrame:
     """Submission records to submissions-table rows, one per ticker.
 
     ``records`` has ``id, name, subreddit, title, selftext, upvote_ratio,
-    num_comments, score, created_utc`` (timestamp) and ``written_at``.
+    num_comments, score, created_utc`` (timestamp) and ``written_at``;
+    ``extra`` columns are carried through.
     """
     tagged = TK.keep_tagged(
         TK.extract_tickers(records, "title", "selftext", "subreddit", tickers, out="submission_tickers"),
@@ -79,10 +84,12 @@ def enrich_submissions(records: DataFrame, tickers: DataFrame, lexicon: DataFram
     scored = S.attach_scores(
         tagged, [("title", "title_sentiment_score"), ("selftext", "selftext_sentiment_score")], lexicon
     )
-    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*SUBMISSION_COLUMNS)
+    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*SUBMISSION_COLUMNS, *extra)
 
 
-def enrich_comments(records: DataFrame, tickers: DataFrame, lexicon: DataFrame) -> DataFrame:
+def enrich_comments(
+    records: DataFrame, tickers: DataFrame, lexicon: DataFrame, extra: Sequence[str] = ()
+) -> DataFrame:
     """Comment records to comments-table rows, one per ticker.
 
     ``records`` has ``id, body, created_utc`` (timestamp), ``subreddit,
@@ -90,6 +97,7 @@ def enrich_comments(records: DataFrame, tickers: DataFrame, lexicon: DataFrame)
     ``written_at``.  Tickers come from the parent's title and text and the
     comment's subreddit -- never from the body.  The parent texts are
     tagged and scored once per distinct parent, not once per comment.
+    ``extra`` columns are carried through.
     """
     parents = records.select("submissiontitle", "submissionselftext").dropDuplicates()
     parent_tags = TK.extract_tickers(
@@ -116,4 +124,4 @@ def enrich_comments(records: DataFrame, tickers: DataFrame, lexicon: DataFrame)
         "submission_tickers",
     )
     scored = S.attach_scores(tagged, [("body", "body_sentiment_score")], lexicon)
-    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*COMMENT_COLUMNS)
+    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*COMMENT_COLUMNS, *extra)
