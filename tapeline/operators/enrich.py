@@ -101,7 +101,7 @@ def enrich_comments(
     """
     parents = records.select("submissiontitle", "submissionselftext").dropDuplicates()
     parent_tags = TK.extract_tickers(
-        parents, "submissiontitle", "submissionselftext", F.lit(""), tickers, out="_text_tickers"
+        parents, "submissiontitle", "submissionselftext", None, tickers, out="_text_tickers"
     )
     parent_attrs = S.attach_scores(
         parent_tags,
@@ -115,8 +115,7 @@ def enrich_comments(
         & F.col("r.submissionselftext").eqNullSafe(F.col("p.submissionselftext")),
         "inner",
     ).select("r.*", "p._text_tickers", "p.submissiontitle_sentiment_score", "p.submissionselftext_sentiment_score")
-    pairs = TK.dictionary(tickers)
-    sub_tickers = F.transform(TK.names_in_subreddit(F.coalesce(F.col("subreddit"), F.lit("")), pairs), lambda x: x["ticker"])
+    sub_tickers = TK.subreddit_tickers("subreddit", tickers)
     tagged = TK.keep_tagged(
         joined.withColumn(
             "submission_tickers", F.array_sort(F.array_distinct(F.concat("_text_tickers", sub_tickers)))

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.text import WHITESPACE_RUN, edge_punctuation_pattern
 from tapeline.sources.tables import checked_small
+from tapeline.operators.tickers import sql_string
 
 # Constants of the method.
 CAPS_BOOST = 0.733
@@ -69,85 +70,75 @@ def _lexicon_side(lexicon: DataFrame, prefix: str) -> DataFrame:
     return F.broadcast(side) if checked_small(lexicon, "lexicon") else side
 
 
-def _away(v: Column, step: float) -> Column:
-    """Move ``v`` away from zero by ``step`` (a zero valence moves up)."""
-    return F.when(v < 0, v - F.lit(step)).otherwise(v + F.lit(step))
+def _lit(x: float) -> str:
+    return repr(float(x))
 
 
-def _count_char(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+def _away_sql(v: str, step: float) -> str:
+    return f"CASE WHEN {v} < 0 THEN {v} - {_lit(step)} ELSE {v} + {_lit(step)} END"
 
 
 def score_distinct(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``_h1, _h2, _len, text, compound`` for each distinct non-null ``text``."""
-    keyed = texts.select("text").filter(F.col("text").isNotNull()).select("text", *fingerprint(F.col("text")))
-    distinct = keyed.dropDuplicates(_KEY)
-
-    raw = distinct.select(*_KEY, F.posexplode(F.split("text", WHITESPACE_RUN)).alias("pos", "raw")).filter(
-        F.length("raw") > 0
+    key = ", ".join(_KEY)
+    distinct = (
+        texts.selectExpr("text", "xxhash64(text) AS _h1", "hash(text) AS _h2", "length(text) AS _len")
+        .filter("text IS NOT NULL")
+        .dropDuplicates(_KEY)
     )
+    split = sql_string(WHITESPACE_RUN)
+    raw = distinct.selectExpr(*_KEY, f"posexplode(split(text, {split})) AS (pos, raw)").filter("length(raw) > 0")
     first = _lexicon_side(lexicon, "l1_")
     second = _lexicon_side(lexicon, "l2_")
-    with_member = raw.join(first, F.lower(raw["raw"]) == first["l1_token"], "left")
-    token = F.when(F.col("l1_token").isNotNull(), F.col("raw")).otherwise(
-        F.regexp_replace("raw", edge_punctuation_pattern(), "")
-    )
-    kept = with_member.select(*_KEY, "pos", "l1_token", token.alias("tok")).filter(
-        F.col("l1_token").isNotNull() | (F.length("tok") >= 2)
-    )
-    looked = kept.join(second, F.lower(kept["tok"]) == second["l2_token"], "left").select(
-        *_KEY, "pos", "tok", F.col("l2_kind").alias("kind"), F.col("l2_valence").alias("valence")
-    )
-
-    w = Window.partitionBy(*_KEY).orderBy("pos")
-    whole = Window.partitionBy(*_KEY)
-    is_caps = (F.upper("tok") == F.col("tok")) & (F.lower("tok") != F.col("tok"))
-    ctx = looked.select(
+    with_member = raw.join(first, F.expr("lower(raw) = l1_token"), "left")
+    strip = sql_string(edge_punctuation_pattern())
+    kept = with_member.selectExpr(
+        *_KEY, "pos", "l1_token", f"CASE WHEN l1_token IS NOT NULL THEN raw ELSE regexp_replace(raw, {strip}, '') END AS tok"
+    ).filter("l1_token IS NOT NULL OR length(tok) >= 2")
+    looked = kept.join(second, F.expr("lower(tok) = l2_token"), "left")
+    w = f"PARTITION BY {key} ORDER BY pos"
+    whole = f"PARTITION BY {key}"
+    caps = "(upper(tok) = tok AND lower(tok) <> tok)"
+    ctx = looked.selectExpr(
         *_KEY,
         "pos",
-        "kind",
-        "valence",
-        is_caps.alias("caps"),
-        F.max(F.when(~is_caps, F.lit(1)).otherwise(F.lit(0))).over(whole).alias("any_plain"),
-        F.min(F.when(F.lower("tok") == "but", F.col("pos"))).over(whole).alias("but_pos"),
-        *[F.lag("kind", d).over(w).alias(f"k{d}") for d in (1, 2, 3)],
+        "l2_kind AS kind",
+        "l2_valence AS valence",
+        f"{caps} AS caps",
+        f"max(CASE WHEN NOT {caps} THEN 1 ELSE 0 END) OVER ({whole}) AS any_plain",
+        f"min(CASE WHEN lower(tok) = 'but' THEN pos END) OVER ({whole}) AS but_pos",
+        *[f"lag(l2_kind, {d}) OVER ({w}) AS k{d}" for d in (1, 2, 3)],
     )
-
-    # One column per rule step, so each step refers to the previous value once.
-    v = F.col("v")
-    steps = ctx.withColumn(
-        "v", F.when(F.col("caps") & (F.col("any_plain") == 1), _away(F.col("valence"), CAPS_BOOST)).otherwise(F.col("valence"))
+    # Each rule step reads the previous value once, one projection per step.
+    steps = ctx.selectExpr(
+        *_KEY, "pos", "kind", "but_pos", "k1", "k2", "k3",
+        f"CASE WHEN caps AND any_plain = 1 THEN {_away_sql('valence', CAPS_BOOST)} ELSE valence END AS v",
     )
     for d, step in zip((1, 2, 3), SCALAR_STEPS):
-        k = F.col(f"k{d}")
-        toward = F.when(v < 0, v + F.lit(step)).otherwise(v - F.lit(step))
-        steps = steps.withColumn(
-            "v",
-            F.when(k == "booster", _away(v, step))
-            .when(k == "dampener", toward)
-            .when(k == "negator", v * F.lit(NEGATION))
-            .otherwise(v),
+        k = f"k{d}"
+        toward = f"CASE WHEN v < 0 THEN v + {_lit(step)} ELSE v - {_lit(step)} END"
+        steps = steps.selectExpr(
+            *_KEY, "pos", "kind", "but_pos", "k1", "k2", "k3",
+            f"CASE WHEN {k} = 'booster' THEN {_away_sql('v', step)} WHEN {k} = 'dampener' THEN {toward} "
+            f"WHEN {k} = 'negator' THEN v * {_lit(NEGATION)} ELSE v END AS v",
         )
-    but = F.col("but_pos")
     factor = (
-        F.when(but.isNull(), F.lit(1.0))
-        .when(F.col("pos") < but, F.lit(BUT_BEFORE))
-        .when(F.col("pos") > but, F.lit(BUT_AFTER))
-        .otherwise(F.lit(1.0))
+        f"CASE WHEN but_pos IS NULL THEN 1.0 WHEN pos < but_pos THEN {_lit(BUT_BEFORE)} "
+        f"WHEN pos > but_pos THEN {_lit(BUT_AFTER)} ELSE 1.0 END"
     )
-    sums = steps.filter(F.col("kind") == "word").groupBy(*_KEY).agg(F.sum(v * factor).alias("s"))
+    sums = steps.filter("kind = 'word'").groupBy(*_KEY).agg(F.expr(f"sum(v * {factor})").alias("s"))
 
     scored = distinct.join(sums, _KEY, "left")
-    s = F.coalesce(F.col("s"), F.lit(0.0))
-    bangs = F.least(_count_char(F.col("text"), "!"), F.lit(EXCLAIM_MAX))
-    qs = _count_char(F.col("text"), "?")
-    q_amp = F.when(qs > 3, F.lit(QUESTION_MANY)).when(qs > 1, qs * F.lit(QUESTION_STEP)).otherwise(F.lit(0.0))
-    emph = bangs * F.lit(EXCLAIM_STEP) + q_amp
-    s2 = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
-    compound = F.when(s2 == 0, F.lit(0.0)).otherwise(
-        F.bround(s2 / F.sqrt(s2 * s2 + F.lit(NORMALIZE_ALPHA)), 4)
+    bangs = f"least(length(text) - length(replace(text, '!', '')), {EXCLAIM_MAX})"
+    qs = "(length(text) - length(replace(text, '?', '')))"
+    emph = (
+        f"({bangs} * {_lit(EXCLAIM_STEP)} + CASE WHEN {qs} > 3 THEN {_lit(QUESTION_MANY)} "
+        f"WHEN {qs} > 1 THEN {qs} * {_lit(QUESTION_STEP)} ELSE 0.0 END)"
     )
-    return scored.select(*_KEY, "text", compound.alias("compound"))
+    s_sql = "coalesce(s, 0.0)"
+    s2 = f"(CASE WHEN {s_sql} > 0 THEN {s_sql} + {emph} WHEN {s_sql} < 0 THEN {s_sql} - {emph} ELSE {s_sql} END)"
+    compound = f"CASE WHEN {s2} = 0 THEN 0.0 ELSE bround({s2} / sqrt({s2} * {s2} + {NORMALIZE_ALPHA}), 4) END"
+    return scored.selectExpr(*_KEY, "text", f"CAST({compound} AS double) AS compound")
 
 
 def score_texts(df: DataFrame, col: str, lexicon: DataFrame) -> DataFrame:
@@ -165,22 +156,14 @@ def attach_scores(df: DataFrame, cols: Sequence[tuple[str, str]], lexicon: DataF
     """
     texts = None
     for c, _ in cols:
-        part = df.select(F.col(c).alias("text"))
+        part = df.selectExpr(f"`{c}` AS text")
         texts = part if texts is None else texts.unionByName(part)
     scores = score_distinct(texts, lexicon).select(*_KEY, "compound")
     out = df
     for c, name in cols:
-        fp = fingerprint(F.col(c))
-        right = scores.select(
-            F.col("_h1").alias("_r1"), F.col("_h2").alias("_r2"), F.col("_len").alias("_rl"), F.col("compound").alias(name)
-        )
-        keyed = out.select("*", *fp)
-        joined = keyed.join(
-            right,
-            (keyed["_h1"] == right["_r1"]) & (keyed["_h2"] == right["_r2"]) & (keyed["_len"] == right["_rl"]),
-            "left",
-        )
-        out = joined.drop("_h1", "_h2", "_len", "_r1", "_r2", "_rl").withColumn(
-            name, F.coalesce(F.col(name), F.lit(0.0))
-        )
+        right = scores.selectExpr("_h1 AS _r1", "_h2 AS _r2", "_len AS _rl", f"compound AS `{name}`")
+        keyed = out.selectExpr("*", f"xxhash64(`{c}`) AS _h1", f"hash(`{c}`) AS _h2", f"length(`{c}`) AS _len")
+        joined = keyed.join(right, F.expr("_h1 = _r1 AND _h2 = _r2 AND _len = _rl"), "left")
+        keep = [f"`{x}`" for x in out.columns if x != name]
+        out = joined.selectExpr(*keep, f"coalesce(`{name}`, 0.0) AS `{name}`")
     return out

@@ -9,11 +9,12 @@ A post is about a ticker when
    case (searched in each field separately), or
 3. a company name appears anywhere inside the subreddit name, ignoring case.
 
-The dictionary is a small reference table.  When it fits the broadcast
-bound it is compiled into column expressions, so tagging is a narrow
-projection with no shuffle.  A larger dictionary takes the join plan:
-word runs of the text are exploded and joined to the names' first word,
-and only those candidates are checked with the exact pattern.
+The dictionary is a small reference table.  When it fits the inline bound
+it is compiled into one SQL expression -- literal patterns, compiled once
+per task -- so tagging is a narrow projection with no shuffle.  A larger
+dictionary takes the join plan: word runs of the text are exploded and
+joined to the names' first word, and only those candidates are checked
+with the exact pattern.
 """
 
 from __future__ import annotations
@@ -29,80 +30,107 @@ from tapeline.sources.tables import checked_small
 #: Dictionaries up to this many names are compiled into expressions.
 INLINE_NAME_LIMIT = 2_000
 
-def _empty() -> Column:
-    return F.array().cast("array<string>")
+_HIT_TYPE = "array<struct<name:string,ticker:string>>"
+_DICTIONARIES: dict[tuple[str, int], list[tuple[str, str]]] = {}
 
 
-def _text(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col, F.lit(""))
+def dictionary(tickers: DataFrame) -> list[tuple[str, str]]:
+    """The (name, ticker) pairs of a bounded dictionary, in name order.
 
+    Read once per session and plan; raises ``ValueError`` when the
+    dictionary exceeds ``INLINE_NAME_LIMIT`` names.
+    """
+    key = (tickers.sparkSession.sparkContext.applicationId, tickers.semanticHash())
+    if key not in _DICTIONARIES:
+        if not checked_small(tickers, "ticker dictionary", INLINE_NAME_LIMIT):
+            raise ValueError("dictionary too large to inline")
+        _DICTIONARIES[key] = sorted((r["name"], r["ticker"]) for r in tickers.select("name", "ticker").collect())
+    return _DICTIONARIES[key]
 
-def dictionary(tickers: DataFrame) -> list[tuple[str, str]]:
-    """The (name, ticker) pairs of a bounded dictionary, in name order."""
-    if not checked_small(tickers, "ticker dictionary", INLINE_NAME_LIMIT):
-        raise ValueError("dictionary too large to inline")
-    return sorted((r["name"], r["ticker"]) for r in tickers.select("name", "ticker").collect())
+
+# -- SQL builders ------------------------------------------------------------------
+
+
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def symbols_in(text: Column, symbols: Sequence[str]) -> Column:
+def text_arg(col: str | None) -> str:
+    """SQL for a text column with null read as empty (``None``: always empty)."""
+    if col is None:
+        return "''"
+    return "coalesce(`" + col.replace("`", "``") + "`, '')"
+
+
+def symbols_sql(arg: str, symbols: Sequence[str]) -> str:
     """Sorted distinct dictionary symbols written as whole capital tokens."""
-    found = F.regexp_extract_all(text, F.lit(SYMBOL_TOKEN), 0)
-    allowed = F.array(*[F.lit(s) for s in sorted(set(symbols))]) if symbols else _empty()
-    return F.array_sort(F.array_intersect(found, allowed))
+    allowed = ", ".join(sql_string(s) for s in sorted(set(symbols)))
+    found = f"regexp_extract_all({arg}, {sql_string(SYMBOL_TOKEN)}, 0)"
+    if not allowed:
+        return "cast(array() AS array<string>)"
+    return f"array_sort(array_intersect({found}, array({allowed})))"
 
 
-def names_in(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Array of structs (name, ticker) for dictionary names found in ``text``."""
+def _hits_sql(pairs: Sequence[tuple[str, str]], test) -> str:
     if not pairs:
-        return F.array().cast("array<struct<name:string,ticker:string>>")
-    hits = [
-        F.when(text.rlike(whole_word_pattern(name)), F.struct(F.lit(name).alias("name"), F.lit(t).alias("ticker")))
+        return f"cast(array() AS {_HIT_TYPE})"
+    cases = ", ".join(
+        f"CASE WHEN {test(name)} THEN named_struct('name', {sql_string(name)}, 'ticker', {sql_string(t)}) END"
         for name, t in pairs
-    ]
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+    )
+    return f"filter(array({cases}), h -> h IS NOT NULL)"
 
 
-def names_in_subreddit(subreddit: Column, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Array of structs (name, ticker) for names contained in ``subreddit``."""
-    if not pairs:
-        return F.array().cast("array<struct<name:string,ticker:string>>")
-    low = F.lower(subreddit)
-    hits = [
-        F.when(low.contains(F.lit(name.lower())), F.struct(F.lit(name).alias("name"), F.lit(t).alias("ticker")))
-        for name, t in pairs
-    ]
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+def names_sql(arg: str, pairs: Sequence[tuple[str, str]]) -> str:
+    """(name, ticker) structs of names found as whole words, ignoring case."""
+    return _hits_sql(pairs, lambda name: f"{arg} RLIKE {sql_string(whole_word_pattern(name))}")
+
 
+def subreddit_sql(arg: str, pairs: Sequence[tuple[str, str]]) -> str:
+    """(name, ticker) structs of names contained in a subreddit, ignoring case."""
+    return _hits_sql(pairs, lambda name: f"contains(lower({arg}), {sql_string(name.lower())})")
 
-def ticker_set(title: Column, text: Column, subreddit: Column, pairs: Sequence[tuple[str, str]]) -> Column:
+
+def ticker_set_sql(title: str, text: str, subreddit: str, pairs: Sequence[tuple[str, str]]) -> str:
     """Sorted distinct tickers a post is about (rules 1-3 above)."""
     symbols = [t for _, t in pairs]
     parts = [
-        symbols_in(title, symbols),
-        symbols_in(text, symbols),
-        F.transform(names_in(title, pairs), lambda x: x["ticker"]),
-        F.transform(names_in(text, pairs), lambda x: x["ticker"]),
-        F.transform(names_in_subreddit(subreddit, pairs), lambda x: x["ticker"]),
+        symbols_sql(title, symbols),
+        symbols_sql(text, symbols),
+        f"transform({names_sql(title, pairs)}, h -> h.ticker)",
+        f"transform({names_sql(text, pairs)}, h -> h.ticker)",
+        f"transform({subreddit_sql(subreddit, pairs)}, h -> h.ticker)",
     ]
-    return F.array_sort(F.array_distinct(F.concat(*parts)))
+    return f"array_sort(array_distinct(concat({', '.join(parts)})))"
+
+
+# -- DataFrame operators -------------------------------------------------------------
 
 
 def extract_tickers(
-    df: DataFrame, title: str, text: str, subreddit: str, tickers: DataFrame, out: str = "tickers"
+    df: DataFrame, title: str, text: str, subreddit: str | None, tickers: DataFrame, out: str = "tickers"
 ) -> DataFrame:
     """Add ``out``: the sorted ticker array of each row (empty when none).
 
-    Null title, text or subreddit count as empty.
+    Null title, text or subreddit count as empty; ``subreddit=None`` means
+    no subreddit rule.
     """
     pairs = dictionary(tickers)
-    return df.withColumn(out, ticker_set(_text(title), _text(text), _text(subreddit), pairs))
+    return df.withColumn(out, F.expr(ticker_set_sql(text_arg(title), text_arg(text), text_arg(subreddit), pairs)))
+
+
+def subreddit_tickers(col: str, tickers: DataFrame) -> Column:
+    """Tickers whose company name is contained in the subreddit column."""
+    pairs = dictionary(tickers)
+    return F.expr(f"transform({subreddit_sql(text_arg(col), pairs)}, h -> h.ticker)")
 
 
 def match_symbols(df: DataFrame, key: str, cols: Sequence[str], tickers: DataFrame) -> DataFrame:
     """``key, symbols`` for rows with at least one symbol match in ``cols``."""
     symbols = [t for _, t in dictionary(tickers)]
-    found = F.array_sort(F.array_distinct(F.concat(*[symbols_in(_text(c), symbols) for c in cols])))
+    parts = ", ".join(symbols_sql(text_arg(c), symbols) for c in cols)
+    found = F.expr(f"array_sort(array_distinct(concat({parts})))")
     return df.select(key, found.alias("symbols")).filter(F.size("symbols") > 0)
 
 
@@ -115,7 +143,8 @@ def match_names(df: DataFrame, key: str, cols: Sequence[str], tickers: DataFrame
         pairs = dictionary(tickers)
     except ValueError:
         return _match_names_by_join(df, key, cols, tickers)
-    hits = F.array_distinct(F.concat(*[names_in(_text(c), pairs) for c in cols]))
+    parts = ", ".join(names_sql(text_arg(c), pairs) for c in cols)
+    hits = F.expr(f"array_distinct(concat({parts}))")
     return df.select(key, F.explode(hits).alias("m")).select(key, "m.name", "m.ticker")
 
 
@@ -126,15 +155,20 @@ def _match_names_by_join(df: DataFrame, key: str, cols: Sequence[str], tickers:
     text equal (ignoring case) to the name's first run, so the equi-join
     finds every match; the exact pattern then removes false candidates.
     """
+    quoted = F.concat(F.lit("\\Q"), F.regexp_replace("name", r"\\E", r"\\E\\\\E\\Q"), F.lit("\\E"))
     names = tickers.select(
-        "name", "ticker", F.lower(F.regexp_extract(F.col("name"), WORD_RUN, 0)).alias("first")
-    ).withColumn("pattern", F.concat(F.lit("(?iu)(?<![\\p{L}\\p{N}_])\\Q"), F.col("name"), F.lit("\\E(?![\\p{L}\\p{N}_])")))
+        "name",
+        "ticker",
+        F.lower(F.regexp_extract(F.col("name"), WORD_RUN, 0)).alias("first"),
+        F.concat(F.lit("(?iu)(?<![\\p{L}\\p{N}_])"), quoted, F.lit("(?![\\p{L}\\p{N}_])")).alias("pattern"),
+    )
     found = []
     for c in cols:
+        text = F.expr(text_arg(c))
         runs = df.select(
             key,
-            _text(c).alias("_t"),
-            F.explode(F.array_distinct(F.regexp_extract_all(F.lower(_text(c)), F.lit(WORD_RUN), 0))).alias("first"),
+            text.alias("_t"),
+            F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_RUN), 0))).alias("first"),
         )
         cand = runs.join(names, "first")
         found.append(cand.filter(F.expr("regexp_like(_t, pattern)")).select(key, "name", "ticker"))
@@ -147,7 +181,8 @@ def _match_names_by_join(df: DataFrame, key: str, cols: Sequence[str], tickers:
 def match_subreddit(subreddits: DataFrame, col: str, tickers: DataFrame) -> DataFrame:
     """``subreddit, name, ticker`` for names contained in a subreddit name."""
     pairs = dictionary(tickers)
-    return subreddits.select(col, F.explode(names_in_subreddit(_text(col), pairs)).alias("m")).select(
+    hits = F.expr(subreddit_sql(text_arg(col), pairs))
+    return subreddits.select(col, F.explode(hits).alias("m")).select(
         F.col(col).alias("subreddit"), "m.name", "m.ticker"
     )
 

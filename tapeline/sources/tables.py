@@ -69,10 +69,17 @@ def load_lexicon(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("token", "valence", "kind")
 
 
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+
+
 def checked_small(df: DataFrame, what: str, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``limit`` rows, so it may be broadcast.
 
-    The count reads one small dimension table; callers fall back to a
-    shuffle join when it is larger.
+    The count reads at most ``limit + 1`` rows of one dimension table and is
+    remembered per session and plan; callers fall back to a shuffle join
+    when the table is larger.
     """
-    return df.limit(limit + 1).count() <= limit
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(limit + 1).count() <= limit
+    return _SIZE_CHECKS[key]
