@@ -7,8 +7,9 @@ is scored once however many rows repeat it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,35 @@ COMMENT_COLUMNS = (
 
 TRADE_COLUMNS = ("symbol", "timestamp", "price", "volume", "conditions", "written_at")
 
+Materialize = Callable[[DataFrame], DataFrame]
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Keep ``df`` once computed, for a table that feeds several branches.
+
+    The first branch to need a partition computes and stores it (memory,
+    spilling to disk); the others read it, so tagging runs once.  A lost
+    executor's blocks are recomputed from the lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+class BatchCache:
+    """Persist intermediate tables for one micro-batch and release them after."""
+
+    def __init__(self) -> None:
+        self._frames: list[DataFrame] = []
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._frames.append(kept)
+        return kept
+
+    def release(self) -> None:
+        for df in self._frames:
+            df.unpersist()
+        self._frames.clear()
+
 
 def normalize_trades(records: DataFrame) -> DataFrame:
     """Decoded trade records ``c, p, s, t, v`` as trade-table columns.
@@ -69,17 +99,24 @@ def normalize_trades(records: DataFrame) -> DataFrame:
 
 
 def enrich_submissions(
-    records: DataFrame, tickers: DataFrame, lexicon: DataFrame, extra: Sequence[str] = ()
+    records: DataFrame,
+    tickers: DataFrame,
+    lexicon: DataFrame,
+    extra: Sequence[str] = (),
+    materialize: Materialize = checkpointed,
 ) -> DataFrame:
     """Submission records to submissions-table rows, one per ticker.
 
     ``records`` has ``id, name, subreddit, title, selftext, upvote_ratio,
     num_comments, score, created_utc`` (timestamp) and ``written_at``;
-    ``extra`` columns are carried through.
+    ``extra`` columns are carried through; ``materialize`` stores the tagged
+    rows, which feed several branches.
     """
-    tagged = TK.keep_tagged(
-        TK.extract_tickers(records, "title", "selftext", "subreddit", tickers, out="submission_tickers"),
-        "submission_tickers",
+    tagged = materialize(
+        TK.keep_tagged(
+            TK.extract_tickers(records, "title", "selftext", "subreddit", tickers, out="submission_tickers"),
+            "submission_tickers",
+        )
     )
     scored = S.attach_scores(
         tagged, [("title", "title_sentiment_score"), ("selftext", "selftext_sentiment_score")], lexicon
@@ -88,7 +125,11 @@ def enrich_submissions(
 
 
 def enrich_comments(
-    records: DataFrame, tickers: DataFrame, lexicon: DataFrame, extra: Sequence[str] = ()
+    records: DataFrame,
+    tickers: DataFrame,
+    lexicon: DataFrame,
+    extra: Sequence[str] = (),
+    materialize: Materialize = checkpointed,
 ) -> DataFrame:
     """Comment records to comments-table rows, one per ticker.
 
@@ -97,16 +138,23 @@ def enrich_comments(
     ``written_at``.  Tickers come from the parent's title and text and the
     comment's subreddit -- never from the body.  The parent texts are
     tagged and scored once per distinct parent, not once per comment.
-    ``extra`` columns are carried through.
+    ``extra`` columns are carried through.  ``materialize`` stores the
+    tables that feed several branches (checkpoint in batch jobs, a
+    per-batch cache in the stream).
     """
     parents = records.select("submissiontitle", "submissionselftext").dropDuplicates()
     parent_tags = TK.extract_tickers(
         parents, "submissiontitle", "submissionselftext", None, tickers, out="_text_tickers"
     )
-    parent_attrs = S.attach_scores(
-        parent_tags,
-        [("submissiontitle", "submissiontitle_sentiment_score"), ("submissionselftext", "submissionselftext_sentiment_score")],
-        lexicon,
+    parent_attrs = materialize(
+        S.attach_scores(
+            materialize(parent_tags),
+            [
+                ("submissiontitle", "submissiontitle_sentiment_score"),
+                ("submissionselftext", "submissionselftext_sentiment_score"),
+            ],
+            lexicon,
+        )
     )
     # Null-safe equality: a missing parent text is a value like any other.
     joined = records.alias("r").join(
@@ -116,11 +164,13 @@ def enrich_comments(
         "inner",
     ).select("r.*", "p._text_tickers", "p.submissiontitle_sentiment_score", "p.submissionselftext_sentiment_score")
     sub_tickers = TK.subreddit_tickers("subreddit", tickers)
-    tagged = TK.keep_tagged(
-        joined.withColumn(
-            "submission_tickers", F.array_sort(F.array_distinct(F.concat("_text_tickers", sub_tickers)))
-        ).drop("_text_tickers"),
-        "submission_tickers",
+    tagged = materialize(
+        TK.keep_tagged(
+            joined.withColumn(
+                "submission_tickers", F.array_sort(F.array_distinct(F.concat("_text_tickers", sub_tickers)))
+            ).drop("_text_tickers"),
+            "submission_tickers",
+        )
     )
     scored = S.attach_scores(tagged, [("body", "body_sentiment_score")], lexicon)
     return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*COMMENT_COLUMNS, *extra)
