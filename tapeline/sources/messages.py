@@ -162,6 +162,23 @@ def comment_records(decoded: DataFrame) -> DataFrame:
     )
 
 
+def write_topics(messages: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Publish keyed messages to their topics.
+
+    ``fmt="parquet"`` appends them to a folder partitioned by topic, which
+    the ingest stream reads as its source.  ``fmt="kafka"`` writes
+    ``topic, key, value`` to the brokers named in ``options`` (needs the
+    Kafka connector on the classpath).
+    """
+    if fmt == "kafka":
+        writer = messages.select("topic", "key", "value").write.format("kafka")
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        writer.save()
+        return
+    messages.write.mode("append").partitionBy("topic").format(fmt).save(path)
+
+
 # -- encoding (producer side) ------------------------------------------------------
 
 

@@ -109,15 +109,20 @@ def read_published(spark: SparkSession, root: str, fmt: str = "parquet") -> Data
     return spark.read.format(fmt).load(path)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:
+def write_batch(
+    df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", order: list[str] | None = None
+) -> str:
     """Write one micro-batch as a new folder ``root/batch=<id>-<attempt>``.
 
     A retried batch writes another complete folder with the same rows;
     readers take each key's last write, so the repeat changes nothing.
     Folders of failed attempts have no success marker and are not read.
+    ``order`` sorts rows within each file (key, then time), so readers'
+    range filters skip row groups by their min/max statistics.
     """
     target = f"{root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").format(fmt).save(target)
+    out = df.sortWithinPartitions(*order) if order else df
+    out.write.mode("errorifexists").format(fmt).save(target)
     return target
 
 

@@ -167,3 +167,15 @@ def test_mention_windows_count_each_key_once(spark, dims):
     rows = A.read_windows(spark, f"{work}/tables").collect()
     # The retried comment message lands in the same key and counts once.
     assert [(r["ticker"], r["mentions"]) for r in rows] == [("ORVN", 1)]
+
+
+def test_streaming_trailing_equals_batch_rule(spark, tiny):
+    from tapeline.operators.comments import trailing_sentiment
+    from tapeline.plans import streams
+
+    table = streams.stream_comments_table(spark, tiny)
+    newest = table.agg(F.max("created_utc")).first()[0]
+    want = sorted(rows_of_spark(trailing_sentiment(table, newest)))
+    got = sorted(rows_of_spark(streams.streaming_trailing_sentiment(spark, tiny).select(
+        "ticker", "avg_30m", "n_30m", "avg_60m", "n_60m", "avg_120m", "n_120m", "avg_480m", "n_480m")))
+    assert got == want
