@@ -21,16 +21,18 @@ COMMENT_KEY = ("ticker", "created_utc", "id")
 SUBMISSION_KEY = ("ticker", "created_utc", "id")
 TRADE_COLUMNS = ("symbol", "timestamp", "price", "volume", "conditions", "written_at")
 
-# Tie-breaks after ``written_at`` when two different trade writes share a
-# key and a write time: greatest price, then greatest volume (null lowest),
-# then the conditions, so the choice is deterministic.
-def trade_order() -> list[Column]:
-    return [
-        F.desc_nulls_last("written_at"),
-        F.desc_nulls_last("price"),
-        F.desc_nulls_last("volume"),
-        F.desc_nulls_last("conditions"),
-    ]
+def trade_order(with_conditions: bool = True) -> list[Column]:
+    """Which write of a trade key wins: the newest ``written_at``.
+
+    Ties between different rows go to the greatest price, then the greatest
+    volume (null lowest); when the conditions are part of the result they
+    break the last tie, so the choice is deterministic.  Leaving them out
+    lets a job that does not need them skip reading that column.
+    """
+    order = [F.desc_nulls_last("written_at"), F.desc_nulls_last("price"), F.desc_nulls_last("volume")]
+    if with_conditions:
+        order.append(F.desc_nulls_last("conditions"))
+    return order
 
 
 def comment_order() -> list[Column]:
@@ -69,7 +71,8 @@ def live_rows(
 
 
 def live_trades(stored_trades: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
-    return live_rows(stored_trades, TRADE_KEY, trade_order(), as_of)
+    """Live trades; pass a projection without ``conditions`` if they are not needed."""
+    return live_rows(stored_trades, TRADE_KEY, trade_order("conditions" in stored_trades.columns), as_of)
 
 
 def live_comments(stored_comments: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
@@ -78,7 +81,7 @@ def live_comments(stored_comments: DataFrame, as_of: datetime | str | None = Non
 
 def dedup_trades(stored_trades: DataFrame) -> DataFrame:
     """Trades reduced to one row per (symbol, timestamp), no time limits."""
-    return latest_per_key(stored_trades, TRADE_KEY, trade_order())
+    return latest_per_key(stored_trades, TRADE_KEY, trade_order("conditions" in stored_trades.columns))
 
 
 def dedup_comments(stored_comments: DataFrame) -> DataFrame:

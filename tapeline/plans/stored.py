@@ -20,9 +20,17 @@ from tapeline.sources.tables import read_table
 # -- the stored tables as readers see them ---------------------------------
 
 
-def live_trades(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+_NO_CONDITIONS = ("symbol", "timestamp", "price", "volume", "written_at")
+
+
+def _trade_rows(spark: SparkSession, folder: str, with_conditions: bool) -> DataFrame:
+    stored = read_table(spark, folder, "stored_trades")
+    return stored if with_conditions else stored.select(*_NO_CONDITIONS)
+
+
+def live_trades(spark: SparkSession, folder: str, as_of=None, with_conditions: bool = True) -> DataFrame:
     """The trades table at ``as_of``: last write per key, a week's retention."""
-    return K.live_trades(read_table(spark, folder, "stored_trades"), as_of)
+    return K.live_trades(_trade_rows(spark, folder, with_conditions), as_of)
 
 
 def live_comments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -30,9 +38,9 @@ def live_comments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return K.live_comments(read_table(spark, folder, "stored_comments"), as_of)
 
 
-def all_trades(spark: SparkSession, folder: str) -> DataFrame:
+def all_trades(spark: SparkSession, folder: str, with_conditions: bool = False) -> DataFrame:
     """Every trade key once (last write wins), without retention."""
-    return K.dedup_trades(read_table(spark, folder, "stored_trades"))
+    return K.dedup_trades(_trade_rows(spark, folder, with_conditions))
 
 
 def all_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,23 +52,23 @@ def all_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_price(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return T.latest_price(live_trades(spark, folder, as_of))
+    return T.latest_price(live_trades(spark, folder, as_of, False))
 
 
 def last_trades(spark: SparkSession, folder: str, as_of=None, n: int = 2) -> DataFrame:
-    return T.last_trades(live_trades(spark, folder, as_of), n)
+    return T.last_trades(live_trades(spark, folder, as_of, False), n)
 
 
 def price_change(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return T.price_change(live_trades(spark, folder, as_of))
+    return T.price_change(live_trades(spark, folder, as_of, False))
 
 
 def price_series(spark: SparkSession, folder: str, as_of=None, minutes: int = 120, symbol=None) -> DataFrame:
-    return T.price_series(live_trades(spark, folder, as_of), as_of, minutes, symbol)
+    return T.price_series(live_trades(spark, folder, as_of, False), as_of, minutes, symbol)
 
 
 def volume_series(spark: SparkSession, folder: str, as_of=None, minutes: int = 120, symbol=None) -> DataFrame:
-    return T.volume_series(live_trades(spark, folder, as_of), as_of, minutes, symbol)
+    return T.volume_series(live_trades(spark, folder, as_of, False), as_of, minutes, symbol)
 
 
 def latest_sentiment(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -80,7 +88,7 @@ def sentiment_series(spark: SparkSession, folder: str, as_of=None, minutes: int
 
 
 def stale_symbols(spark: SparkSession, folder: str, as_of=None, quiet: int = 60) -> DataFrame:
-    return T.stale_symbols(read_table(spark, folder, "ticker_names"), live_trades(spark, folder, as_of), as_of, quiet)
+    return T.stale_symbols(read_table(spark, folder, "ticker_names"), live_trades(spark, folder, as_of, False), as_of, quiet)
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -89,7 +97,7 @@ def dashboard_snapshot(spark: SparkSession, folder: str, as_of=None) -> DataFram
     Each panel is a per-ticker aggregate (at most one row per ticker), so
     the joins below are between small tables.
     """
-    trades = live_trades(spark, folder, as_of)
+    trades = live_trades(spark, folder, as_of, False)
     comments = live_comments(spark, folder, as_of)
     names = read_table(spark, folder, "ticker_names").select("ticker").distinct()
     change = T.price_change(trades).select(
@@ -142,7 +150,7 @@ def trade_gaps(spark: SparkSession, folder: str, gap_minutes: float = 15) -> Dat
 
 
 def condition_code_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return T.condition_code_counts(all_trades(spark, folder))
+    return T.condition_code_counts(all_trades(spark, folder, with_conditions=True))
 
 
 def daily_symbol_summary(spark: SparkSession, folder: str) -> DataFrame:
