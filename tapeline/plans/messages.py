@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,7 +188,9 @@ def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     ev = _event_times(M.decode(_messages(spark, folder)))
     lag_us = F.unix_micros("timestamp") - F.col("event_us")
-    lags = ev.select("topic", lag_us.alias("lag_us"))
+    # Four passes read the lags (counts and three narrowing levels); keep
+    # them once computed so the messages are decoded once.
+    lags = ev.select("topic", lag_us.alias("lag_us")).persist(StorageLevel.MEMORY_AND_DISK)
     stats = lags.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("lag_us") > 600_000_000, F.lit(1))).alias("late"),
