@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import os
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators import enrich as E
-from tapeline.operators import keyed as K
+from tapeline.functions.times import post_time, trade_time
 from tapeline.operators.quantiles import kth_smallest
-from tapeline.session import new_work_dir, timestamp_lit
+from tapeline.session import new_work_dir
 from tapeline.sources import feeds, frames
 from tapeline.sources import messages as M
 from tapeline.sources.tables import read_table
@@ -155,22 +153,21 @@ def _event_times(decoded: DataFrame) -> DataFrame:
 def epoch_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """Exact event times and the original writer's float-rounded times."""
     ev = _event_times(M.decode(_messages(spark, folder)))
-    as_float = F.col("epoch").cast("float").cast("double")
-    legacy_seconds = F.when(F.col("topic") == M.TRADES_TOPIC, as_float / F.lit(1000.0)).otherwise(as_float)
+    is_trade = F.col("topic") == M.TRADES_TOPIC
     return ev.select(
         "topic",
         "partition",
         "offset",
         "epoch",
         F.timestamp_micros("event_us").alias("event_time"),
-        F.timestamp_seconds(F.floor(legacy_seconds).cast("long")).alias("legacy_time"),
+        F.when(is_trade, trade_time("epoch", legacy=True)).otherwise(post_time("epoch", legacy=True)).alias("legacy_time"),
     )
 
 
 def legacy_key_collapse(spark: SparkSession, folder: str) -> DataFrame:
     """Trade keys merged by the float time conversion, per symbol."""
     recs = M.trade_records(M.decode(_messages(spark, folder), [M.TRADES_TOPIC]))
-    legacy = F.floor(F.col("t").cast("float").cast("double") / F.lit(1000.0)).cast("long")
+    legacy = trade_time("t", legacy=True)
     g = recs.groupBy(F.col("s").alias("symbol")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("t").alias("exact_keys"),
