@@ -15,11 +15,22 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def as_float32(c: Column) -> Column:
+    """The value rounded to the nearest 32-bit float, as a double.
+
+    The optimizer folds ``cast(cast(x as float) as double)`` into one cast
+    to double, which skips the rounding; ``nanvl`` between the casts keeps
+    the float step (the value is never NaN, so it returns it unchanged).
+    """
+    f = c.cast("float")
+    return F.nanvl(f, f).cast("double")
+
+
 def trade_time(t: str | Column, legacy: bool = False) -> Column:
     """Epoch milliseconds to a UTC timestamp (exact, or the legacy grid)."""
     if not legacy:
         return F.timestamp_millis(_col(t))
-    seconds = _col(t).cast("float").cast("double") / F.lit(1000.0)
+    seconds = as_float32(_col(t)) / F.lit(1000.0)
     return F.timestamp_seconds(F.floor(seconds).cast("long"))
 
 
@@ -27,4 +38,4 @@ def post_time(s: str | Column, legacy: bool = False) -> Column:
     """Epoch seconds to a UTC timestamp (exact, or the legacy grid)."""
     if not legacy:
         return F.timestamp_seconds(_col(s).cast("long"))
-    return F.timestamp_seconds(F.floor(_col(s).cast("float").cast("double")).cast("long"))
+    return F.timestamp_seconds(F.floor(as_float32(_col(s))).cast("long"))

@@ -171,3 +171,22 @@ def test_upsert_is_idempotent(spark, tiny):
     once = K.upsert(existing, incoming, K.TRADE_KEY, K.trade_order())
     twice = K.upsert(once, incoming, K.TRADE_KEY, K.trade_order())
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_legacy_key_collapse_matches_float32(spark, tiny):
+    per_symbol: dict[str, list[int]] = {}
+    for r in read_table(spark, tiny, "topic_messages").filter(F.col("topic") == "stockprices").collect():
+        if r["value"] is None:
+            continue
+        try:
+            rec = avro.decode_trade(bytes(r["value"]))
+        except avro.DecodeError:
+            continue
+        per_symbol.setdefault(rec["s"], []).append(rec["t"])
+    got = {r["symbol"]: r for r in messages.legacy_key_collapse(spark, tiny).collect()}
+    assert set(got) == set(per_symbol)
+    for sym, ts in per_symbol.items():
+        legacy = {math.floor(float(np.float32(t)) / 1000.0) for t in ts}
+        row = got[sym]
+        assert (row["messages"], row["exact_keys"], row["legacy_keys"]) == (len(ts), len(set(ts)), len(legacy))
+        assert row["lost"] == len(set(ts)) - len(legacy)

@@ -24,7 +24,8 @@ def _utc(h, m, s, micro=0):
     ],
 )
 def test_trade_times(spark, ms, exact, legacy):
-    row = spark.range(1).select(trade_time(F.lit(ms)).alias("a"), trade_time(F.lit(ms), legacy=True).alias("b")).first()
+    df = spark.createDataFrame([(ms,)], "t long")
+    row = df.select(trade_time("t").alias("a"), trade_time("t", legacy=True).alias("b")).first()
     assert (row["a"], row["b"]) == (exact, legacy)
 
 
@@ -33,7 +34,8 @@ def test_trade_times(spark, ms, exact, legacy):
     [(1700000063, _utc(22, 14, 23), _utc(22, 13, 20)), (1700000065, _utc(22, 14, 25), _utc(22, 15, 28))],
 )
 def test_post_times(spark, secs, exact, legacy):
-    row = spark.range(1).select(post_time(F.lit(secs)).alias("a"), post_time(F.lit(secs), legacy=True).alias("b")).first()
+    df = spark.createDataFrame([(secs,)], "s long")
+    row = df.select(post_time("s").alias("a"), post_time("s", legacy=True).alias("b")).first()
     assert (row["a"], row["b"]) == (exact, legacy)
 
 
