@@ -114,12 +114,57 @@ def extract_tickers(
     """Add ``out``: the sorted ticker array of each row (empty when none).
 
     Null title, text or subreddit count as empty; ``subreddit=None`` means
-    no subreddit rule.
+    no subreddit rule.  A dictionary beyond the inline bound takes the join
+    plan (``_extract_tickers_by_join``).
     """
-    pairs = dictionary(tickers)
+    try:
+        pairs = dictionary(tickers)
+    except ValueError:
+        return _extract_tickers_by_join(df, title, text, subreddit, tickers, out)
     return df.withColumn(out, F.expr(ticker_set_sql(text_arg(title), text_arg(text), text_arg(subreddit), pairs)))
 
 
+def _extract_tickers_by_join(
+    df: DataFrame, title: str, text: str, subreddit: str | None, tickers: DataFrame, out: str
+) -> DataFrame:
+    """Tagging with a dictionary too large to inline.
+
+    Each distinct (title, text, subreddit) is tagged once: symbols by an
+    equi-join of extracted capital tokens with the tickers, names by the
+    first-word candidate join, subreddit names by a join of distinct
+    subreddits with the names they contain.  The tags are joined back to
+    the rows with null-safe equality on the three texts.
+    """
+    cols = [title, text] + ([subreddit] if subreddit else [])
+    keys = df.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)]).dropDuplicates()
+    keyed = keys.withColumn("_row", F.struct(*[F.col(f"_k{i}") for i in range(len(cols))]))
+    symbols = tickers.select(F.col("ticker").alias("_sym")).distinct()
+    sym_hits = []
+    for i in (0, 1):
+        toks = keyed.select(
+            "_row", F.explode(F.regexp_extract_all(F.expr(text_arg(f"_k{i}")), F.lit(SYMBOL_TOKEN), 0)).alias("_sym")
+        )
+        sym_hits.append(toks.join(symbols, "_sym").select("_row", F.col("_sym").alias("_t")))
+    name_hits = _match_names_by_join(keyed, "_row", ["_k0", "_k1"], tickers).select("_row", F.col("ticker").alias("_t"))
+    hits = sym_hits[0].unionByName(sym_hits[1]).unionByName(name_hits)
+    if subreddit:
+        subs = keyed.select(F.col("_k2").alias("_sub")).filter(F.col("_sub").isNotNull()).distinct()
+        contained = subs.join(
+            tickers.select(F.lower("name").alias("_lname"), "ticker"),
+            F.expr("contains(lower(_sub), _lname)"),
+        ).select("_sub", F.col("ticker").alias("_t"))
+        hits = hits.unionByName(keyed.join(contained, keyed["_k2"] == contained["_sub"]).select("_row", "_t"))
+    tags = hits.groupBy("_row").agg(F.array_sort(F.collect_set("_t")).alias("_tags"))
+    tagged = keyed.join(tags, "_row", "left").select(
+        *[f"_k{i}" for i in range(len(cols))], F.coalesce("_tags", F.array().cast("array<string>")).alias(out)
+    )
+    cond = None
+    for i, c in enumerate(cols):
+        eq = df[c].eqNullSafe(tagged[f"_k{i}"])
+        cond = eq if cond is None else cond & eq
+    return df.join(tagged, cond, "left").drop(*[f"_k{i}" for i in range(len(cols))])
+
+
 def subreddit_tickers(col: str, tickers: DataFrame) -> Column:
     """Tickers whose company name is contained in the subreddit column."""
     pairs = dictionary(tickers)

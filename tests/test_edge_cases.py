@@ -95,3 +95,16 @@ def test_large_dictionary_join_plan_agrees(spark):
     inline = sorted(map(tuple, TK.match_names(posts, "id", ["title", "selftext"], tickers).collect()))
     joined = sorted(map(tuple, TK._match_names_by_join(posts, "id", ["title", "selftext"], tickers).collect()))
     assert inline == joined
+
+
+def test_large_dictionary_tagging_agrees(spark, monkeypatch):
+    tickers = spark.createDataFrame(DICTIONARY, "name string, ticker string")
+    posts = spark.createDataFrame(
+        [(i, t, x, s) for i, (t, x, s, _) in enumerate(CASES)], "id int, title string, selftext string, subreddit string"
+    )
+    monkeypatch.setattr(TK, "INLINE_NAME_LIMIT", 1)
+    TK._DICTIONARIES.clear()
+    got = {r["id"]: r["tickers"] for r in TK.extract_tickers(posts, "title", "selftext", "subreddit", tickers).collect()}
+    TK._DICTIONARIES.clear()
+    for i, (_, _, _, want) in enumerate(CASES):
+        assert got[i] == want, CASES[i]
