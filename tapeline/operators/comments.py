@@ -41,6 +41,26 @@ def trailing_sentiment(live: DataFrame, as_of=None, minutes: Sequence[int] = TRA
     return live.groupBy("ticker").agg(*aggs)
 
 
+def comment_panels(live: DataFrame, as_of=None, minutes: Sequence[int] = TRAILING_MINUTES) -> DataFrame:
+    """The comment side of the dashboard in one grouped pass per ticker.
+
+    Latest score (newest comment, ties by greatest id), the trailing
+    averages and the live row count -- one shuffle of partial aggregates
+    instead of one per panel.
+    """
+    t = timestamp_lit(as_of)
+    aggs = [
+        F.max_by("body_sentiment_score", F.struct("created_utc", "id")).alias("latest_score"),
+        F.count(F.lit(1)).alias("comment_rows"),
+    ]
+    for m in minutes:
+        inside = (F.col("created_utc") > t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(m))) & (
+            F.col("created_utc") <= t
+        )
+        aggs.append(F.avg(F.when(inside, F.col("body_sentiment_score"))).alias(f"avg_{m}m"))
+    return live.groupBy("ticker").agg(*aggs)
+
+
 def comment_counts(live: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
     """Live comment rows per ticker (a comment about two tickers counts twice)."""
     rows = live if tickers is None else live.filter(F.col("ticker").isin(list(tickers)))

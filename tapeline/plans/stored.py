@@ -94,8 +94,9 @@ def stale_symbols(spark: SparkSession, folder: str, as_of=None, quiet: int = 60)
 def dashboard_snapshot(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """One row per dictionary ticker with every dashboard panel's value.
 
-    Each panel is a per-ticker aggregate (at most one row per ticker), so
-    the joins below are between small tables.
+    The trade panels come from each symbol's two newest trades and the
+    comment panels from one grouped pass; both have at most one row per
+    ticker, so the joins are between small tables.
     """
     trades = live_trades(spark, folder, as_of, False)
     comments = live_comments(spark, folder, as_of)
@@ -106,12 +107,8 @@ def dashboard_snapshot(spark: SparkSession, folder: str, as_of=None) -> DataFram
         F.col("timestamp").alias("price_time"),
         "price_change",
     )
-    latest = C.latest_sentiment(comments).select("ticker", F.col("body_sentiment_score").alias("latest_score"))
-    trailing = C.trailing_sentiment(comments, as_of).select("ticker", "avg_30m", "avg_60m", "avg_120m", "avg_480m")
-    counts = C.comment_counts(comments).select("ticker", F.col("cnt").alias("comment_rows"))
-    snap = names
-    for part in (change, latest, trailing, counts):
-        snap = snap.join(part, "ticker", "left")
+    panels = C.comment_panels(comments, as_of)
+    snap = names.join(change, "ticker", "left").join(panels, "ticker", "left")
     return snap.select(
         "ticker",
         "price",
