@@ -124,6 +124,53 @@ def enrich_submissions(
     return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*SUBMISSION_COLUMNS, *extra)
 
 
+def parent_attributes(
+    parents: DataFrame, tickers: DataFrame, lexicon: DataFrame, materialize: Materialize = checkpointed
+) -> DataFrame:
+    """Tag and score parent posts once: adds ``_text_tickers`` and both scores.
+
+    ``parents`` has ``submissiontitle`` and ``submissionselftext`` plus any
+    key columns; every distinct parent is tagged and scored once however
+    many comments it has.
+    """
+    tags = TK.extract_tickers(parents, "submissiontitle", "submissionselftext", None, tickers, out="_text_tickers")
+    return materialize(
+        S.attach_scores(
+            materialize(tags),
+            [
+                ("submissiontitle", "submissiontitle_sentiment_score"),
+                ("submissionselftext", "submissionselftext_sentiment_score"),
+            ],
+            lexicon,
+        )
+    )
+
+
+def finish_comments(
+    joined: DataFrame,
+    tickers: DataFrame,
+    lexicon: DataFrame,
+    extra: Sequence[str] = (),
+    materialize: Materialize = checkpointed,
+) -> DataFrame:
+    """Comments carrying their parent's attributes to table rows.
+
+    Adds the subreddit rule to the parent's tags, drops untagged comments,
+    scores the bodies and explodes one row per ticker.
+    """
+    sub_tickers = TK.subreddit_tickers("subreddit", tickers)
+    tagged = materialize(
+        TK.keep_tagged(
+            joined.withColumn(
+                "submission_tickers", F.array_sort(F.array_distinct(F.concat("_text_tickers", sub_tickers)))
+            ).drop("_text_tickers"),
+            "submission_tickers",
+        )
+    )
+    scored = S.attach_scores(tagged, [("body", "body_sentiment_score")], lexicon)
+    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*COMMENT_COLUMNS, *extra)
+
+
 def enrich_comments(
     records: DataFrame,
     tickers: DataFrame,
@@ -139,38 +186,16 @@ def enrich_comments(
     comment's subreddit -- never from the body.  The parent texts are
     tagged and scored once per distinct parent, not once per comment.
     ``extra`` columns are carried through.  ``materialize`` stores the
-    tables that feed several branches (checkpoint in batch jobs, a
+    tables that feed several branches (a cache kept for the job, or a
     per-batch cache in the stream).
     """
     parents = records.select("submissiontitle", "submissionselftext").dropDuplicates()
-    parent_tags = TK.extract_tickers(
-        parents, "submissiontitle", "submissionselftext", None, tickers, out="_text_tickers"
-    )
-    parent_attrs = materialize(
-        S.attach_scores(
-            materialize(parent_tags),
-            [
-                ("submissiontitle", "submissiontitle_sentiment_score"),
-                ("submissionselftext", "submissionselftext_sentiment_score"),
-            ],
-            lexicon,
-        )
-    )
+    attrs = parent_attributes(parents, tickers, lexicon, materialize)
     # Null-safe equality: a missing parent text is a value like any other.
     joined = records.alias("r").join(
-        parent_attrs.alias("p"),
+        attrs.alias("p"),
         F.col("r.submissiontitle").eqNullSafe(F.col("p.submissiontitle"))
         & F.col("r.submissionselftext").eqNullSafe(F.col("p.submissionselftext")),
         "inner",
     ).select("r.*", "p._text_tickers", "p.submissiontitle_sentiment_score", "p.submissionselftext_sentiment_score")
-    sub_tickers = TK.subreddit_tickers("subreddit", tickers)
-    tagged = materialize(
-        TK.keep_tagged(
-            joined.withColumn(
-                "submission_tickers", F.array_sort(F.array_distinct(F.concat("_text_tickers", sub_tickers)))
-            ).drop("_text_tickers"),
-            "submission_tickers",
-        )
-    )
-    scored = S.attach_scores(tagged, [("body", "body_sentiment_score")], lexicon)
-    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*COMMENT_COLUMNS, *extra)
+    return finish_comments(joined, tickers, lexicon, extra, materialize)

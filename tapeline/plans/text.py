@@ -85,22 +85,29 @@ def backfill_submissions_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_comments_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The comments table rebuilt from polled comments and their parents."""
-    joined, _ = feeds.comments_with_parents(
-        read_table(spark, folder, "comment_feed"), read_table(spark, folder, "submission_feed")
+    """The comments table rebuilt from polled comments and their parents.
+
+    Parents are tagged and scored once per post (newest snapshot) and
+    joined to the comments by post id -- one join of the comment side.
+    """
+    posts = feeds.newest_snapshot(read_table(spark, folder, "submission_feed")).select(
+        F.concat(F.lit("t3_"), "id").alias("_link"),
+        F.col("id").alias("submissionid"),
+        F.col("title").alias("submissiontitle"),
+        F.col("selftext").alias("submissionselftext"),
     )
-    records = joined.select(
+    attrs = E.parent_attributes(posts, _tickers(spark, folder), _lexicon(spark, folder))
+    comments = feeds.newest_snapshot(read_table(spark, folder, "comment_feed")).select(
         "id",
+        "link_id",
         "body",
         feeds.post_time("created_utc").alias("created_utc"),
         "subreddit",
-        "submissionid",
-        "submissiontitle",
-        "submissionselftext",
         F.col("score").cast("int").alias("score"),
         F.col("polled_at").alias("written_at"),
     )
-    return E.enrich_comments(records, _tickers(spark, folder), _lexicon(spark, folder))
+    joined = comments.join(attrs, comments["link_id"] == attrs["_link"], "inner").drop("_link", "link_id")
+    return E.finish_comments(joined, _tickers(spark, folder), _lexicon(spark, folder))
 
 
 def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
