@@ -179,3 +179,50 @@ def test_streaming_trailing_equals_batch_rule(spark, tiny):
     got = sorted(rows_of_spark(streams.streaming_trailing_sentiment(spark, tiny).select(
         "ticker", "avg_30m", "n_30m", "avg_60m", "n_60m", "avg_120m", "n_120m", "avg_480m", "n_480m")))
     assert got == want
+
+
+def test_minute_bars_drop_trades_behind_the_watermark(spark):
+    t = int(T0.timestamp() * 1000)
+    first = [
+        _msg("stockprices", b"ORVN", _trade("ORVN", t, 10.0), 0, 0, 0),
+        _msg("stockprices", b"ORVN", _trade("ORVN", t + 20_000, 12.0), 0, 1, 0),
+        _msg("stockprices", b"ORVN", _trade("ORVN", t + 3_600_000, 20.0), 0, 2, 0),
+    ]
+    second = [_msg("stockprices", b"ORVN", _trade("ORVN", t + 3_605_000, 21.0), 0, 3, 1)]
+    third = [
+        _msg("stockprices", b"ORVN", _trade("ORVN", t + 30_000, 99.0), 0, 4, 2),  # an hour behind: dropped
+        _msg("stockprices", b"ORVN", _trade("ORVN", t + 20_000, 12.0), 0, 5, 2),  # a resend of a counted trade
+    ]
+    work = tempfile.mkdtemp(prefix="tapeline-stream-")
+    src = os.path.join(work, "src")
+    _write_files(spark, src, [first, second, third])
+    q = A.start_minute_bars(
+        spark, src, f"{work}/bars", f"{work}/ck", trigger="available-now", max_files_per_trigger=1,
+        source_options={"recursiveFileLookup": "true"},
+    )
+    q.awaitTermination()
+    bars = {r["minute"]: r for r in spark.read.parquet(f"{work}/bars").collect()}
+    first_minute = T0.replace(tzinfo=None)
+    assert bars[first_minute]["open"] == 10.0 and bars[first_minute]["close"] == 12.0
+    assert bars[first_minute]["trades"] == 2 and bars[first_minute]["high"] == 12.0
+
+
+def test_comment_parent_join_within_bound(spark):
+    created = int(T0.timestamp())
+    post = avro.encode_submission("equitypit", "t3_p1", "p1", "ORVN", "", 0.9, 3, 7, created)
+    near = avro.encode_comment("c1", "hi", created + 600, "equitypit", "p1", "ORVN", "", 1)
+    far = avro.encode_comment("c2", "hi", created + 10 * 86_400, "equitypit", "p1", "ORVN", "", 1)
+    work = tempfile.mkdtemp(prefix="tapeline-stream-")
+    src = os.path.join(work, "src")
+    _write_files(spark, src, [[
+        _msg("redditsubmissions", b"p1", post, 0, 0, 0),
+        _msg("redditcomments", b"c1", near, 0, 0, 1),
+        _msg("redditcomments", b"c2", far, 0, 1, 2),
+    ]])
+    q = A.start_comment_parent_join(
+        spark, src, f"{work}/joined", f"{work}/ck", trigger="available-now",
+        source_options={"recursiveFileLookup": "true"},
+    )
+    q.awaitTermination()
+    rows = spark.read.parquet(f"{work}/joined").collect()
+    assert [(r["id"], r["post_num_comments"], r["post_score"]) for r in rows] == [("c1", 3, 7)]
