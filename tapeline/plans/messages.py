@@ -298,13 +298,8 @@ def comments_to_messages(
         _listed("subreddit", names) & (F.col("created_utc") >= F.lit(start))
     )
     first = feeds.oldest_snapshot(comments)
-    parents = feeds.newest_snapshot(read_table(spark, folder, "submission_feed")).select(
-        F.concat(F.lit("t3_"), "id").alias("_link"),
-        F.col("id").alias("submissionID"),
-        F.col("title").alias("submissionTitle"),
-        F.col("selftext").alias("submissionSelfText"),
-    )
-    joined = first.join(parents, first["link_id"] == parents["_link"], "inner").select(
+    with_parent, _ = feeds.attach_parent(first, read_table(spark, folder, "submission_feed"))
+    joined = with_parent.select(
         "id",
         "body",
         F.col("created_utc").cast("long").cast("int").alias("created_utc"),
@@ -326,5 +321,5 @@ def comment_orphans_for_producer(spark: SparkSession, folder: str, names=SUBREDD
     comments = read_table(spark, folder, "comment_feed").filter(
         _listed("subreddit", names) & (F.col("created_utc") >= F.lit(start))
     )
-    posts = read_table(spark, folder, "submission_feed").select(F.concat(F.lit("t3_"), "id").alias("_link")).distinct()
-    return feeds.oldest_snapshot(comments).join(posts, F.col("link_id") == F.col("_link"), "left_anti")
+    _, orphans = feeds.attach_parent(feeds.oldest_snapshot(comments), read_table(spark, folder, "submission_feed"))
+    return orphans

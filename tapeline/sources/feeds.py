@@ -47,26 +47,23 @@ def submission_records(posts: DataFrame) -> DataFrame:
     )
 
 
-def parent_id(link_id: str = "link_id") -> F.Column:
-    """The post id a comment's ``link_id`` ('t3_' + id) points to."""
-    return F.when(F.col(link_id).startswith("t3_"), F.substring(F.col(link_id), 4, 1 << 30))
-
-
-def comments_with_parents(comments: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Newest comment snapshots joined to their parent's newest snapshot.
-
-    Returns ``(joined, orphans)``.  ``joined`` has the comment record columns
-    with the parent's id, title and text; ``orphans`` holds comments whose
-    ``link_id`` names no polled post.  A mega-thread's key is skewed; the
-    parent side has one row per key, so adaptive skew handling splits it.
+def attach_parent(comments: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Copy each comment's parent id, title and text onto it.
+
+    ``comments`` are comment rows (one snapshot each) with ``link_id``;
+    ``posts`` is the raw post feed, whose newest snapshot per id is the
+    parent.  Returns ``(joined, orphans)``: comments with ``submissionID,
+    submissionTitle, submissionSelfText``, and comments whose ``link_id``
+    names no polled post.  The parent side has one row per key, so a
+    mega-thread's skew is split by adaptive execution or the side is
+    broadcast when small.
     """
-    latest_c = newest_snapshot(comments)
-    latest_p = newest_snapshot(posts).select(
+    parents = newest_snapshot(posts).select(
         F.concat(F.lit("t3_"), F.col("id")).alias("_link"),
-        F.col("id").alias("submissionid"),
-        F.col("title").alias("submissiontitle"),
-        F.col("selftext").alias("submissionselftext"),
+        F.col("id").alias("submissionID"),
+        F.col("title").alias("submissionTitle"),
+        F.col("selftext").alias("submissionSelfText"),
     )
-    joined = latest_c.join(latest_p, latest_c["link_id"] == latest_p["_link"], "inner").drop("_link")
-    orphans = latest_c.join(latest_p, latest_c["link_id"] == latest_p["_link"], "left_anti")
+    joined = comments.join(parents, comments["link_id"] == parents["_link"], "inner").drop("_link")
+    orphans = comments.join(parents, comments["link_id"] == parents["_link"], "left_anti")
     return joined, orphans

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapeline.functions import avro
 from tapeline.plans import messages, streams, text
@@ -17,10 +16,6 @@ from .tagging_reference import tickers
 UTC = dt.timezone.utc
 
 
-def _naive(ts: dt.datetime) -> dt.datetime:
-    return ts.astimezone(UTC).replace(tzinfo=None) if ts.tzinfo else ts
-
-
 def _dims(spark, folder):
     pairs = sorted((r["name"], r["ticker"]) for r in read_table(spark, folder, "ticker_names").collect())
     lex = {r["token"].lower(): (r["valence"], r["kind"]) for r in read_table(spark, folder, "lexicon").collect()}
