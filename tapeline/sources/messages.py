@@ -81,30 +81,49 @@ _ARROW_TYPES = {
 }
 
 
+_FIELDS = {
+    "trade": ("c", "p", "s", "t", "v"),
+    "submission": tuple(f.name for f in _ARROW_TYPES["submission"]),
+    "comment": tuple(f.name for f in _ARROW_TYPES["comment"]),
+}
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decode each message with its topic's record; build Arrow columns directly."""
     for batch in batches:
         topics = batch.column("topic").to_pylist()
         values = batch.column("value").to_pylist()
-        status: list[str] = []
-        bad_values: list[bytes | None] = []
-        decoded: dict[str, list] = {"trade": [], "submission": [], "comment": []}
-        for topic, value in zip(topics, values):
+        n = len(topics)
+        status: list[str] = [""] * n
+        bad_values: list[bytes | None] = [None] * n
+        columns = {kind: {f: [None] * n for f in fields} for kind, fields in _FIELDS.items()}
+        present = {kind: [False] * n for kind in _FIELDS}
+        for i, (topic, value) in enumerate(zip(topics, values)):
             kind, decoder = _DECODERS.get(topic, (None, None))
-            record = None
             if decoder is None:
-                state = "unsubscribed"
-            elif value is None:
-                state = "missing"
-            else:
-                try:
-                    record = decoder(value)
-                    state = "ok"
-                except avro.DecodeError:
-                    state = "undecodable"
-            status.append(state)
-            bad_values.append(None if state == "ok" else value)
-            for k in decoded:
-                decoded[k].append(record if k == kind else None)
+                status[i] = "unsubscribed"
+                bad_values[i] = value
+                continue
+            if value is None:
+                status[i] = "missing"
+                continue
+            try:
+                record = decoder(value)
+            except avro.DecodeError:
+                status[i] = "undecodable"
+                bad_values[i] = value
+                continue
+            status[i] = "ok"
+            present[kind][i] = True
+            cols = columns[kind]
+            for f, v in record.items():
+                cols[f][i] = v
+        structs = []
+        for kind in ("trade", "submission", "comment"):
+            typ = _ARROW_TYPES[kind]
+            arrays = [pa.array(columns[kind][f.name], type=f.type) for f in typ]
+            mask = pa.array([not p for p in present[kind]], type=pa.bool_())
+            structs.append(pa.StructArray.from_arrays(arrays, fields=list(typ), mask=mask))
         arrays = [
             batch.column("topic"),
             batch.column("partition"),
@@ -113,7 +132,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             batch.column("key"),
             pa.array(bad_values, type=pa.binary()),
             pa.array(status, type=pa.string()),
-            *[pa.array(decoded[k], type=_ARROW_TYPES[k]) for k in ("trade", "submission", "comment")],
+            *structs,
         ]
         names = ["topic", "partition", "offset", "timestamp", "key", "value", "status", "trade", "submission", "comment"]
         yield pa.RecordBatch.from_arrays(arrays, names=names)
