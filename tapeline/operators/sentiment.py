@@ -109,19 +109,17 @@ def score_distinct(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
         f"min(CASE WHEN lower(tok) = 'but' THEN pos END) OVER ({whole}) AS but_pos",
         *[f"lag(l2_kind, {d}) OVER ({w}) AS k{d}" for d in (1, 2, 3)],
     )
-    # Each rule step reads the previous value once, one projection per step.
-    steps = ctx.selectExpr(
-        *_KEY, "pos", "kind", "but_pos", "k1", "k2", "k3",
-        f"CASE WHEN caps AND any_plain = 1 THEN {_away_sql('valence', CAPS_BOOST)} ELSE valence END AS v",
-    )
+    # Each rule step reads the previous value once (lateral column aliases
+    # v0 .. v3 in one projection).
+    exprs = [f"CASE WHEN caps AND any_plain = 1 THEN {_away_sql('valence', CAPS_BOOST)} ELSE valence END AS v0"]
     for d, step in zip((1, 2, 3), SCALAR_STEPS):
-        k = f"k{d}"
-        toward = f"CASE WHEN v < 0 THEN v + {_lit(step)} ELSE v - {_lit(step)} END"
-        steps = steps.selectExpr(
-            *_KEY, "pos", "kind", "but_pos", "k1", "k2", "k3",
-            f"CASE WHEN {k} = 'booster' THEN {_away_sql('v', step)} WHEN {k} = 'dampener' THEN {toward} "
-            f"WHEN {k} = 'negator' THEN v * {_lit(NEGATION)} ELSE v END AS v",
+        k, v = f"k{d}", f"v{d - 1}"
+        toward = f"CASE WHEN {v} < 0 THEN {v} + {_lit(step)} ELSE {v} - {_lit(step)} END"
+        exprs.append(
+            f"CASE WHEN {k} = 'booster' THEN {_away_sql(v, step)} WHEN {k} = 'dampener' THEN {toward} "
+            f"WHEN {k} = 'negator' THEN {v} * {_lit(NEGATION)} ELSE {v} END AS v{d}"
         )
+    steps = ctx.selectExpr(*_KEY, "pos", "kind", "but_pos", "k1", "k2", "k3", *exprs).withColumnRenamed("v3", "v")
     factor = (
         f"CASE WHEN but_pos IS NULL THEN 1.0 WHEN pos < but_pos THEN {_lit(BUT_BEFORE)} "
         f"WHEN pos > but_pos THEN {_lit(BUT_AFTER)} ELSE 1.0 END"
