@@ -96,6 +96,21 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return M.rejects(M.decode(_messages(spark, folder)))
 
 
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined messages per topic and reason, for alerting on producer faults.
+
+    ``rejected`` messages, ``keys`` distinct message keys among them (a null
+    key counts as one), and the first and last message time.
+    """
+    bad = M.rejects(M.decode(_messages(spark, folder)))
+    return bad.groupBy("topic", "reason").agg(
+        F.count(F.lit(1)).alias("rejected"),
+        (F.count_distinct("key") + F.max(F.when(F.col("key").isNull(), 1).otherwise(0))).alias("keys"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+
+
 # -- log health ----------------------------------------------------------------------
 
 

@@ -181,3 +181,12 @@ def test_stream_comments_table(spark, folder, decoded):
     got = sorted((r["ticker"], r["id"], r["body"], tuple(r["submission_tickers"]))
                  for r in streams.stream_comments_table(spark, folder).collect())
     assert got == want
+
+
+def test_rejects_by_reason(spark, folder, decoded):
+    _, bad = decoded
+    want = {}
+    for topic, _, _, reason in bad:
+        want[(topic, reason)] = want.get((topic, reason), 0) + 1
+    got = {(r["topic"], r["reason"]): r["rejected"] for r in messages.rejects_by_reason(spark, folder).collect()}
+    assert got == want
