@@ -67,9 +67,14 @@ def comment_counts(live: DataFrame, tickers: Sequence[str] | None = None) -> Dat
     return rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def latest_sentiment(live: DataFrame) -> DataFrame:
-    """Body score of each ticker's newest comment (ties: greatest id)."""
-    newest = F.max_by(
+def latest_sentiment(live: DataFrame, legacy: bool = False) -> DataFrame:
+    """Body score of each ticker's newest comment (ties: greatest id).
+
+    ``legacy=True`` returns the oldest comment instead, which is what an
+    unordered first-row read of a time-ascending table shows.
+    """
+    pick = F.min_by if legacy else F.max_by
+    newest = pick(
         F.struct("created_utc", "id", "body_sentiment_score"), F.struct("created_utc", "id")
     ).alias("m")
     return live.groupBy("ticker").agg(newest).select(

@@ -108,3 +108,29 @@ def test_large_dictionary_tagging_agrees(spark, monkeypatch):
     TK._DICTIONARIES.clear()
     for i, (_, _, _, want) in enumerate(CASES):
         assert got[i] == want, CASES[i]
+
+
+def test_dictionary_csv_with_byte_order_mark_and_crlf(spark, tmp_path):
+    from tapeline.sources.tables import load_tickers
+
+    path = tmp_path / "tickers.csv"
+    # A small dictionary file made up for the test.
+    path.write_bytes("\ufeffname,ticker\r\nOrvane,ORVN\r\nTern,TERN\r\n".encode("utf-8"))
+    rows = sorted(map(tuple, load_tickers(spark, str(path)).collect()))
+    assert rows == [("Orvane", "ORVN"), ("Tern", "TERN")]
+
+
+def test_latest_sentiment_newest_or_legacy_oldest(spark):
+    from tapeline.operators.comments import latest_sentiment
+
+    rows = spark.createDataFrame(
+        [
+            ("ORVN", dt.datetime(2026, 3, 9, 10), "a", 0.1),
+            ("ORVN", dt.datetime(2026, 3, 9, 12), "b", 0.2),
+            ("ORVN", dt.datetime(2026, 3, 9, 12), "c", None),
+        ],
+        "ticker string, created_utc timestamp, id string, body_sentiment_score double",
+    )
+    newest = latest_sentiment(rows).first()
+    assert (newest["id"], newest["body_sentiment_score"]) == ("c", None)
+    assert latest_sentiment(rows, legacy=True).first()["id"] == "a"
