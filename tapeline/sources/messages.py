@@ -143,10 +143,23 @@ def route(messages: DataFrame, topics: Sequence[str] = SUBSCRIBED) -> DataFrame:
     return messages.filter(F.col("topic").isin(list(topics)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer partitions than cores.
+
+    Decoding runs Python per message; a small log read as one or two
+    partitions would leave it to one or two tasks.  Large inputs already
+    have many partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode(messages: DataFrame, topics: Sequence[str] = SUBSCRIBED) -> DataFrame:
     """Route and decode in one pass; ``value`` is kept only for bad messages."""
     routed = route(messages, topics).select("topic", "partition", "offset", "timestamp", "key", "value")
-    return routed.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    return spread(routed).mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
