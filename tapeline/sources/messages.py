@@ -148,8 +148,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     Decoding runs Python per message; a small log read as one or two
     partitions would leave it to one or two tasks.  Large inputs already
-    have many partitions and are left as they are.
+    have many partitions and are left as they are; streaming inputs are
+    spread per micro-batch inside ``foreachBatch`` (where they are batches).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
