@@ -277,36 +277,94 @@ def comment_score_leaders(comments: DataFrame, k: int = 3) -> DataFrame:
 
 
 def ewma_depth(alpha: float, tolerance: float = 1e-20) -> int:
-    """Rows after which an older score weighs less than ``tolerance``."""
+    """Steps after which an older value weighs less than ``tolerance``."""
     if alpha >= 1:
         return 1
     return max(2, math.ceil(math.log(tolerance) / math.log(1 - alpha)) + 1)
 
 
+def ewma_chunk_rows(alpha: float) -> int:
+    """Rows per chunk so that ``(1 - alpha) ** -rows`` stays far below overflow."""
+    if alpha >= 1:
+        return 1
+    return max(1, int(250 / -math.log10(1 - alpha)))
+
+
 def sentiment_ewma(comments: DataFrame, alpha: float = 0.1) -> DataFrame:
     """EWMA of body sentiment per ticker in (created_utc, id) order.
 
-    The recurrence is evaluated over each row's preceding scores.  Scores
-    more than ``ewma_depth(alpha)`` rows back carry a weight below 1e-20 and
-    are beyond double precision of the result, so the frame stops there; the
-    frame is evaluated in hour segments so a hot ticker spreads over tasks.
+    The first score starts the average; each later score ``s`` gives
+    ``alpha * s + (1 - alpha) * previous``; a null score repeats it.
+
+    The recurrence is an affine map per row, evaluated as a scan in
+    chunks: each ticker's rows are cut into hour segments and those into
+    chunks of at most ``ewma_chunk_rows(alpha)`` rows.  Inside a chunk,
+    running window sums give every row's value as ``q^k * entry + local``
+    (``q = 1 - alpha``, ``k`` scores so far in the chunk), so the work per
+    row is constant.  The entry value of each chunk comes from a table with
+    one row per chunk: the chunk's exit value is the same affine map
+    applied to its entry, chained over the preceding chunks until their
+    weight is below 1e-20 (``ewma_depth``), and carried to the next chunk.
     """
-    depth = ewma_depth(alpha)
-    out = over_preceding(
-        comments.select("ticker", "created_utc", "id", "body_sentiment_score"),
+    q = 1.0 - alpha
+    order = F.struct("created_utc", "id")
+    base = comments.select("ticker", "created_utc", "id", "body_sentiment_score").withColumn(
+        "_hour", F.date_trunc("hour", "created_utc")
+    )
+    seg_w = Window.partitionBy("ticker", "_hour").orderBy("created_utc", "id")
+    rows = base.withColumn(
+        "_chunk", F.floor((F.row_number().over(seg_w) - 1) / F.lit(ewma_chunk_rows(alpha))).cast("long")
+    )
+    run_w = Window.partitionBy("ticker", "_hour", "_chunk").orderBy("created_utc", "id").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    s = F.col("body_sentiment_score")
+    rows = rows.withColumn("_k", F.count(s).over(run_w)).withColumn(
+        "_first", F.first(s, ignorenulls=True).over(run_w)
+    )
+    rows = rows.withColumn(
+        "_wsum", F.sum(F.when(s.isNotNull(), s * F.pow(F.lit(q), -F.col("_k")))).over(run_w)
+    ).withColumn("_local", F.lit(alpha) * F.pow(F.lit(q), F.col("_k")) * F.coalesce("_wsum", F.lit(0.0)))
+
+    # One row per chunk: scores in it, its local value at its end, its first score.
+    chunks = rows.groupBy("ticker", "_hour", "_chunk").agg(
+        F.max("_k").alias("K"),
+        F.max_by("_local", order).alias("LOCAL"),
+        F.min_by(s, F.when(s.isNotNull(), order)).alias("FIRST"),
+    )
+    scored = chunks.filter(F.col("K") > 0)
+    hist = over_preceding(
+        scored,
         ["ticker"],
-        ["created_utc", "id"],
-        depth,
-        {"_hist": lambda w: F.collect_list("body_sentiment_score").over(w)},
-        hour_segment("created_utc"),
+        ["_hour", "_chunk"],
+        ewma_depth(alpha),
+        {"_hist": lambda w: F.collect_list(F.struct("K", "LOCAL", "FIRST")).over(w)},
+        F.date_trunc("day", "_hour"),
     )
-    a = F.lit(alpha)
-    ewma = F.aggregate(
+    qq = F.lit(q)
+    exit_value = F.aggregate(
         "_hist",
         F.lit(None).cast("double"),
-        lambda acc, x: F.when(acc.isNull(), x).otherwise(a * x + (F.lit(1.0) - a) * acc),
+        lambda acc, c: F.when(
+            F.coalesce(acc, c["FIRST"]).isNull(), F.lit(None).cast("double")
+        ).otherwise(F.pow(qq, c["K"]) * F.coalesce(acc, c["FIRST"]) + c["LOCAL"]),
+    )
+    exits = hist.select("ticker", "_hour", "_chunk", exit_value.alias("_exit"))
+    # Entry value of every chunk: the exit of the latest scored chunk before it.
+    probes = chunks.select("ticker", "_hour", "_chunk", F.lit(0).alias("_kind"), F.lit(None).cast("double").alias("_v"))
+    marks = exits.select("ticker", "_hour", "_chunk", F.lit(1).alias("_kind"), F.col("_exit").alias("_v"))
+    entries = (
+        carry_forward(
+            probes.unionByName(marks), ["ticker"], ["_hour", "_chunk", "_kind"], "_v", "_entry",
+            F.date_trunc("day", "_hour"),
+        )
+        .filter(F.col("_kind") == 0)
+        .select("ticker", "_hour", "_chunk", "_entry")
     )
-    return out.select("ticker", "created_utc", "id", "body_sentiment_score", ewma.alias("ewma"))
+    joined = rows.join(entries, ["ticker", "_hour", "_chunk"], "left")
+    start = F.coalesce(F.col("_entry"), F.col("_first"))
+    ewma = F.when(start.isNotNull(), F.pow(qq, F.col("_k")) * start + F.col("_local"))
+    return joined.select("ticker", "created_utc", "id", "body_sentiment_score", ewma.alias("ewma"))
 
 
 def approx_distinct_threads(comments: DataFrame, rsd: float = 0.01) -> DataFrame:

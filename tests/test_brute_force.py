@@ -190,3 +190,31 @@ def test_legacy_key_collapse_matches_float32(spark, tiny):
         row = got[sym]
         assert (row["messages"], row["exact_keys"], row["legacy_keys"]) == (len(ts), len(set(ts)), len(legacy))
         assert row["lost"] == len(set(ts)) - len(legacy)
+
+
+@pytest.mark.parametrize("alpha", [0.1, 0.5, 0.9, 0.99])
+def test_ewma_across_many_chunks(spark, alpha):
+    import datetime as dt
+    import random
+
+    from tapeline.operators.comments import sentiment_ewma
+
+    rng = random.Random(3)
+    t0 = dt.datetime(2026, 3, 9, 10)
+    rows = []
+    for ticker in ("ORVN", "TERN"):
+        n = 2000 if ticker == "ORVN" else 30
+        for i in range(n):
+            score = None if (i < 3 or rng.random() < 0.1) else round(rng.uniform(-1, 1), 4)
+            rows.append((ticker, t0 + dt.timedelta(seconds=i // 2), f"c{i:05d}", score))
+    df = spark.createDataFrame(rows, "ticker string, created_utc timestamp, id string, body_sentiment_score double")
+    got = {(r["ticker"], r["id"]): r["ewma"] for r in sentiment_ewma(df, alpha).collect()}
+    for ticker in ("ORVN", "TERN"):
+        x = None
+        for t, ts, cid, s in sorted((r for r in rows if r[0] == ticker), key=lambda r: (r[1], r[2])):
+            if s is not None:
+                x = s if x is None else alpha * s + (1 - alpha) * x
+            if x is None:
+                assert got[(t, cid)] is None
+            else:
+                assert got[(t, cid)] == pytest.approx(x, abs=1e-9)
