@@ -106,6 +106,19 @@ def sentiment_vs_next_return(comments: DataFrame, trades: DataFrame, width_minut
     )
 
 
+def pearson(x: str | F.Column, y: str | F.Column, min_pairs: int = 3) -> F.Column:
+    """Pearson correlation as an aggregate; null when undefined.
+
+    Built from the sample covariance and variances so that a group whose
+    values are constant yields null instead of a division by zero, and a
+    group with fewer than ``min_pairs`` pairs yields null.
+    """
+    vx, vy = F.var_samp(x), F.var_samp(y)
+    return F.when(
+        (F.count(F.lit(1)) >= min_pairs) & (vx > 0) & (vy > 0), F.covar_samp(x, y) / F.sqrt(vx * vy)
+    )
+
+
 def training_rows(buckets: DataFrame) -> DataFrame:
     return buckets.filter(F.col("avg_sentiment").isNotNull() & F.col("next_return").isNotNull())
 
@@ -113,14 +126,9 @@ def training_rows(buckets: DataFrame) -> DataFrame:
 def price_sentiment_correlation(buckets: DataFrame) -> DataFrame:
     """Pearson correlation of bucket sentiment and next return, per ticker."""
     rows = training_rows(buckets)
-    g = rows.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.corr("avg_sentiment", "next_return").alias("_r"),
-        F.var_samp("avg_sentiment").alias("_vx"),
-        F.var_samp("next_return").alias("_vy"),
+    return rows.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("pairs"), pearson("avg_sentiment", "next_return").alias("correlation")
     )
-    ok = (F.col("pairs") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0) & ~F.isnan("_r")
-    return g.select("ticker", "pairs", F.when(ok, F.col("_r")).alias("correlation"))
 
 
 def hourly_activity_join(comments: DataFrame, trades: DataFrame) -> DataFrame:
@@ -141,3 +149,34 @@ def hourly_activity_join(comments: DataFrame, trades: DataFrame) -> DataFrame:
         F.coalesce("mentions", F.lit(0)).alias("mentions"),
         "avg_sentiment",
     )
+
+
+def mention_return_lead_lag(comments: DataFrame, trades: DataFrame, max_lag: int = 3) -> DataFrame:
+    """Correlation of hourly mentions with hourly returns at leads and lags.
+
+    Per ticker and lag ``L`` in ``-max_lag..max_lag`` hours: the Pearson
+    correlation between the mentions of hour ``h`` and the return of hour
+    ``h + L`` (close of ``h + L`` over close of ``h + L - 1``, minus one),
+    over the hours where both exist; ``pairs`` counts them.  A positive lag
+    asks whether discussion runs ahead of the price.  Everything is on
+    per-ticker hourly tables, so the fan-out over lags is small.
+    """
+    hourly = hourly_activity_join(comments, trades)
+    closes = hourly.filter(F.col("close").isNotNull()).select("ticker", "hour", "close")
+    prev = closes.select(
+        "ticker", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("close").alias("prev_close")
+    )
+    returns = closes.join(prev, ["ticker", "hour"]).select(
+        "ticker", "hour", (safe_ratio(F.col("close"), F.col("prev_close")) - 1).alias("ret")
+    ).filter(F.col("ret").isNotNull())
+    lags = F.sequence(F.lit(-max_lag), F.lit(max_lag))
+    talk = hourly.select("ticker", "hour", "mentions").select(
+        "ticker", "mentions", F.explode(lags).alias("lag"), "hour"
+    ).withColumn("target", F.col("hour") + F.make_dt_interval(F.lit(0), F.col("lag")))
+    paired = talk.join(
+        returns.withColumnRenamed("hour", "target"), ["ticker", "target"]
+    )
+    return paired.groupBy("ticker", F.col("lag").cast("int").alias("lag")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        pearson(F.col("mentions").cast("double"), F.col("ret")).alias("correlation"),
+    )

@@ -28,6 +28,10 @@ def hourly_activity_join(spark: SparkSession, folder: str) -> DataFrame:
     return MK.hourly_activity_join(all_comments(spark, folder), all_trades(spark, folder))
 
 
+def mention_return_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return MK.mention_return_lead_lag(all_comments(spark, folder), all_trades(spark, folder))
+
+
 def sentiment_return_model(spark: SparkSession, folder: str) -> DataFrame:
     """OLS of next half-hour return on mean sentiment and log comment count."""
     rows = MK.training_rows(sentiment_vs_next_return(spark, folder)).select(

@@ -35,11 +35,26 @@ SELECT ticker, count(*) AS pairs,
        THEN corr(avg_sentiment, next_return) END AS correlation
 FROM buckets WHERE avg_sentiment IS NOT NULL AND next_return IS NOT NULL GROUP BY ticker"""
 
-HOURLY_ACTIVITY_JOIN_SQL = f"""WITH {COMMENTS_CTE}, {TRADES_CTE},
+HOURLY_CTE = f"""{COMMENTS_CTE}, {TRADES_CTE},
 tr AS (SELECT symbol AS ticker, date_trunc('hour', "timestamp") AS hour, count(*) AS trades, sum(volume) AS volume,
          arg_max(price, "timestamp") AS close FROM trades GROUP BY ALL),
 tk AS (SELECT ticker, date_trunc('hour', created_utc) AS hour, count(*) AS mentions,
-         avg(body_sentiment_score) AS avg_sentiment FROM comments GROUP BY ALL)
-SELECT coalesce(tr.ticker, tk.ticker) AS ticker, coalesce(tr.hour, tk.hour) AS hour,
-  coalesce(tr.trades, 0) AS trades, tr.volume, tr.close, coalesce(tk.mentions, 0) AS mentions, tk.avg_sentiment
-FROM tr FULL OUTER JOIN tk ON tr.ticker = tk.ticker AND tr.hour = tk.hour"""
+         avg(body_sentiment_score) AS avg_sentiment FROM comments GROUP BY ALL),
+hourly AS (
+  SELECT coalesce(tr.ticker, tk.ticker) AS ticker, coalesce(tr.hour, tk.hour) AS hour,
+    coalesce(tr.trades, 0) AS trades, tr.volume, tr.close, coalesce(tk.mentions, 0) AS mentions, tk.avg_sentiment
+  FROM tr FULL OUTER JOIN tk ON tr.ticker = tk.ticker AND tr.hour = tk.hour)"""
+
+HOURLY_ACTIVITY_JOIN_SQL = f"WITH {HOURLY_CTE} SELECT * FROM hourly"
+
+MENTION_RETURN_LEAD_LAG_SQL = f"""WITH {HOURLY_CTE},
+rets AS (SELECT a.ticker, a.hour, CASE WHEN b.close <> 0 THEN a.close / b.close - 1 END AS ret
+         FROM hourly a JOIN hourly b ON a.ticker = b.ticker AND b.hour = a.hour - INTERVAL 1 HOUR
+         WHERE a.close IS NOT NULL AND b.close IS NOT NULL),
+fanned AS (SELECT h.ticker, CAST(h.mentions AS DOUBLE) AS x, l.lag, h.hour + to_hours(l.lag) AS target
+           FROM hourly h, unnest(range(-3, 4)) AS l(lag)),
+paired AS (SELECT f.ticker, f.lag, f.x, r.ret AS y FROM fanned f
+           JOIN rets r ON r.ticker = f.ticker AND r.hour = f.target AND r.ret IS NOT NULL)
+SELECT ticker, CAST(lag AS INTEGER) AS lag, count(*) AS pairs,
+  CASE WHEN count(*) >= 3 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS correlation
+FROM paired GROUP BY ticker, lag"""

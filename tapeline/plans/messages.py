@@ -162,7 +162,9 @@ def _event_times(decoded: DataFrame) -> DataFrame:
         .otherwise(F.col("comment.created_utc").cast("long"))
     )
     per_unit = F.when(F.col("topic") == M.TRADES_TOPIC, F.lit(1_000)).otherwise(F.lit(1_000_000))
-    return good.select("topic", "partition", "offset", "timestamp", epoch.alias("epoch"), (epoch * per_unit).alias("event_us"))
+    # An absurd epoch in a well-formed record yields a null time, not a failed job.
+    event_us = F.try_multiply(epoch, per_unit.cast("long"))
+    return good.select("topic", "partition", "offset", "timestamp", epoch.alias("epoch"), event_us.alias("event_us"))
 
 
 def epoch_conversions(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ EXACT = {
     "sentiment_vs_next_return": (cross.sentiment_vs_next_return, X.SENTIMENT_VS_NEXT_RETURN_SQL),
     "price_sentiment_correlation": (cross.price_sentiment_correlation, X.PRICE_SENTIMENT_CORRELATION_SQL),
     "hourly_activity_join": (cross.hourly_activity_join, X.HOURLY_ACTIVITY_JOIN_SQL),
+    "mention_return_lead_lag": (cross.mention_return_lead_lag, X.MENTION_RETURN_LEAD_LAG_SQL),
 }
 
 
