@@ -34,6 +34,7 @@ from tapeline.sources.tables import read_table
 
 
 def produce(spark: SparkSession, tables: str, out: str) -> None:
+    """Messages by topic, the trade archive and orphan-comment rejects from the feeds."""
     trade_msgs = messages.frames_to_trade_messages(spark, tables)
     post_msgs = messages.posts_to_submission_messages(spark, tables)
     comment_msgs = messages.comments_to_messages(spark, tables)
@@ -45,16 +46,19 @@ def produce(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def validate_frames(spark: SparkSession, tables: str, out: str) -> None:
+    """Frames that are not JSON objects, to a rejects folder."""
     W.write_rejects(messages.invalid_frames(spark, tables), f"{out}/rejects/invalid_frames")
 
 
 def backfill(spark: SparkSession, tables: str, out: str) -> None:
+    """Publish the submissions and comments tables rebuilt from the feeds."""
     W.publish(text.backfill_submissions_table(spark, tables), f"{out}/submissions")
     W.publish(text.backfill_comments_table(spark, tables), f"{out}/comments")
     W.write_rejects(text.orphan_comments(spark, tables), f"{out}/rejects/orphan_comments")
 
 
 def ingest(spark: SparkSession, tables: str, source: str, out: str, checkpoint: str, once: bool) -> None:
+    """Run the ingest stream (once, or every five seconds)."""
     from tapeline.streaming.ingest import start_ingest
 
     query = start_ingest(
@@ -65,6 +69,7 @@ def ingest(spark: SparkSession, tables: str, source: str, out: str, checkpoint:
 
 
 def compact(spark: SparkSession, tables: str, out: str) -> None:
+    """Compact both stored tables and print the report."""
     report = streams.compact_tables(
         spark, read_table(spark, tables, "stored_trades"), read_table(spark, tables, "stored_comments"), out
     )
@@ -72,6 +77,7 @@ def compact(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def dashboard(spark: SparkSession, tables: str, out: str, every: str | None, checkpoint: str | None) -> None:
+    """Publish the dashboard summary once or on an interval."""
     if not every:
         W.publish(stored.dashboard_snapshot(spark, tables), f"{out}/dashboard")
         return
@@ -85,6 +91,7 @@ def dashboard(spark: SparkSession, tables: str, out: str, every: str | None, che
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one command."""
     parser = argparse.ArgumentParser(prog="tapeline")
     parser.add_argument("command", choices=["produce", "validate-frames", "backfill", "ingest", "compact", "dashboard"])
     parser.add_argument("--tables", required=True, help="folder holding the input tables")

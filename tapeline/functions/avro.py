@@ -147,6 +147,7 @@ def _conditions(r: _Reader) -> list[str | None] | None:
 
 
 def decode_trade(value: bytes) -> dict:
+    """Decode one trade datum exactly; raises ``DecodeError`` otherwise."""
     r = _Reader(value)
     out = {"c": _conditions(r), "p": r.double(), "s": r.string(), "t": r.long(), "v": r.double()}
     r.end()
@@ -154,6 +155,7 @@ def decode_trade(value: bytes) -> dict:
 
 
 def decode_submission(value: bytes) -> dict:
+    """Decode one submission datum exactly; raises ``DecodeError`` otherwise."""
     r = _Reader(value)
     out = {
         "subreddit": r.string(),
@@ -171,6 +173,7 @@ def decode_submission(value: bytes) -> dict:
 
 
 def decode_comment(value: bytes) -> dict:
+    """Decode one comment datum exactly; raises ``DecodeError`` otherwise."""
     r = _Reader(value)
     out = {
         "id": r.string(),
@@ -228,6 +231,7 @@ def encode_trade(c, p: float, s: str, t: int, v: float) -> bytes:
 
 
 def encode_submission(subreddit, name, id, title, selftext, upvote_ratio, num_comments, score, created_utc) -> bytes:
+    """Encode one submission datum in field order."""
     return (
         _string(subreddit)
         + _string(name)
@@ -242,6 +246,7 @@ def encode_submission(subreddit, name, id, title, selftext, upvote_ratio, num_co
 
 
 def encode_comment(id, body, created_utc, subreddit, submissionID, submissionTitle, submissionSelfText, score) -> bytes:
+    """Encode one comment datum in field order."""
     return (
         _string(id)
         + _string(body)

@@ -83,6 +83,7 @@ def latest_sentiment(live: DataFrame, legacy: bool = False) -> DataFrame:
 
 
 def sentiment_series(live: DataFrame, as_of=None, minutes: int = 180, ticker: str | None = None) -> DataFrame:
+    """Rows of the last ``minutes`` before ``as_of`` in ticker, time, id order."""
     rows = trailing_range(live, "created_utc", as_of, minutes)
     if ticker is not None:
         rows = rows.filter(F.col("ticker") == F.lit(ticker))
@@ -110,6 +111,7 @@ def mention_rollup(comments: DataFrame) -> DataFrame:
 
 
 def top_tickers_per_hour(comments: DataFrame, k: int = 5) -> DataFrame:
+    """Tickers ranked by mentions within each UTC hour, top ``k``."""
     counts = comments.groupBy(F.date_trunc("hour", "created_utc").alias("hour"), "ticker").agg(
         F.count(F.lit(1)).alias("mentions")
     )
@@ -257,6 +259,7 @@ def mention_spikes(comments: DataFrame, factor: float = 3.0, floor: int = 5, hou
 
 
 def subreddit_ticker_share(comments: DataFrame) -> DataFrame:
+    """Each ticker's share of its community's mentions."""
     counts = (
         comments.filter(F.col("subreddit").isNotNull())
         .groupBy(F.lower("subreddit").alias("community"), "ticker")
@@ -267,6 +270,7 @@ def subreddit_ticker_share(comments: DataFrame) -> DataFrame:
 
 
 def comment_score_leaders(comments: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` comments by score per ticker and UTC day (ties by id)."""
     w = Window.partitionBy("ticker", "day").orderBy(F.desc_nulls_last("score"), F.asc("id"))
     return (
         comments.withColumn("day", F.to_date("created_utc"))

@@ -36,6 +36,7 @@ def trade_order(with_conditions: bool = True) -> list[Column]:
 
 
 def comment_order() -> list[Column]:
+    """Which write of a comment key wins: the newest ``written_at``."""
     return [F.desc_nulls_last("written_at")]
 
 
@@ -76,6 +77,7 @@ def live_trades(stored_trades: DataFrame, as_of: datetime | str | None = None) -
 
 
 def live_comments(stored_comments: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
+    """Live comment rows at ``as_of``."""
     return live_rows(stored_comments, COMMENT_KEY, comment_order(), as_of)
 
 

@@ -77,6 +77,7 @@ def sentiment_at_trade_price(comments: DataFrame, trades: DataFrame, horizon_min
 
 
 def bucket_start(col: str, width: str = BUCKET) -> F.Column:
+    """Start of the fixed-width UTC bucket holding ``col``."""
     return F.window(col, width).start
 
 
@@ -120,6 +121,7 @@ def pearson(x: str | F.Column, y: str | F.Column, min_pairs: int = 3) -> F.Colum
 
 
 def training_rows(buckets: DataFrame) -> DataFrame:
+    """Buckets with both a mean sentiment and a next return."""
     return buckets.filter(F.col("avg_sentiment").isNotNull() & F.col("next_return").isNotNull())
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 #: Default segment: the UTC hour of the ordering time.
 def hour_segment(ts: str) -> Column:
+    """The UTC hour of ``ts``, the default segment for order-dependent windows."""
     return F.date_trunc("hour", F.col(ts))
 
 

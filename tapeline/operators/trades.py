@@ -191,6 +191,7 @@ def trailing_range(df: DataFrame, time_col: str, as_of: datetime | str | None, m
 
 
 def price_series(live: DataFrame, as_of=None, minutes: int = 120, symbol: str | None = None) -> DataFrame:
+    """Prices inside the trailing range, by symbol and time."""
     rows = trailing_range(live, "timestamp", as_of, minutes)
     if symbol is not None:
         rows = rows.filter(F.col("symbol") == F.lit(symbol))
@@ -198,6 +199,7 @@ def price_series(live: DataFrame, as_of=None, minutes: int = 120, symbol: str |
 
 
 def volume_series(live: DataFrame, as_of=None, minutes: int = 120, symbol: str | None = None) -> DataFrame:
+    """Volumes inside the trailing range, by symbol and time."""
     rows = trailing_range(live, "timestamp", as_of, minutes)
     if symbol is not None:
         rows = rows.filter(F.col("symbol") == F.lit(symbol))

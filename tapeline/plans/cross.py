@@ -13,22 +13,27 @@ from tapeline.plans.stored import all_comments, all_trades
 
 
 def sentiment_at_trade_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each comment row beside its ticker's price at comment time and 30 minutes later."""
     return MK.sentiment_at_trade_price(all_comments(spark, folder), all_trades(spark, folder))
 
 
 def sentiment_vs_next_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and half hour: mean sentiment beside the next half-hour return."""
     return MK.sentiment_vs_next_return(all_comments(spark, folder), all_trades(spark, folder))
 
 
 def price_sentiment_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: correlation of half-hour sentiment with the next return."""
     return MK.price_sentiment_correlation(sentiment_vs_next_return(spark, folder))
 
 
 def hourly_activity_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and hour: trading beside discussion, either side optional."""
     return MK.hourly_activity_join(all_comments(spark, folder), all_trades(spark, folder))
 
 
 def mention_return_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and lag: correlation of hourly mentions with later hourly returns."""
     return MK.mention_return_lead_lag(all_comments(spark, folder), all_trades(spark, folder))
 
 

@@ -44,6 +44,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_trade_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Good trade messages decoded into named columns with exact times."""
     recs = M.trade_records(M.decode(_messages(spark, folder), [M.TRADES_TOPIC]))
     return recs.select(
         "partition",
@@ -59,6 +60,7 @@ def decode_trade_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_submission_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Good submission messages decoded into submission columns."""
     recs = M.submission_records(M.decode(_messages(spark, folder), [M.SUBMISSIONS_TOPIC]))
     return recs.select(
         "partition",
@@ -76,6 +78,7 @@ def decode_submission_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_comment_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Good comment messages decoded into comment columns."""
     recs = M.comment_records(M.decode(_messages(spark, folder), [M.COMMENTS_TOPIC]))
     return recs.select(
         "partition",
@@ -115,10 +118,12 @@ def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics present in the log with their message counts."""
     return _messages(spark, folder).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def offset_gap_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and repeated offsets per topic partition."""
     g = _messages(spark, folder).groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
@@ -231,14 +236,17 @@ def _frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_trade_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """One trade row per element of each trade frame."""
     return frames.parse_trades(_frames(spark, folder))
 
 
 def filter_dictionary_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed trades of dictionary symbols only."""
     return frames.dictionary_trades(frames.parse_trades(_frames(spark, folder)), read_table(spark, folder, "ticker_names"))
 
 
 def classify_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frame classified as trade, ping, error, other or invalid."""
     return frames.classify(_frames(spark, folder)).select("frame_seq", "received_at", "kind", "elements")
 
 
@@ -250,6 +258,7 @@ def invalid_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_resent_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-identical trade frames collapsed to the first received."""
     return frames.drop_resent(_frames(spark, folder))
 
 

@@ -52,42 +52,52 @@ def all_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_price(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Newest live trade price and time per symbol at ``as_of``."""
     return T.latest_price(live_trades(spark, folder, as_of, False))
 
 
 def last_trades(spark: SparkSession, folder: str, as_of=None, n: int = 2) -> DataFrame:
+    """The ``n`` newest live trades per symbol, rank 1 the newest."""
     return T.last_trades(live_trades(spark, folder, as_of, False), n)
 
 
 def price_change(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Newest live price minus the previous one per symbol (null for one trade)."""
     return T.price_change(live_trades(spark, folder, as_of, False))
 
 
 def price_series(spark: SparkSession, folder: str, as_of=None, minutes: int = 120, symbol=None) -> DataFrame:
+    """Live trade prices of the last ``minutes`` before ``as_of``, by symbol and time."""
     return T.price_series(live_trades(spark, folder, as_of, False), as_of, minutes, symbol)
 
 
 def volume_series(spark: SparkSession, folder: str, as_of=None, minutes: int = 120, symbol=None) -> DataFrame:
+    """Per-trade live volumes of the last ``minutes`` before ``as_of``, not summed."""
     return T.volume_series(live_trades(spark, folder, as_of, False), as_of, minutes, symbol)
 
 
 def latest_sentiment(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Body score of each ticker's newest live comment."""
     return C.latest_sentiment(live_comments(spark, folder, as_of))
 
 
 def trailing_sentiment(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Mean live body sentiment per ticker over the 30, 60, 120 and 480 minutes before ``as_of``."""
     return C.trailing_sentiment(live_comments(spark, folder, as_of), as_of)
 
 
 def comment_counts(spark: SparkSession, folder: str, as_of=None, tickers: Sequence[str] | None = None) -> DataFrame:
+    """Live comment rows per ticker over the retention period."""
     return C.comment_counts(live_comments(spark, folder, as_of), tickers)
 
 
 def sentiment_series(spark: SparkSession, folder: str, as_of=None, minutes: int = 180, ticker=None) -> DataFrame:
+    """Live comments of the last ``minutes`` with their body scores, by ticker and time."""
     return C.sentiment_series(live_comments(spark, folder, as_of), as_of, minutes, ticker)
 
 
 def stale_symbols(spark: SparkSession, folder: str, as_of=None, quiet: int = 60) -> DataFrame:
+    """Dictionary tickers with no live trade in the ``quiet`` minutes before ``as_of``."""
     return T.stale_symbols(read_table(spark, folder, "ticker_names"), live_trades(spark, folder, as_of, False), as_of, quiet)
 
 
@@ -127,34 +137,42 @@ def dashboard_snapshot(spark: SparkSession, folder: str, as_of=None) -> DataFram
 
 
 def minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute OHLC, volume, VWAP and count bars per symbol."""
     return T.minute_bars(all_trades(spark, folder))
 
 
 def sliding_vwap(spark: SparkSession, folder: str) -> DataFrame:
+    """VWAP per symbol over five-minute windows starting every minute."""
     return T.sliding_vwap(all_trades(spark, folder))
 
 
 def moving_average_price(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Each trade's price beside the mean of its symbol's last ``n`` trades."""
     return T.moving_average_price(all_trades(spark, folder), n)
 
 
 def hourly_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly count, mean and sample deviation of log returns per symbol."""
     return T.hourly_volatility(all_trades(spark, folder))
 
 
 def trade_gaps(spark: SparkSession, folder: str, gap_minutes: float = 15) -> DataFrame:
+    """Consecutive trades of a symbol more than ``gap_minutes`` apart."""
     return T.trade_gaps(all_trades(spark, folder), gap_minutes)
 
 
 def condition_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades per symbol and condition code, with ``(none)`` for no conditions."""
     return T.condition_code_counts(all_trades(spark, folder, with_conditions=True))
 
 
 def daily_symbol_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and UTC day: count, first/last/low/high price, volume, percent change."""
     return T.daily_symbol_summary(all_trades(spark, folder))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile price per symbol."""
     return T.approx_price_quantiles(all_trades(spark, folder))
 
 
@@ -162,36 +180,45 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mention_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions and mean sentiment over ticker, day and subreddit with subtotals."""
     return C.mention_rollup(all_comments(spark, folder))
 
 
 def top_tickers_per_hour(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` most-mentioned tickers of each UTC hour."""
     return C.top_tickers_per_hour(all_comments(spark, folder), k)
 
 
 def co_mentioned_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker pairs tagged on the same post, with post and comment counts."""
     return C.co_mentioned_tickers(all_comments(spark, folder))
 
 
 def thread_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post: comments, first and last comment time, mean sentiment, tickers."""
     return C.thread_activity(all_comments(spark, folder))
 
 
 def mention_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker-hours whose mentions jump to three times the previous day's hourly mean."""
     return C.mention_spikes(all_comments(spark, folder))
 
 
 def subreddit_ticker_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's share of a community's mentions (names compared ignoring case)."""
     return C.subreddit_ticker_share(all_comments(spark, folder))
 
 
 def comment_score_leaders(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The ``k`` highest-voted comments per ticker and UTC day."""
     return C.comment_score_leaders(all_comments(spark, folder), k)
 
 
 def sentiment_ewma(spark: SparkSession, folder: str, alpha: float = 0.1) -> DataFrame:
+    """Exponentially weighted moving average of body sentiment per ticker."""
     return C.sentiment_ewma(all_comments(spark, folder), alpha)
 
 
 def approx_distinct_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mentions and approximate distinct posts per ticker."""
     return C.approx_distinct_threads(all_comments(spark, folder))

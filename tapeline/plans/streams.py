@@ -67,14 +67,17 @@ def ingest_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_trades_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades table the ingest stream writes, last write per key."""
     return I.read_trades(spark, ingest(spark, folder))
 
 
 def stream_submissions_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The submissions table the ingest stream writes, one row per ticker per post."""
     return I.read_submissions(spark, ingest(spark, folder))
 
 
 def stream_comments_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The comments table the ingest stream writes, one row per ticker per comment."""
     return I.read_comments(spark, ingest(spark, folder))
 
 
@@ -128,6 +131,7 @@ def compact_tables(spark: SparkSession, trades: DataFrame, comments: DataFrame,
 
 
 def compact_stored_tables(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Compact both stored tables into a fresh folder and report the counts removed."""
     out = new_work_dir(spark, "compacted")
     return compact_tables(
         spark, read_table(spark, folder, "stored_trades"), read_table(spark, folder, "stored_comments"), out, as_of
@@ -138,6 +142,7 @@ def compact_stored_tables(spark: SparkSession, folder: str, as_of: datetime | st
 
 
 def streaming_trailing_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing sentiment kept current by a comment stream over the message log."""
     tickers = read_table(spark, folder, "ticker_names")
     lexicon = read_table(spark, folder, "lexicon")
     work = _run_once(
@@ -153,6 +158,7 @@ def streaming_trailing_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute mention windows upserted by a comment stream over the message log."""
     tickers = read_table(spark, folder, "ticker_names")
     lexicon = read_table(spark, folder, "lexicon")
     work = _run_once(
@@ -168,6 +174,7 @@ def streaming_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute bars written by a watermarked trade stream over the message log."""
     work = _run_once(
         spark,
         folder,
@@ -181,6 +188,7 @@ def streaming_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_comment_parent_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments joined to their post within a time bound by a stream-stream join."""
     work = _run_once(
         spark,
         folder,

@@ -34,14 +34,17 @@ def load_ticker_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary symbols written in capitals in each post."""
     return TK.match_symbols(_latest_posts(spark, folder), "id", ["title", "selftext"], _tickers(spark, folder))
 
 
 def match_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Company names found as whole words in each post, with their tickers."""
     return TK.match_names(_latest_posts(spark, folder), "id", ["title", "selftext"], _tickers(spark, folder))
 
 
 def match_subreddit(spark: SparkSession, folder: str) -> DataFrame:
+    """Company names contained in each subreddit name, with their tickers."""
     subs = (
         read_table(spark, folder, "submission_feed")
         .select("subreddit")
@@ -53,6 +56,7 @@ def match_subreddit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's sorted ticker set (symbols, names, subreddit names)."""
     posts = _latest_posts(spark, folder)
     return TK.extract_tickers(posts, "title", "selftext", "subreddit", _tickers(spark, folder)).select(
         "id", "tickers"
@@ -65,6 +69,7 @@ def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_submission_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's newest snapshot with its poll count and first poll time."""
     feed = read_table(spark, folder, "submission_feed")
     cols = [c for c in feed.columns if c != "id"]
     return (
@@ -122,6 +127,7 @@ def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_engagement_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Score and comment growth between a post's first and last snapshot."""
     feed = read_table(spark, folder, "submission_feed")
     g = feed.groupBy("id").agg(
         F.min("polled_at").alias("first_polled_at"),
@@ -144,6 +150,7 @@ def feed_engagement_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comment_bursts(spark: SparkSession, folder: str, gap_minutes: float = 30) -> DataFrame:
+    """Sessions of a thread's comments separated by quiet spells over ``gap_minutes``."""
     latest = feeds.newest_snapshot(read_table(spark, folder, "comment_feed")).select(
         "link_id", "id", C.feed_time("created_utc").alias("created_utc")
     )
@@ -151,6 +158,7 @@ def comment_bursts(spark: SparkSession, folder: str, gap_minutes: float = 30) ->
 
 
 def submission_sentiment_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: mean title and text sentiment and mean upvote ratio of its posts."""
     rows = backfill_submissions_table(spark, folder)
     has_text = F.length(F.coalesce("selftext", F.lit(""))) > 0
     return rows.groupBy("ticker").agg(

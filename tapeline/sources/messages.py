@@ -186,12 +186,14 @@ def trade_records(decoded: DataFrame) -> DataFrame:
 
 
 def submission_records(decoded: DataFrame) -> DataFrame:
+    """Good submission messages with their position, time, key and record fields."""
     return decoded.filter((F.col("topic") == SUBMISSIONS_TOPIC) & (F.col("status") == "ok")).select(
         "partition", "offset", "timestamp", "key", "submission.*"
     )
 
 
 def comment_records(decoded: DataFrame) -> DataFrame:
+    """Good comment messages with their position, time, key and record fields."""
     return decoded.filter((F.col("topic") == COMMENTS_TOPIC) & (F.col("status") == "ok")).select(
         "partition", "offset", "timestamp", "key", "comment.*"
     )

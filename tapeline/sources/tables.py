@@ -32,6 +32,7 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` below ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 

@@ -61,6 +61,7 @@ def append_avro(df: DataFrame, path: str, schema: str = TRADE_ARCHIVE_SCHEMA) ->
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
+    """Read an Avro container-file folder."""
     return spark.read.format(AVRO_FORMAT).load(path)
 
 
@@ -103,6 +104,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def read_published(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The newest published version of the table under ``root``."""
     path = current_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published table under {root}")
