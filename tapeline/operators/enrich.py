@@ -55,7 +55,7 @@ TRADE_COLUMNS = ("symbol", "timestamp", "price", "volume", "conditions", "writte
 Materialize = Callable[[DataFrame], DataFrame]
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def persisted(df: DataFrame) -> DataFrame:
     """Keep ``df`` once computed, for a table that feeds several branches.
 
     The first branch to need a partition computes and stores it (memory,
@@ -65,8 +65,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def recomputed(df: DataFrame) -> DataFrame:
+    """Leave ``df`` as a plan; each branch recomputes it.
+
+    The choice for micro-batches: a batch is small, so recomputing its
+    tagging in two branches costs less than storing it.
+    """
+    return df
+
+
 class BatchCache:
-    """Persist intermediate tables for one micro-batch and release them after."""
+    """Persist intermediate tables for one micro-batch and release them after.
+
+    For micro-batches large enough that recomputing their tagging costs
+    more than storing it (a backlog caught up in one batch).
+    """
 
     def __init__(self) -> None:
         self._frames: list[DataFrame] = []
@@ -103,7 +116,7 @@ def enrich_submissions(
     tickers: DataFrame,
     lexicon: DataFrame,
     extra: Sequence[str] = (),
-    materialize: Materialize = checkpointed,
+    materialize: Materialize = persisted,
 ) -> DataFrame:
     """Submission records to submissions-table rows, one per ticker.
 
@@ -125,7 +138,7 @@ def enrich_submissions(
 
 
 def parent_attributes(
-    parents: DataFrame, tickers: DataFrame, lexicon: DataFrame, materialize: Materialize = checkpointed
+    parents: DataFrame, tickers: DataFrame, lexicon: DataFrame, materialize: Materialize = persisted
 ) -> DataFrame:
     """Tag and score parent posts once: adds ``_text_tickers`` and both scores.
 
@@ -151,7 +164,7 @@ def finish_comments(
     tickers: DataFrame,
     lexicon: DataFrame,
     extra: Sequence[str] = (),
-    materialize: Materialize = checkpointed,
+    materialize: Materialize = persisted,
 ) -> DataFrame:
     """Comments carrying their parent's attributes to table rows.
 
@@ -176,7 +189,7 @@ def enrich_comments(
     tickers: DataFrame,
     lexicon: DataFrame,
     extra: Sequence[str] = (),
-    materialize: Materialize = checkpointed,
+    materialize: Materialize = persisted,
 ) -> DataFrame:
     """Comment records to comments-table rows, one per ticker.
 

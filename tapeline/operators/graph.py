@@ -5,7 +5,7 @@ once).  A round explodes every node's rank into contributions to its
 neighbours plus a row for itself and sums them per node -- the
 message-passing form of the power method -- so a round reads the previous
 ranks once.  Several rounds are planned together; then the rank table is
-checkpointed to the shared folder and the last round's change is
+persisted to the shared folder and the last round's change is
 checked, so the lineage stays a few rounds deep and a lost executor
 recomputes at most those rounds.
 """
