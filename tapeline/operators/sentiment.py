@@ -78,22 +78,41 @@ def _away_sql(v: str, step: float) -> str:
     return f"CASE WHEN {v} < 0 THEN {v} - {_lit(step)} ELSE {v} + {_lit(step)} END"
 
 
-def score_distinct(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``_h1, _h2, _len, text, compound`` for each distinct non-null ``text``."""
-    key = ", ".join(_KEY)
-    distinct = (
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """``text`` once per distinct non-null value, with its fingerprint key."""
+    return (
         texts.selectExpr("text", "xxhash64(text) AS _h1", "hash(text) AS _h2", "length(text) AS _len")
         .filter("text IS NOT NULL")
         .dropDuplicates(_KEY)
     )
+
+
+def score_distinct(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``_h1, _h2, _len, compound`` for distinct texts with a lexicon word.
+
+    A text with no lexicon word scores 0.0 and has no row here; callers
+    left-join and fill in 0.0.  The punctuation counts ride along with the
+    tokens, so the scores need no join back to the texts.
+    """
+    return _score(distinct_texts(texts), lexicon)
+
+
+def _score(distinct: DataFrame, lexicon: DataFrame) -> DataFrame:
+    key = ", ".join(_KEY)
+    bangs = f"least(length(text) - length(replace(text, '!', '')), {EXCLAIM_MAX})"
+    qs = "(length(text) - length(replace(text, '?', '')))"
     split = sql_string(WHITESPACE_RUN)
-    raw = distinct.selectExpr(*_KEY, f"posexplode(split(text, {split})) AS (pos, raw)").filter("length(raw) > 0")
+    # Counts first, once per text; the explode then carries only small columns.
+    counted = distinct.selectExpr(*_KEY, "text", f"{bangs} AS _bangs", f"{qs} AS _qs")
+    raw = counted.selectExpr(
+        *_KEY, "_bangs", "_qs", f"posexplode(split(text, {split})) AS (pos, raw)"
+    ).filter("length(raw) > 0")
     first = _lexicon_side(lexicon, "l1_")
     second = _lexicon_side(lexicon, "l2_")
     with_member = raw.join(first, F.expr("lower(raw) = l1_token"), "left")
     strip = sql_string(edge_punctuation_pattern())
     kept = with_member.selectExpr(
-        *_KEY, "pos", "l1_token", f"CASE WHEN l1_token IS NOT NULL THEN raw ELSE regexp_replace(raw, {strip}, '') END AS tok"
+        *_KEY, "_bangs", "_qs", "pos", "l1_token", f"CASE WHEN l1_token IS NOT NULL THEN raw ELSE regexp_replace(raw, {strip}, '') END AS tok"
     ).filter("l1_token IS NOT NULL OR length(tok) >= 2")
     looked = kept.join(second, F.expr("lower(tok) = l2_token"), "left")
     w = f"PARTITION BY {key} ORDER BY pos"
@@ -101,6 +120,8 @@ def score_distinct(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     caps = "(upper(tok) = tok AND lower(tok) <> tok)"
     ctx = looked.selectExpr(
         *_KEY,
+        "_bangs",
+        "_qs",
         "pos",
         "l2_kind AS kind",
         "l2_valence AS valence",
@@ -119,30 +140,34 @@ def score_distinct(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
             f"CASE WHEN {k} = 'booster' THEN {_away_sql(v, step)} WHEN {k} = 'dampener' THEN {toward} "
             f"WHEN {k} = 'negator' THEN {v} * {_lit(NEGATION)} ELSE {v} END AS v{d}"
         )
-    steps = ctx.selectExpr(*_KEY, "pos", "kind", "but_pos", "k1", "k2", "k3", *exprs).withColumnRenamed("v3", "v")
+    steps = ctx.selectExpr(*_KEY, "_bangs", "_qs", "pos", "kind", "but_pos", "k1", "k2", "k3", *exprs).withColumnRenamed(
+        "v3", "v"
+    )
     factor = (
         f"CASE WHEN but_pos IS NULL THEN 1.0 WHEN pos < but_pos THEN {_lit(BUT_BEFORE)} "
         f"WHEN pos > but_pos THEN {_lit(BUT_AFTER)} ELSE 1.0 END"
     )
-    sums = steps.filter("kind = 'word'").groupBy(*_KEY).agg(F.expr(f"sum(v * {factor})").alias("s"))
-
-    scored = distinct.join(sums, _KEY, "left")
-    bangs = f"least(length(text) - length(replace(text, '!', '')), {EXCLAIM_MAX})"
-    qs = "(length(text) - length(replace(text, '?', '')))"
+    sums = steps.filter("kind = 'word'").groupBy(*_KEY).agg(
+        F.expr(f"sum(v * {factor})").alias("s"), F.max("_bangs").alias("_bangs"), F.max("_qs").alias("_qs")
+    )
     emph = (
-        f"({bangs} * {_lit(EXCLAIM_STEP)} + CASE WHEN {qs} > 3 THEN {_lit(QUESTION_MANY)} "
-        f"WHEN {qs} > 1 THEN {qs} * {_lit(QUESTION_STEP)} ELSE 0.0 END)"
+        f"(_bangs * {_lit(EXCLAIM_STEP)} + CASE WHEN _qs > 3 THEN {_lit(QUESTION_MANY)} "
+        f"WHEN _qs > 1 THEN _qs * {_lit(QUESTION_STEP)} ELSE 0.0 END)"
     )
-    s_sql = "coalesce(s, 0.0)"
-    s2 = f"(CASE WHEN {s_sql} > 0 THEN {s_sql} + {emph} WHEN {s_sql} < 0 THEN {s_sql} - {emph} ELSE {s_sql} END)"
+    s2 = f"(CASE WHEN s > 0 THEN s + {emph} WHEN s < 0 THEN s - {emph} ELSE s END)"
     compound = f"CASE WHEN {s2} = 0 THEN 0.0 ELSE bround({s2} / sqrt({s2} * {s2} + {NORMALIZE_ALPHA}), 4) END"
-    return scored.selectExpr(*_KEY, "text", f"CAST({compound} AS double) AS compound")
+    return sums.selectExpr(*_KEY, f"CAST({compound} AS double) AS compound")
 
 
 def score_texts(df: DataFrame, col: str, lexicon: DataFrame) -> DataFrame:
-    """``<col>, compound`` for every distinct non-null value of ``col``."""
-    scored = score_distinct(df.select(F.col(col).alias("text")), lexicon)
-    return scored.select(F.col("text").alias(col), "compound")
+    """``<col>, compound`` for every distinct non-null value of ``col``.
+
+    The scores and the distinct texts share their partitioning (by the
+    fingerprint), so joining them needs no further shuffle.
+    """
+    distinct = distinct_texts(df.select(F.col(col).alias("text")))
+    scored = distinct.join(_score(distinct, lexicon), _KEY, "left")
+    return scored.select(F.col("text").alias(col), F.coalesce("compound", F.lit(0.0)).alias("compound"))
 
 
 def attach_scores(df: DataFrame, cols: Sequence[tuple[str, str]], lexicon: DataFrame) -> DataFrame:
