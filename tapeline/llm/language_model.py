@@ -153,7 +153,7 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, key, _ in tokens(batch.column(0), 8 << 20):
+            for _, key, _ in tokens(batch.column(0), 2 << 20):
                 key, n = np.unique(key, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
 
@@ -184,8 +184,12 @@ def learn(docs: DataFrame, text: str = "text") -> Model:
     folder = new_work_dir(docs.sparkSession, "language-model")
     count_words(docs, text).write.parquet(folder)
     words = docs.sparkSession.read.parquet(folder)
-    n_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "key").limit(HELD).toArrow()
+    # How many words occur how often: far fewer rows than words.
+    spread = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    often, many = spread["n"].to_numpy(), spread["count"].to_numpy()
+    n_tokens, distinct = int((often * many).sum()), int(many.sum())
+    enough = int(np.searchsorted(np.cumsum(many), HELD, side="right"))
+    top = words.where(F.col("n") >= (int(often[enough - 1]) if enough else 2**62)).toArrow()  # at most HELD
     key, n = top["key"].to_numpy(), top["n"].to_numpy()
     order = np.lexsort((key, -n))
     rank = np.empty(len(key), np.int64)
@@ -196,11 +200,9 @@ def learn(docs: DataFrame, text: str = "text") -> Model:
     cells = count_cells(docs, text, common).toArrow()
     context, dish = np.divmod(cells["cell"].to_numpy(), DISHES + 1)
     chance = predictions(context, dish, cells["n"].to_numpy(), CONTEXTS + 1, DISHES + 1)
-    least = int(n[order[DISHES - 1]]) if len(n) > DISHES else 0
-    ones, twos = words.where(F.col("n") <= 2).agg(F.sum(F.expr("int(n = 1)")), F.sum(F.expr("int(n = 2)"))).first()
     others = n_tokens - int(n[order[:DISHES]].sum())
     # Where every word has a dish of its own, none is less common and only new words are left.
-    discount = discount_of(ones or 0, twos or 0) if least else 0.5
+    discount = discount_of(*(int(many[often == k].sum()) for k in (1, 2))) if distinct > DISHES else 0.5
     return Model(words, common, np.log10(chance).astype(np.float32), n_tokens, distinct, others, max(0, distinct - DISHES), discount)
 
 
