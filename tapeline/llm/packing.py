@@ -9,9 +9,11 @@ in its unfinished ones at the end is laid end to end.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,46 +35,78 @@ SPARE = 64
 #: The id that closes a document.
 END = 2
 
-#: Words whose ids a task remembers.
-REMEMBERED = 1 << 18
+#: Distinct words whose ids a Python worker remembers.
+REMEMBERED = 3 << 19
+
+#: Stands between words that are tokenized in one go.
+BETWEEN = "\0"
 
 
 class WordTokenizer:
-    """Ids of whole texts, worked out once for each word between white space.
+    """Ids of whole texts, worked out once for each distinct word.
 
-    Only for vocabularies that drop white space and never join words over it.
+    Only for vocabularies that drop white space and never join words over it
+    or over the end of a run of letters.
     """
 
     def __init__(self, content: str):
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = False
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def _ids(self, words: list[bytes]) -> list[np.ndarray]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = words
-        texts = [w.decode() for w in new]
-        self.known.update(zip(new, (np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))))
-        return [self.known[w] for w in words]
+        self.any = Tokenizer.from_str(content)
+        # Lower-case ASCII words are in normal form already.
+        self.ascii = Tokenizer.from_str(json.dumps(json.loads(content) | {"normalizer": None}))
+        (self.between,) = self.any.encode(BETWEEN, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by sorted hash, and where in ``ids`` theirs are."""
+        self.key, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, key: np.ndarray, words: list[bytes]) -> None:
+        plain = np.array([w.isascii() for w in words])
+        for tokenizer, own in ((self.ascii, plain), (self.any, ~plain)):
+            keys, own_words = key[own], [w for w, x in zip(words, own.tolist()) if x]
+            alone = [i for i, w in enumerate(own_words) if BETWEEN.encode() in w]
+            for i in alone:  # hold the separator themselves
+                ids = np.array(tokenizer.encode(own_words[i].decode(), add_special_tokens=False).ids, np.uint32)
+                self._add(keys[i : i + 1], np.array([len(ids)]), ids)
+                own_words[i] = b""
+            text = b" \0 ".join([*own_words, b""]).decode()
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            size = np.diff(np.flatnonzero(ids == self.between), prepend=-1) - 1
+            keep = np.ones(len(keys), bool)
+            keep[alone] = False
+            self._add(keys[keep], size[keep], ids[ids != self.between])
+
+    def _add(self, key: np.ndarray, size: np.ndarray, ids: np.ndarray) -> None:
+        at, start = np.searchsorted(self.key, key), len(self.ids) + np.cumsum(size) - size
+        self.key, self.start, self.size = (np.insert(x, at, y) for x, y in ((self.key, key), (self.start, start), (self.size, size)))
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, with the closing id."""
-        for w in words_of(texts, SPACED):
-            _, at, which = np.unique(w.hash, return_index=True, return_inverse=True)
-            ids = self._ids([w.data[s:e].tobytes() for s, e in zip(w.start[at], w.end[at])])
-            size = np.array([len(x) for x in ids], np.int64)
-            flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
-            begin = (np.cumsum(size) - size)[which]
-            size = size[which]
+        for w in words_of(texts, SPACED, 1 << 20, marks_apart=True):
+            if len(self.key) > REMEMBERED:
+                self._forget()
+            key, first, which = np.unique(w.hash, return_index=True, return_inverse=True)
+            at = np.searchsorted(self.key, key)
+            new = np.flatnonzero(np.append(self.key, ~key[-1:])[at] != key)
+            if len(new):
+                self._learn(key[new], [w.data[s:e].tobytes() for s, e in zip(w.start[first[new]].tolist(), w.end[first[new]].tolist())])
+                at = np.searchsorted(self.key, key)
+            size = self.size[at][which]
             end = np.cumsum(size)
-            picked = flat[np.repeat(begin - end + size, size) + np.arange(end[-1] if len(end) else 0)]
+            picked = self.ids[np.repeat(self.start[at][which] - end + size, size) + np.arange(end[-1] if len(end) else 0)]
             cut = np.concatenate([[0], end])[w.first]
             for lo, hi in zip(cut[:-1].tolist(), cut[1:].tolist()):
                 yield np.append(picked[lo:hi], np.uint32(END))
 
 
+@lru_cache(maxsize=1)
+def tokenizer_for(content: str) -> WordTokenizer:
+    """One for each Python worker, which goes on with what it knows in its next task."""
+    return WordTokenizer(content)
+
+
 def pieces(length: int, capacity: int = CAPACITY) -> Iterator[tuple[int, int]]:
     """Class and length of each piece that a document of ``length`` is cut into."""
     while length:
@@ -144,7 +178,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     names = [f.split()[0] for f in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(sent.value)
+        words = tokenizer_for(sent.value)
         packer = Packer(TaskContext.get().partitionId() << 40)
 
         def table(rows: list[tuple]) -> pa.RecordBatch:

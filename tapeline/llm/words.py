@@ -29,6 +29,10 @@ PLAIN[48:58] = PLAIN[97:123] = True
 SPACED = np.ones(256, bool)
 SPACED[[9, 10, 11, 12, 13, 32]] = False
 
+#: ASCII letters, and the ASCII marks that may follow one in a word.
+LETTERS, MARKS = np.zeros(256, bool), ~PLAIN & SPACED
+LETTERS[97:123] = True
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _VALUE = np.random.default_rng(20_240_229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,17 +84,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), at
 
 
-def words_of(column: pa.Array, kind: np.ndarray, chunk: int = CHUNK_BYTES) -> Iterator[Words]:
-    """Words of every row, some rows at a time; ``row`` is the first of them."""
+def words_of(column: pa.Array, kind: np.ndarray, chunk: int = CHUNK_BYTES, marks_apart: bool = False) -> Iterator[Words]:
+    """Words of every row, some rows at a time; ``row`` is the first of them.
+
+    ``marks_apart`` also cuts words between an ASCII letter and a mark after it.
+    """
     raw, at = text_bytes(column)
     row = 0
     while row < len(at) - 1:
         stop = max(row + 1, int(np.searchsorted(at, at[row] + chunk, side="right")) - 1)
-        yield _split(raw[at[row] : at[stop]], at[row : stop + 1] - at[row], kind, row)
+        yield _split(raw[at[row] : at[stop]], at[row : stop + 1] - at[row], kind, row, marks_apart)
         row = stop
 
 
-def _split(raw: np.ndarray, text_at: np.ndarray, kind: np.ndarray, row: int) -> Words:
+def _split(raw: np.ndarray, text_at: np.ndarray, kind: np.ndarray, row: int, marks_apart: bool = False) -> Words:
     data = LOWER[raw]
     n = len(data)
     inside = kind[data]
@@ -99,6 +106,9 @@ def _split(raw: np.ndarray, text_at: np.ndarray, kind: np.ndarray, row: int) ->
     after[: n - 1] = inside[1:]
     before[text_at] = False
     after[text_at[text_at > 0] - 1] = False
+    if marks_apart and n:
+        cut = np.flatnonzero(LETTERS[data[:-1]] & MARKS[data[1:]])
+        after[cut] = before[cut + 1] = False
     start = np.flatnonzero(inside & ~before[:n])
     end = np.flatnonzero(inside & ~after[:n]) + 1
     up, down = _powers(max(CHUNK_BYTES, 1 << n.bit_length()))
