@@ -8,6 +8,7 @@ features whose texts differ clearly in grade from all texts get a weight.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,26 +71,27 @@ class Model:
         return np.diff(total) / np.sqrt(np.maximum(np.diff(w.first), 1))
 
 
-def fit(texts: list[str | None], grades: np.ndarray, n_grades: int) -> Model:
-    """Fit to some rated texts by gradient steps with a scale for each weight."""
-    index, share, row, at = [], [], [], 0
-    for w in words_of(pa.array(texts, pa.string()), PLAIN):
+def _entries(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, feature and its share in the text, some texts at a time."""
+    for w in words_of(texts, PLAIN):
         words = np.diff(w.first)
-        f = features(w)
-        of = np.repeat(np.arange(len(words)), words)
-        key, n = np.unique((of[:, None] << BITS) | f, return_counts=True)
-        index.append(key & ((1 << BITS) - 1))
-        row.append((key >> BITS) + at)
-        share.append(n / np.sqrt(words[key >> BITS]))
-        at += len(words)
-    index, row, share = np.concatenate(index), np.concatenate(row), np.concatenate(share)
+        key, n = np.unique((np.repeat(np.arange(len(words)), words)[:, None] << BITS) | features(w), return_counts=True)
+        row = key >> BITS
+        yield row + w.row, key & ((1 << BITS) - 1), n / np.sqrt(words[row])
+
+
+def fit(texts: pa.Array, grades: np.ndarray, n_grades: int) -> Model:
+    """Fit to some rated texts by gradient steps with a scale for each weight."""
     grade_above = grades[:, None] > np.arange(n_grades - 1)
     rate = np.clip(grade_above.mean(0), 0.01, 0.99)
-    telling = np.zeros(1 << BITS, bool)
-    for y, r in zip(grade_above.T, rate):
-        n = np.bincount(index, minlength=1 << BITS)
-        telling |= np.abs(np.bincount(index, y[row], 1 << BITS) - n * r) > LEAST_TELLING * np.sqrt(n * r * (1 - r))
-    index, row, share = (x[telling[index]] for x in (index, row, share))
+    seen, seen_above = np.zeros(1 << BITS), np.zeros((n_grades - 1, 1 << BITS))
+    for row, index, _ in _entries(texts):
+        np.add.at(seen, index, 1)
+        for k in range(n_grades - 1):
+            np.add.at(seen_above[k], index, grade_above[row, k])
+    telling = (np.abs(seen_above - seen * rate[:, None]) > LEAST_TELLING * np.sqrt(seen * (rate * (1 - rate))[:, None])).any(0)
+    kept = [tuple(x[telling[index]] for x in (row, index, share)) for row, index, share in _entries(texts)]
+    row, index, share = (np.concatenate(x) for x in zip(*kept))
     model = Model(np.zeros(1 << BITS), np.log((1 - rate) / rate))
     seen, seen_t = np.full(1 << BITS, 1e-8), np.full(n_grades - 1, 1e-8)
     for _ in range(ROUNDS):
@@ -120,7 +122,7 @@ def fit_on(docs: DataFrame, ratings: DataFrame, n_grades: int, doc_id: str = "do
     rows = docs.select(docs[doc_id].alias("_id"), docs[text].alias("text")).join(F.broadcast(picked), "_id").select("text", "grade").toArrow()
     if not len(rows):
         return Model(np.zeros(1 << BITS), np.arange(n_grades - 1, dtype=float))
-    return fit(rows["text"].to_pylist(), rows["grade"].to_numpy().astype(int), n_grades)
+    return fit(rows["text"], rows["grade"].to_numpy().astype(int), n_grades)
 
 
 def with_grades(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
