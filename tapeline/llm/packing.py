@@ -36,7 +36,7 @@ SPARE = 64
 END = 2
 
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED = 3 << 19
+REMEMBERED = 1 << 20
 
 #: Stands between words that are tokenized in one go.
 BETWEEN = "\0"

@@ -61,14 +61,14 @@ def live_rows(
     """The table as a reader sees it at ``as_of``.
 
     Writes after ``as_of`` are ignored; the last write per key wins; the key
-    is live when that write is younger than ``ttl_seconds``.  An older write
-    of an expired key never resurfaces because expiry is applied after the
-    last write is chosen.
+    is live when that write is younger than ``ttl_seconds``.  Older writes are
+    left out before the last one is chosen: a key whose last write is too old
+    has no younger one, so it can't resurface, and the scan skips all history
+    beyond the retention.
     """
     t = timestamp_lit(as_of)
-    written = df.filter(F.col("written_at") <= t)
-    latest = latest_per_key(written, key, order)
-    return latest.filter(F.col("written_at") > t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds)))
+    oldest = t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
+    return latest_per_key(df.filter((F.col("written_at") <= t) & (F.col("written_at") > oldest)), key, order)
 
 
 def live_trades(stored_trades: DataFrame, as_of: datetime | str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ subscription) that keeps receiving messages.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +18,35 @@ from pyspark.sql import functions as F
 from tapeline.operators import keyed as K
 from tapeline.session import new_work_dir, prepare, timestamp_lit
 from tapeline.sources import writers as W
-from tapeline.sources.tables import read_table
+from tapeline.sources.tables import read_table, table_path
 from tapeline.streaming import aggregates as A
 from tapeline.streaming import ingest as I
 
-_SOURCE_OPTIONS = {"pathGlobFilter": "topic_messages.parquet"}
-_RUNS: dict[tuple[str, str, str], str] = {}
+#: Folders of finished runs, by job and by the files that it read.
+_RUNS: dict[tuple, str] = {}
 
 
 def _source(folder: str) -> str:
-    return folder.rstrip("/")
+    """The message table, whether one file or a folder of files.
+
+    A pattern that only its own name matches: a stream takes a plain path for
+    a folder, but a single file as a match.
+    """
+    return f"{table_path(folder, 'topic_messages')[:-1]}[t]"
+
+
+def _files(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of change of every file of a table."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)
+    return tuple((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in found)
 
 
 def _run_once(spark: SparkSession, folder: str, kind: str, start) -> str:
-    """Run a streaming job over ``folder`` once per session; return its folder."""
+    """Run a streaming job over ``folder``, unless it has read these very files; return its folder."""
     prepare(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), kind)
+    read = [_files(spark, table_path(folder, name)) for name in ("topic_messages", "ticker_names", "lexicon")]
+    key = (spark.sparkContext.applicationId, kind, *read)
     if key not in _RUNS:
         work = new_work_dir(spark, kind)
         query = start(work)
@@ -55,7 +67,7 @@ def ingest(spark: SparkSession, folder: str) -> str:
         "ingest",
         lambda w: I.start_ingest(
             spark, _source(folder), f"{w}/tables", tickers, lexicon, f"{w}/checkpoint",
-            trigger="available-now", source_options=_SOURCE_OPTIONS,
+            trigger="available-now",
         ),
     )
     return f"{work}/tables"
@@ -151,7 +163,7 @@ def streaming_trailing_sentiment(spark: SparkSession, folder: str) -> DataFrame:
         "trailing",
         lambda w: A.start_trailing_sentiment(
             spark, _source(folder), f"{w}/tables", tickers, lexicon, f"{w}/checkpoint",
-            trigger="available-now", source_options=_SOURCE_OPTIONS,
+            trigger="available-now",
         ),
     )
     return W.read_published(spark, f"{work}/tables/trailing")
@@ -167,7 +179,7 @@ def streaming_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
         "mentions",
         lambda w: A.start_mention_counts(
             spark, _source(folder), f"{w}/tables", tickers, lexicon, f"{w}/checkpoint",
-            trigger="available-now", source_options=_SOURCE_OPTIONS,
+            trigger="available-now",
         ),
     )
     return A.read_windows(spark, f"{work}/tables")
@@ -181,7 +193,6 @@ def streaming_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
         "bars",
         lambda w: A.start_minute_bars(
             spark, _source(folder), f"{w}/bars", f"{w}/checkpoint", trigger="available-now",
-            source_options=_SOURCE_OPTIONS,
         ),
     )
     return spark.read.parquet(f"{work}/bars")
@@ -195,7 +206,6 @@ def streaming_comment_parent_join(spark: SparkSession, folder: str) -> DataFrame
         "parent-join",
         lambda w: A.start_comment_parent_join(
             spark, _source(folder), f"{w}/joined", f"{w}/checkpoint", trigger="available-now",
-            source_options=_SOURCE_OPTIONS,
         ),
     )
     return spark.read.parquet(f"{work}/joined")

@@ -25,6 +25,8 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows with long texts reach Python in small batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

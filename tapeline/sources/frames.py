@@ -17,9 +17,20 @@ TRADE_ELEMENT = "struct<c:array<string>,p:double,s:string,t:bigint,v:double>"
 FRAME_SCHEMA = f"struct<type:string,data:array<{TRADE_ELEMENT}>>"
 
 
+def _complete(frame: F.Column) -> F.Column:
+    """Whether the frame is one JSON value with nothing after it.
+
+    The JSON reader stops after the first value.  Text that follows it breaks
+    the array or the object that the frame is put into, or adds an element.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), frame, F.lit("]"))) == 1
+    inside = F.from_json(F.concat(F.lit('{"frame":'), frame, F.lit("}")), "map<string,string>")
+    return F.coalesce(alone & inside.isNotNull(), F.lit(False))
+
+
 def _object(frame: F.Column) -> F.Column:
-    """The frame's top-level fields as raw JSON text, null unless an object."""
-    return F.from_json(frame, "map<string,string>")
+    """The frame's top-level fields as raw JSON text, null unless one whole object."""
+    return F.when(_complete(frame), F.from_json(frame, "map<string,string>"))
 
 
 def classify(frames: DataFrame) -> DataFrame:
@@ -32,7 +43,8 @@ def classify(frames: DataFrame) -> DataFrame:
     # A map value is the raw JSON text of the field, unquoted only for JSON
     # strings, so equality with "trade" holds only for the string "trade".
     typ = obj["type"]
-    data_len = F.json_array_length(obj["data"])
+    data = F.from_json("frame", "struct<data:array<string>>")["data"]  # null if a string that looks like an array
+    data_len = F.when(data.isNotNull(), F.size(data))
     kind = (
         F.when(obj.isNull(), F.lit("invalid"))
         .when((typ == "trade") & data_len.isNotNull(), F.lit("trade"))
@@ -56,7 +68,8 @@ def parse_trades(frames: DataFrame) -> DataFrame:
     ``frame_seq, pos, received_at, c, p, s, t, v``; integer prices and
     volumes become doubles; a missing ``c`` is null.
     """
-    parsed = frames.select("frame_seq", "received_at", F.from_json("frame", FRAME_SCHEMA).alias("j"))
+    whole = frames.filter(_complete(F.col("frame")))
+    parsed = whole.select("frame_seq", "received_at", F.from_json("frame", FRAME_SCHEMA).alias("j"))
     trades = parsed.filter(F.col("j.type") == "trade").select(
         "frame_seq", "received_at", F.posexplode("j.data").alias("pos", "e")
     )
