@@ -103,11 +103,13 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
             shared_dir(spark)
             found = found.checkpoint()
         sent = spark.sparkContext.broadcast(Windows(block))
-        found = _scan(docs, text, sent) if found is None else _merged(found, text, sent)
+        found = _scan(docs, [text], sent) if found is None else _merged(found, text, sent)
     return found
 
 
-def _scan(docs: DataFrame, text: str, sent) -> DataFrame:
+def _scan(docs: DataFrame, inputs: list[str], sent) -> DataFrame:
+    """Passages in the text column that ``inputs`` starts with; spans found before may follow."""
+
     def start():
         index = sent.value
 
@@ -132,12 +134,11 @@ def _scan(docs: DataFrame, text: str, sent) -> DataFrame:
 
         return work
 
-    inputs = [text, "spans"] if "row" in docs.columns else [text]
     return with_results(docs, inputs, fields(FOUND), start)
 
 
 def _merged(found: DataFrame, text: str, sent) -> DataFrame:
-    again = _scan(found.select("row", "spans", "items", F.col("row")[text].alias("_text")), "_text", sent)
+    again = _scan(found.select("row", "spans", "items", F.col("row")[text].alias("_text")), ["_text", "spans"], sent)
     return again.select(F.col("row.row").alias("row"), "n_words", "spans", F.array_union("row.items", "items").alias("items"))
 
 
