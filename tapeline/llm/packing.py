@@ -35,7 +35,7 @@ SPARE = 64
 #: The id that closes a document.
 END = 2
 
-#: Distinct words whose ids a Python worker remembers.
+#: Distinct words whose ids a task remembers.
 REMEMBERED = 1 << 20
 
 #: Stands between words that are tokenized in one go.
@@ -54,10 +54,10 @@ class WordTokenizer:
         # Lower-case ASCII words are in normal form already.
         self.ascii = Tokenizer.from_str(json.dumps(json.loads(content) | {"normalizer": None}))
         (self.between,) = self.any.encode(BETWEEN, add_special_tokens=False).ids
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
-        """Known words by sorted hash, and where in ``ids`` theirs are."""
+    def forget(self) -> None:
+        """Start with no known words: their sorted hashes, and where in ``ids`` theirs are."""
         self.key, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -86,7 +86,7 @@ class WordTokenizer:
         """The ids of each text, with the closing id."""
         for w in words_of(texts, SPACED, 1 << 20, marks_apart=True):
             if len(self.key) > REMEMBERED:
-                self._forget()
+                self.forget()
             key, first, which = np.unique(w.hash, return_index=True, return_inverse=True)
             at = np.searchsorted(self.key, key)
             new = np.flatnonzero(np.append(self.key, ~key[-1:])[at] != key)
@@ -103,7 +103,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def tokenizer_for(content: str) -> WordTokenizer:
-    """One for each Python worker, which goes on with what it knows in its next task."""
+    """One for each Python worker, which runs many tasks one after the other."""
     return WordTokenizer(content)
 
 
@@ -191,6 +191,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
                 if len(out) >= 4096:
                     yield table(out)
                     out = []
+        words.forget()  # the worker lives on and needs its memory for other jobs
         out += packer.close()
         if out:
             yield table(out)
