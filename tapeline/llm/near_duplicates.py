@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm.rows import fields
+from tapeline.llm.rows import fields, tidy
 from tapeline.llm.words import SPACED, Words, mixed, windows, words_of
 from tapeline.session import shared_dir
 from tapeline.sources.tables import read_table
@@ -80,7 +80,7 @@ def _sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                     signatures.append(signature(s).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())], ["id", "n_shingles", "digest", "signature"])
 
-    return docs.select(docs[doc_id].cast("long").alias("id"), docs[text]).mapInArrow(run, fields("id long, n_shingles long, digest binary, signature binary"))
+    return docs.select(docs[doc_id].cast("long").alias("id"), docs[text]).mapInArrow(tidy(run), fields("id long, n_shingles long, digest binary, signature binary"))
 
 
 def _keys(sets: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _keys(sets: DataFrame) -> DataFrame:
                 ids = np.repeat(batch["id"].to_numpy(), keys.shape[1])
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(ids)], ["key", "id"])
 
-    return sets.select("id", "signature").mapInArrow(run, fields("key long, id long"))
+    return sets.select("id", "signature").mapInArrow(tidy(run), fields("key long, id long"))
 
 
 def in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
@@ -151,7 +151,7 @@ def _linked(rows: DataFrame, column: str, nearness: Callable[[pa.Array], Callabl
         if waiting:
             yield links(pa.Table.from_batches(waiting))
 
-    return rows.select("group", "id", column).repartition("group").sortWithinPartitions("group").mapInArrow(run, fields("a long, b long"))
+    return rows.select("group", "id", column).repartition("group").sortWithinPartitions("group").mapInArrow(tidy(run), fields("a long, b long"))
 
 
 def by_signature(signatures: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tokenizers import Tokenizer
 
-from tapeline.llm.rows import fields
+from tapeline.llm.rows import fields, tidy
 from tapeline.llm.words import SPACED, words_of
 from tapeline.sources.tables import read_table
 
@@ -38,6 +38,9 @@ END = 2
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 1 << 20
 
+#: Words tokenized in one go, and bytes of text looked at together.
+AT_ONCE, CHUNK = 1 << 13, 1 << 18
+
 #: Stands between words that are tokenized in one go.
 BETWEEN = "\0"
 
@@ -62,6 +65,10 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, key: np.ndarray, words: list[bytes]) -> None:
+        for at in range(0, len(words), AT_ONCE):
+            self._learn_some(key[at : at + AT_ONCE], words[at : at + AT_ONCE])
+
+    def _learn_some(self, key: np.ndarray, words: list[bytes]) -> None:
         plain = np.array([w.isascii() for w in words])
         for tokenizer, own in ((self.ascii, plain), (self.any, ~plain)):
             keys, own_words = key[own], [w for w, x in zip(words, own.tolist()) if x]
@@ -84,7 +91,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, with the closing id."""
-        for w in words_of(texts, SPACED, 1 << 20, marks_apart=True):
+        for w in words_of(texts, SPACED, CHUNK, marks_apart=True):
             if len(self.key) > REMEMBERED:
                 self.forget()
             key, first, which = np.unique(w.hash, return_index=True, return_inverse=True)
@@ -196,7 +203,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
         if out:
             yield table(out)
 
-    return docs.select(docs[doc_id].cast("long").alias("id"), docs[text]).mapInArrow(run, fields(PIECES)).withColumnRenamed("id", doc_id)
+    return docs.select(docs[doc_id].cast("long").alias("id"), docs[text]).mapInArrow(tidy(run), fields(PIECES)).withColumnRenamed("id", doc_id)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:

@@ -12,6 +12,20 @@ from pyspark.sql.types import StructField, StructType
 Batch = pa.RecordBatch
 
 
+def tidy(run: Callable[[Iterator[Batch]], Iterator[Batch]]) -> Callable[[Iterator[Batch]], Iterator[Batch]]:
+    """``run`` for ``mapInArrow``, giving freed memory back to the system at the end.
+
+    A Python worker lives on between tasks, and what it keeps is missing elsewhere.
+    """
+
+    def tidied(batches: Iterator[Batch]) -> Iterator[Batch]:
+        yield from run(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return tidied
+
+
 def with_results(df: DataFrame, inputs: list[str], results: StructType, compute: Callable[[], Callable[..., list[pa.Array]]]) -> DataFrame:
     """Columns ``row`` (every column of ``df``, as a struct) and ``results``.
 
@@ -29,7 +43,7 @@ def with_results(df: DataFrame, inputs: list[str], results: StructType, compute:
             if batch.num_rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *work(*batch.columns[1:])], names)
 
-    return packed.mapInArrow(run, schema)
+    return packed.mapInArrow(tidy(run), schema)
 
 
 def restored(df: DataFrame) -> DataFrame:
