@@ -23,24 +23,19 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.plans import messages, stored, streams, text
 from tapeline.session import build_session
-from tapeline.sources import messages as M
 from tapeline.sources import writers as W
 from tapeline.sources.tables import read_table
 
 
 def produce(spark: SparkSession, tables: str, out: str) -> None:
     """Messages by topic, the trade archive and orphan-comment rejects from the feeds."""
-    trade_msgs = messages.frames_to_trade_messages(spark, tables)
-    post_msgs = messages.posts_to_submission_messages(spark, tables)
-    comment_msgs = messages.comments_to_messages(spark, tables)
-    cols = ["topic", "key", "value"]
-    M.write_topics(trade_msgs.select(*cols).unionByName(post_msgs.select(*cols)).unionByName(comment_msgs.select(*cols)),
-                   f"{out}/topics")
+    messages.produce(spark, tables, f"{out}/topics")
     messages.archive_raw_trades(spark, tables, archive=f"{out}/trade_archive")
     W.write_rejects(messages.comment_orphans_for_producer(spark, tables), f"{out}/rejects/orphan_comments")
 
@@ -71,20 +66,32 @@ def ingest(spark: SparkSession, tables: str, source: str, out: str, checkpoint:
 def compact(spark: SparkSession, tables: str, out: str) -> None:
     """Compact both stored tables and print the report."""
     report = streams.compact_tables(
-        spark, read_table(spark, tables, "stored_trades"), read_table(spark, tables, "stored_comments"), out
+        spark, read_table(spark, tables, "stored_trades"), read_table(spark, tables, "stored_comments"), out,
+        datetime.now(timezone.utc),
     )
     report.show(truncate=False)
 
 
-def dashboard(spark: SparkSession, tables: str, out: str, every: str | None, checkpoint: str | None) -> None:
-    """Publish the dashboard summary once or on an interval."""
+def dashboard(spark: SparkSession, tables: str, out: str, every: str | None, checkpoint: str | None, source: str | None = None) -> None:
+    """Publish the dashboard summary as of now, once or on an interval.
+
+    ``source`` is the folder of the ingest stream's tables; without it, the
+    stored tables in ``tables`` are read.
+    """
+
+    def snapshot(s: SparkSession) -> DataFrame:
+        now = datetime.now(timezone.utc)
+        if source:
+            return streams.dashboard_of(s, source, read_table(s, tables, "ticker_names"), now)
+        return stored.dashboard_snapshot(s, tables, now)
+
     if not every:
-        W.publish(stored.dashboard_snapshot(spark, tables), f"{out}/dashboard")
+        W.publish(snapshot(spark), f"{out}/dashboard")
         return
     from tapeline.streaming.aggregates import start_dashboard_refresh
 
     query = start_dashboard_refresh(
-        spark, lambda s: stored.dashboard_snapshot(s, tables), f"{out}/dashboard", checkpoint or f"{out}/_dashboard_ck",
+        spark, snapshot, f"{out}/dashboard", checkpoint or f"{out}/_dashboard_ck",
         every,
     )
     query.awaitTermination()
@@ -96,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=["produce", "validate-frames", "backfill", "ingest", "compact", "dashboard"])
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="folder for outputs")
-    parser.add_argument("--source", help="folder of message files (ingest)")
+    parser.add_argument("--source", help="folder of message files (ingest) or of the stream's tables (dashboard)")
     parser.add_argument("--checkpoint", help="checkpoint folder (ingest, dashboard refresh)")
     parser.add_argument("--once", action="store_true", help="process available input and stop (ingest)")
     parser.add_argument("--every", help="refresh interval, e.g. '5 seconds' (dashboard)")
@@ -116,7 +123,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "compact":
         compact(spark, args.tables, args.out)
     else:
-        dashboard(spark, args.tables, args.out, args.every, args.checkpoint)
+        dashboard(spark, args.tables, args.out, args.every, args.checkpoint, args.source)
     return 0
 
 

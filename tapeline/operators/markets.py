@@ -8,7 +8,7 @@ symbol never lands in one task (``operators.sequence.carry_forward``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.sequence import carry_forward
@@ -182,3 +182,64 @@ def mention_return_lead_lag(comments: DataFrame, trades: DataFrame, max_lag: int
         F.count(F.lit(1)).alias("pairs"),
         pearson(F.col("mentions").cast("double"), F.col("ret")).alias("correlation"),
     )
+
+
+#: Mean scores this close to zero take no side.
+NEUTRAL = 1e-9
+
+
+def hourly_mood(comments: DataFrame) -> DataFrame:
+    """``ticker, hour, side`` (1 or -1) of each hour whose mean score is clearly above or below zero."""
+    mean = comments.groupBy("ticker", F.date_trunc("hour", "created_utc").alias("hour")).agg(F.avg("body_sentiment_score").alias("mean"))
+    return mean.filter(F.abs("mean") > NEUTRAL).select("ticker", "hour", F.signum("mean").cast("int").alias("side"))
+
+
+def _prices_at(rows: DataFrame, trades: DataFrame, first: str, second: str) -> DataFrame:
+    """``rows`` (with a ``ticker``) and the last prices at two of their times, ``p1`` and ``p2``."""
+    times = F.explode(F.array(F.struct(F.lit(1).alias("which"), F.col(first).alias("at")), F.struct(F.lit(2).alias("which"), F.col(second).alias("at"))))
+    probes = rows.select(F.col("ticker").alias("symbol"), F.struct(*rows.columns).alias("row"), times.alias("t"))
+    found = asof_prices(probes.select("symbol", "row", "t.which", F.col("t.at").alias("probe_time")), trades.select("symbol", "timestamp", "price"))
+    price = lambda n: F.max(F.when(F.col("which") == n, F.col("asof_price"))).alias(f"p{n}")
+    return found.groupBy("row").agg(price(1), price(2)).select("row.*", "p1", "p2")
+
+
+def sentiment_backtest(comments: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per ticker: the result of following each hour's mean sentiment for the next hour.
+
+    A positive hour buys and a negative one sells short.  ``max_drawdown`` is
+    the deepest fall of the running value below its peak so far.  A ticker's
+    returns are gathered in one array, at most one for each hour.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    held = hourly_mood(comments).select("ticker", "side", (F.col("hour") + hour).alias("start"), (F.col("hour") + hour + hour).alias("end"))
+    gain = F.col("side") * (F.col("p2") / F.col("p1") - 1)
+    results = _prices_at(held, trades, "start", "end").filter("p1 > 0 AND p2 > 0").select("ticker", "start", gain.alias("r"))
+    begin = F.struct(F.lit(1.0).alias("value"), F.lit(1.0).alias("peak"), F.lit(0.0).alias("fall"))
+
+    def step(at: F.Column, x: F.Column) -> F.Column:
+        value = at["value"] * (1 + x["r"])
+        peak = F.greatest(at["peak"], value)
+        return F.struct(value.alias("value"), peak.alias("peak"), F.greatest(at["fall"], (peak - value) / peak).alias("fall"))
+
+    by_ticker = results.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("positions"), F.count_if(F.col("r") > 0).alias("wins"), F.array_sort(F.collect_list(F.struct("start", "r"))).alias("all")
+    )
+    run = by_ticker.select("ticker", "positions", "wins", F.aggregate("all", begin, step).alias("end"))
+    return run.select("ticker", "positions", "wins", (F.col("end.value") - 1).alias("total_return"), F.col("end.fall").alias("max_drawdown"))
+
+
+def ticker_sentiment_regime(comments: DataFrame, trades: DataFrame) -> DataFrame:
+    """Runs of consecutive hours whose mean sentiment stays on one side of zero, with prices.
+
+    Windows run over hourly rows, of which a ticker has at most one an hour.
+    """
+    number = F.row_number().over(Window.partitionBy("ticker", "side").orderBy("hour"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    # Within a run, the hour and its number among hours of that side rise together.
+    runs = hourly_mood(comments).withColumn("run", F.unix_seconds("hour") / 3600 - number).groupBy("ticker", "side", "run").agg(
+        F.min("hour").alias("run_start"), (F.max("hour") + hour).alias("run_end"), F.count(F.lit(1)).alias("hours")
+    )
+    side = F.when(F.col("side") > 0, "positive").otherwise("negative")
+    return _prices_at(runs.drop("run"), trades, "run_start", "run_end").select(
+        "ticker", "run_start", "run_end", side.alias("side"), "hours", F.col("p1").alias("start_price"), F.col("p2").alias("end_price"), (F.col("p2") - F.col("p1")).alias("price_change")
+    )

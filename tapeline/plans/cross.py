@@ -37,6 +37,16 @@ def mention_return_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
     return MK.mention_return_lead_lag(all_comments(spark, folder), all_trades(spark, folder))
 
 
+def sentiment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: what following each hour's mean sentiment for the next hour would have returned."""
+    return MK.sentiment_backtest(all_comments(spark, folder), all_trades(spark, folder))
+
+
+def ticker_sentiment_regime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: runs of hours whose mean sentiment stays on one side of zero, with prices."""
+    return MK.ticker_sentiment_regime(all_comments(spark, folder), all_trades(spark, folder))
+
+
 def sentiment_return_model(spark: SparkSession, folder: str) -> DataFrame:
     """OLS of next half-hour return on mean sentiment and log comment count."""
     rows = MK.training_rows(sentiment_vs_next_return(spark, folder)).select(

@@ -267,10 +267,15 @@ def drop_resent_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def frames_to_trade_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary trades of the feed as keyed, encoded ``stockprices`` messages."""
+    return _trade_messages(spark, folder).drop("timestamp")
+
+
+def _trade_messages(spark: SparkSession, folder: str) -> DataFrame:
     trades = frames.dictionary_trades(frames.parse_trades(_frames(spark, folder)), read_table(spark, folder, "ticker_names"))
-    encoded = M.encode_records(trades.withColumn("_sym", F.col("s")), "trade", ["frame_seq", "pos", "_sym"])
+    encoded = M.encode_records(trades.withColumn("_sym", F.col("s")), "trade", ["frame_seq", "pos", "_sym", "received_at"])
     return encoded.select(
-        "frame_seq", "pos", F.lit(M.TRADES_TOPIC).alias("topic"), F.encode("_sym", "UTF-8").alias("key"), "value"
+        "frame_seq", "pos", F.lit(M.TRADES_TOPIC).alias("topic"), F.encode("_sym", "UTF-8").alias("key"), "value",
+        F.col("received_at").alias("timestamp"),
     )
 
 
@@ -294,6 +299,10 @@ def posts_to_submission_messages(
     spark: SparkSession, folder: str, names=SUBREDDITS, started_at: datetime = STARTED_AT
 ) -> DataFrame:
     """New posts of listed subreddits as keyed ``redditsubmissions`` messages."""
+    return _submission_messages(spark, folder, names, started_at).drop("timestamp")
+
+
+def _submission_messages(spark: SparkSession, folder: str, names=SUBREDDITS, started_at: datetime = STARTED_AT) -> DataFrame:
     start = started_at.timestamp()
     feed = read_table(spark, folder, "submission_feed").filter(
         _listed("subreddit", names) & (F.col("created_utc") >= F.lit(start))
@@ -308,10 +317,12 @@ def posts_to_submission_messages(
         F.col("num_comments").cast("int").alias("num_comments"),
         F.col("score").cast("int").alias("score"),
         F.col("created_utc").cast("long").cast("int").alias("created_utc"),
+        "polled_at",
     )
-    encoded = M.encode_records(first.withColumn("_id", F.col("id")), "submission", ["_id"])
+    encoded = M.encode_records(first.withColumn("_id", F.col("id")), "submission", ["_id", "polled_at"])
     return encoded.select(
-        F.col("_id").alias("id"), F.lit(M.SUBMISSIONS_TOPIC).alias("topic"), F.encode("_id", "UTF-8").alias("key"), "value"
+        F.col("_id").alias("id"), F.lit(M.SUBMISSIONS_TOPIC).alias("topic"), F.encode("_id", "UTF-8").alias("key"), "value",
+        F.col("polled_at").alias("timestamp"),
     )
 
 
@@ -319,6 +330,10 @@ def comments_to_messages(
     spark: SparkSession, folder: str, names=SUBREDDITS, started_at: datetime = STARTED_AT
 ) -> DataFrame:
     """New comments of listed subreddits with their parent as ``redditcomments`` messages."""
+    return _comment_messages(spark, folder, names, started_at).drop("timestamp")
+
+
+def _comment_messages(spark: SparkSession, folder: str, names=SUBREDDITS, started_at: datetime = STARTED_AT) -> DataFrame:
     start = started_at.timestamp()
     comments = read_table(spark, folder, "comment_feed").filter(
         _listed("subreddit", names) & (F.col("created_utc") >= F.lit(start))
@@ -334,13 +349,22 @@ def comments_to_messages(
         "submissionTitle",
         "submissionSelfText",
         F.col("score").cast("int").alias("score"),
+        "polled_at",
     )
-    encoded = M.encode_records(joined.withColumn("_id", F.col("id")), "comment", ["_id"])
+    encoded = M.encode_records(joined.withColumn("_id", F.col("id")), "comment", ["_id", "polled_at"])
     return encoded.select(
-        F.col("_id").alias("id"), F.lit(M.COMMENTS_TOPIC).alias("topic"), F.encode("_id", "UTF-8").alias("key"), "value"
+        F.col("_id").alias("id"), F.lit(M.COMMENTS_TOPIC).alias("topic"), F.encode("_id", "UTF-8").alias("key"), "value",
+        F.col("polled_at").alias("timestamp"),
     )
 
 
+def produce(spark: SparkSession, folder: str, log: str) -> None:
+    """Append the messages of all three producers to the message log at ``log``."""
+    no_frame = [F.lit(None).cast("long").alias("frame_seq"), F.lit(None).cast("int").alias("pos")]
+    posts = _submission_messages(spark, folder).unionByName(_comment_messages(spark, folder)).drop("id").select("*", *no_frame)
+    M.write_topics(_trade_messages(spark, folder).unionByName(posts), log, order=["frame_seq", "pos"])
+
+
 def comment_orphans_for_producer(spark: SparkSession, folder: str, names=SUBREDDITS, started_at: datetime = STARTED_AT) -> DataFrame:
     """Listed new comments whose parent was never polled (rejects for retry)."""
     start = started_at.timestamp()

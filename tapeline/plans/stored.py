@@ -102,15 +102,19 @@ def stale_symbols(spark: SparkSession, folder: str, as_of=None, quiet: int = 60)
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """One row per dictionary ticker with every dashboard panel's value.
+    """One row per dictionary ticker with every dashboard panel's value."""
+    trades, comments = live_trades(spark, folder, as_of, False), live_comments(spark, folder, as_of)
+    return dashboard_panels(read_table(spark, folder, "ticker_names"), trades, comments, as_of)
+
+
+def dashboard_panels(tickers: DataFrame, trades: DataFrame, comments: DataFrame, as_of=None) -> DataFrame:
+    """Every panel's value per dictionary ticker, from live trades and comments.
 
     The trade panels come from each symbol's two newest trades and the
     comment panels from one grouped pass; both have at most one row per
     ticker, so the joins are between small tables.
     """
-    trades = live_trades(spark, folder, as_of, False)
-    comments = live_comments(spark, folder, as_of)
-    names = read_table(spark, folder, "ticker_names").select("ticker").distinct()
+    names = tickers.select("ticker").distinct()
     change = T.price_change(trades).select(
         F.col("symbol").alias("ticker"),
         "price",

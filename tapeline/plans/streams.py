@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators import keyed as K
-from tapeline.session import new_work_dir, prepare, timestamp_lit
+from tapeline.plans import messages, stored
+from tapeline.session import DEFAULT_AS_OF, new_work_dir, prepare, timestamp_lit
 from tapeline.sources import writers as W
 from tapeline.sources.tables import read_table, table_path
 from tapeline.streaming import aggregates as A
@@ -93,6 +94,50 @@ def stream_comments_table(spark: SparkSession, folder: str) -> DataFrame:
     return I.read_comments(spark, ingest(spark, folder))
 
 
+def live_submissions(spark: SparkSession, folder: str, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """The stream's submissions table as readers see it at ``as_of``: last write per key, a week's retention."""
+    return I.read_submissions(spark, ingest(spark, folder), as_of)
+
+
+def dashboard_of(spark: SparkSession, tables_root: str, tickers: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Dashboard panels per ticker from the tables that an ingest stream writes."""
+    trades, comments = I.read_trades(spark, tables_root, as_of), I.read_comments(spark, tables_root, as_of)
+    return stored.dashboard_panels(tickers, trades, comments, as_of)
+
+
+def stream_dashboard(spark: SparkSession, folder: str, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Dashboard panels per ticker over a full ingest run's tables."""
+    return dashboard_of(spark, ingest(spark, folder), read_table(spark, folder, "ticker_names"), as_of)
+
+
+def produce_and_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """From feeds through messages to the stream's tables, summed up per table and ticker.
+
+    Raw trades also go to an archive and comments without a parent to a
+    rejects table, all in a fresh folder.
+    """
+    work = new_work_dir(spark, "produced")
+    messages.produce(spark, folder, f"{work}/topics")
+    messages.archive_raw_trades(spark, folder, f"{work}/trade_archive")
+    W.write_rejects(messages.comment_orphans_for_producer(spark, folder), f"{work}/rejects/orphan_comments")
+    tickers, lexicon = read_table(spark, folder, "ticker_names"), read_table(spark, folder, "lexicon")
+    query = I.start_ingest(spark, f"{work}/topics", f"{work}/tables", tickers, lexicon, f"{work}/checkpoint", trigger="available-now")
+    query.awaitTermination()
+    return table_summary(spark, f"{work}/tables")
+
+
+def table_summary(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Rows, first and last event and mean value per table of the stream and ticker."""
+    parts = [
+        I.read_trades(spark, tables_root).select(F.lit("trades").alias("table_name"), F.col("symbol").alias("ticker"), F.col("timestamp").alias("event"), F.col("price").alias("value")),
+        I.read_submissions(spark, tables_root).select(F.lit("submissions"), "ticker", "created_utc", "title_sentiment_score"),
+        I.read_comments(spark, tables_root).select(F.lit("comments"), "ticker", "created_utc", "body_sentiment_score"),
+    ]
+    return parts[0].union(parts[1]).union(parts[2]).groupBy("table_name", "ticker").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("event").alias("first_event"), F.max("event").alias("last_event"), F.avg("value").alias("avg_value")
+    )
+
+
 def upsert_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Stored trades merged with the stream's trades, last write per key."""
     existing = read_table(spark, folder, "stored_trades").select(*K.TRADE_COLUMNS)

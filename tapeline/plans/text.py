@@ -185,6 +185,18 @@ def rescore_live_comments(spark: SparkSession, folder: str, as_of: datetime | st
     )
 
 
+def refresh_live_comments(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
+    """The live comments table with every comment tagged and scored anew.
+
+    For use after the dictionary or the lexicon changed: rows of tickers that
+    a comment is no longer about are gone, those of new ones are there.
+    """
+    live = K.live_comments(read_table(spark, folder, "stored_comments"), as_of)
+    comments = K.latest_per_key(live, ["created_utc", "id"], [F.desc("written_at"), F.asc("ticker")])
+    comments = comments.drop("ticker", "body_sentiment_score", "submissiontitle_sentiment_score", "submissionselftext_sentiment_score", "submission_tickers")
+    return E.enrich_comments(comments, _tickers(spark, folder), _lexicon(spark, folder), materialize=E.recomputed)
+
+
 def rescored_rows(live_scored: DataFrame, written_at: datetime) -> DataFrame:
     """Rewrites for changed rows: same key, new body score and write time."""
     return live_scored.filter("changed").select("ticker", "created_utc", "id", "new_score", F.lit(written_at).alias("written_at"))

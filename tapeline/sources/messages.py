@@ -199,11 +199,19 @@ def comment_records(decoded: DataFrame) -> DataFrame:
     )
 
 
-def write_topics(messages: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Publish keyed messages to their topics.
+#: Partitions of each topic in a log of files.
+TOPIC_PARTITIONS = 16
+
+
+def write_topics(
+    messages: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None, order: Sequence[str] = ()
+) -> None:
+    """Publish keyed messages with their ``timestamp`` to their topics.
 
     ``fmt="parquet"`` appends them to a folder partitioned by topic, which
-    the ingest stream reads as its source.  ``fmt="kafka"`` writes
+    the ingest stream reads as its source.  Equal keys share a partition, and
+    offsets rise with the timestamp, then ``order``, from the last one in the
+    folder on; there are gaps between them.  ``fmt="kafka"`` writes
     ``topic, key, value`` to the brokers named in ``options`` (needs the
     Kafka connector on the classpath).
     """
@@ -213,7 +221,21 @@ def write_topics(messages: DataFrame, path: str, fmt: str = "parquet", options:
             writer = writer.option(k, v)
         writer.save()
         return
-    messages.write.mode("append").partitionBy("topic").format(fmt).save(path)
+    spark = messages.sparkSession
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    start = 0
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
+        last = spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(path).agg(F.max("offset")).first()[0]
+        start = 0 if last is None else last + 1
+    placed = messages.orderBy("timestamp", *order).select(
+        "key",
+        "value",
+        "topic",
+        F.pmod(F.xxhash64("key"), F.lit(TOPIC_PARTITIONS)).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + start).alias("offset"),
+        "timestamp",
+    )
+    placed.write.mode("append").partitionBy("topic").format(fmt).save(path)
 
 
 # -- encoding (producer side) ------------------------------------------------------
