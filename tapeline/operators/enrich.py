@@ -74,43 +74,6 @@ def recomputed(df: DataFrame) -> DataFrame:
     return df
 
 
-class BatchCache:
-    """Persist intermediate tables for one micro-batch and release them after.
-
-    For micro-batches large enough that recomputing their tagging costs
-    more than storing it (a backlog caught up in one batch).
-    """
-
-    def __init__(self) -> None:
-        self._frames: list[DataFrame] = []
-
-    def __call__(self, df: DataFrame) -> DataFrame:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._frames.append(kept)
-        return kept
-
-    def release(self) -> None:
-        for df in self._frames:
-            df.unpersist()
-        self._frames.clear()
-
-
-def normalize_trades(records: DataFrame) -> DataFrame:
-    """Decoded trade records ``c, p, s, t, v`` as trade-table columns.
-
-    ``t`` is epoch milliseconds and becomes an exact timestamp; ``written_at``
-    must already be on the records.
-    """
-    return records.select(
-        F.col("s").alias("symbol"),
-        F.timestamp_millis("t").alias("timestamp"),
-        F.col("p").alias("price"),
-        F.col("v").alias("volume"),
-        F.col("c").alias("conditions"),
-        "written_at",
-    )
-
-
 def enrich_submissions(
     records: DataFrame,
     tickers: DataFrame,
