@@ -1,17 +1,15 @@
 """Turning decoded or polled records into rows of the keyed tables.
 
-Order of work: tag, drop untagged rows, score, then explode one row per
-ticker -- so scoring never runs on rows that are dropped, and every text
-is scored once however many rows repeat it.
+Tag, drop untagged rows, score, then explode one row per ticker.  Every text
+is tagged and scored once, however many rows repeat it.  Texts to score come
+from the records, not from the tagged rows, so nothing is tagged twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapeline.operators import sentiment as S
 from tapeline.operators import tickers as TK
@@ -52,126 +50,52 @@ COMMENT_COLUMNS = (
 
 TRADE_COLUMNS = ("symbol", "timestamp", "price", "volume", "conditions", "written_at")
 
-Materialize = Callable[[DataFrame], DataFrame]
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep ``df`` once computed, for a table that feeds several branches.
-
-    The first branch to need a partition computes and stores it (memory,
-    spilling to disk); the others read it, so tagging runs once.  A lost
-    executor's blocks are recomputed from the lineage.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def recomputed(df: DataFrame) -> DataFrame:
-    """Leave ``df`` as a plan; each branch recomputes it.
-
-    The choice for micro-batches: a batch is small, so recomputing its
-    tagging in two branches costs less than storing it.
-    """
-    return df
-
 
 def enrich_submissions(
-    records: DataFrame,
-    tickers: DataFrame,
-    lexicon: DataFrame,
-    extra: Sequence[str] = (),
-    materialize: Materialize = persisted,
+    records: DataFrame, tickers: DataFrame, lexicon: DataFrame, extra: Sequence[str] = ()
 ) -> DataFrame:
     """Submission records to submissions-table rows, one per ticker.
 
     ``records`` has ``id, name, subreddit, title, selftext, upvote_ratio,
     num_comments, score, created_utc`` (timestamp) and ``written_at``;
-    ``extra`` columns are carried through; ``materialize`` stores the tagged
-    rows, which feed several branches.
+    ``extra`` columns are carried through.
     """
-    tagged = materialize(
-        TK.keep_tagged(
-            TK.extract_tickers(records, "title", "selftext", "subreddit", tickers, out="submission_tickers"),
-            "submission_tickers",
-        )
+    tagged = TK.keep_tagged(
+        TK.extract_tickers(records, "title", "selftext", "subreddit", tickers, out="submission_tickers"), "submission_tickers"
     )
     scored = S.attach_scores(
-        tagged, [("title", "title_sentiment_score"), ("selftext", "selftext_sentiment_score")], lexicon
+        tagged, [("title", "title_sentiment_score"), ("selftext", "selftext_sentiment_score")], lexicon, records
     )
     return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*SUBMISSION_COLUMNS, *extra)
 
 
-def parent_attributes(
-    parents: DataFrame, tickers: DataFrame, lexicon: DataFrame, materialize: Materialize = persisted
-) -> DataFrame:
-    """Tag and score parent posts once: adds ``_text_tickers`` and both scores.
-
-    ``parents`` has ``submissiontitle`` and ``submissionselftext`` plus any
-    key columns; every distinct parent is tagged and scored once however
-    many comments it has.
-    """
-    tags = TK.extract_tickers(parents, "submissiontitle", "submissionselftext", None, tickers, out="_text_tickers")
-    return materialize(
-        S.attach_scores(
-            materialize(tags),
-            [
-                ("submissiontitle", "submissiontitle_sentiment_score"),
-                ("submissionselftext", "submissionselftext_sentiment_score"),
-            ],
-            lexicon,
-        )
-    )
-
-
-def finish_comments(
-    joined: DataFrame,
-    tickers: DataFrame,
-    lexicon: DataFrame,
-    extra: Sequence[str] = (),
-    materialize: Materialize = persisted,
-) -> DataFrame:
-    """Comments carrying their parent's attributes to table rows.
-
-    Adds the subreddit rule to the parent's tags, drops untagged comments,
-    scores the bodies and explodes one row per ticker.
-    """
-    sub_tickers = TK.subreddit_tickers("subreddit", tickers)
-    tagged = materialize(
-        TK.keep_tagged(
-            joined.withColumn(
-                "submission_tickers", F.array_sort(F.array_distinct(F.concat("_text_tickers", sub_tickers)))
-            ).drop("_text_tickers"),
-            "submission_tickers",
-        )
-    )
-    scored = S.attach_scores(tagged, [("body", "body_sentiment_score")], lexicon)
-    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*COMMENT_COLUMNS, *extra)
-
-
 def enrich_comments(
-    records: DataFrame,
-    tickers: DataFrame,
-    lexicon: DataFrame,
-    extra: Sequence[str] = (),
-    materialize: Materialize = persisted,
+    records: DataFrame, tickers: DataFrame, lexicon: DataFrame, extra: Sequence[str] = (), seen: DataFrame | None = None
 ) -> DataFrame:
     """Comment records to comments-table rows, one per ticker.
 
     ``records`` has ``id, body, created_utc`` (timestamp), ``subreddit,
     submissionid, submissiontitle, submissionselftext, score`` and
     ``written_at``.  Tickers come from the parent's title and text and the
-    comment's subreddit -- never from the body.  The parent texts are
-    tagged and scored once per distinct parent, not once per comment.
-    ``extra`` columns are carried through.  ``materialize`` stores the
-    tables that feed several branches (a cache kept for the job, or a
-    per-batch cache in the stream).
+    comment's subreddit -- never from the body.  ``extra`` columns are
+    carried through.  ``seen`` may name a table that holds the same subreddits
+    and texts and is cheaper to read.
     """
-    parents = records.select("submissiontitle", "submissionselftext").dropDuplicates()
-    attrs = parent_attributes(parents, tickers, lexicon, materialize)
-    # Null-safe equality: a missing parent text is a value like any other.
-    joined = records.alias("r").join(
-        attrs.alias("p"),
-        F.col("r.submissiontitle").eqNullSafe(F.col("p.submissiontitle"))
-        & F.col("r.submissionselftext").eqNullSafe(F.col("p.submissionselftext")),
-        "inner",
-    ).select("r.*", "p._text_tickers", "p.submissiontitle_sentiment_score", "p.submissionselftext_sentiment_score")
-    return finish_comments(joined, tickers, lexicon, extra, materialize)
+    seen = records if seen is None else seen
+    tagged = TK.keep_tagged(
+        TK.extract_tickers(
+            records, "submissiontitle", "submissionselftext", "subreddit", tickers, "submission_tickers", seen
+        ),
+        "submission_tickers",
+    )
+    scored = S.attach_scores(
+        tagged,
+        [
+            ("body", "body_sentiment_score"),
+            ("submissiontitle", "submissiontitle_sentiment_score"),
+            ("submissionselftext", "submissionselftext_sentiment_score"),
+        ],
+        lexicon,
+        seen,
+    )
+    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*COMMENT_COLUMNS, *extra)

@@ -6,7 +6,7 @@ Analysis of Social Media Text", ICWSM 2014.  The lexicon is a table
 or ``negator``.
 
 Plan: distinct texts are keyed by a 96-bit fingerprint; their tokens are
-exploded with positions and joined (broadcast) to the lexicon; a window
+exploded with positions and joined to the lexicon; a window
 over each text's tokens -- already partitioned by the fingerprint, so no
 extra shuffle -- supplies the three preceding tokens; a grouped sum gives
 the raw score, which punctuation emphasis and normalisation turn into the
@@ -34,12 +34,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.text import WHITESPACE_RUN, edge_punctuation_pattern
-from tapeline.sources.tables import checked_small
-from tapeline.operators.tickers import sql_string
+from tapeline.functions.text import WHITESPACE_RUN, edge_punctuation_pattern, sql_string
+from tapeline.operators.texts import TEXT_KEY, attach_by_text, distinct_texts
 
 # Constants of the method.
 CAPS_BOOST = 0.733
@@ -55,19 +54,10 @@ QUESTION_MANY = 0.96
 NORMALIZE_ALPHA = 15
 
 
-def fingerprint(text: Column) -> list[Column]:
-    """Two hash columns plus the length: a 96-bit key for a text."""
-    return [F.xxhash64(text).alias("_h1"), F.hash(text).alias("_h2"), F.length(text).alias("_len")]
-
-
-_KEY = ["_h1", "_h2", "_len"]
-
-
 def _lexicon_side(lexicon: DataFrame, prefix: str) -> DataFrame:
-    side = lexicon.select(
+    return lexicon.select(
         F.lower("token").alias(f"{prefix}token"), F.col("valence").alias(f"{prefix}valence"), F.col("kind").alias(f"{prefix}kind")
     )
-    return F.broadcast(side) if checked_small(lexicon, "lexicon") else side
 
 
 def _lit(x: float) -> str:
@@ -78,48 +68,39 @@ def _away_sql(v: str, step: float) -> str:
     return f"CASE WHEN {v} < 0 THEN {v} - {_lit(step)} ELSE {v} + {_lit(step)} END"
 
 
-def distinct_texts(texts: DataFrame) -> DataFrame:
-    """``text`` once per distinct non-null value, with its fingerprint key."""
-    return (
-        texts.selectExpr("text", "xxhash64(text) AS _h1", "hash(text) AS _h2", "length(text) AS _len")
-        .filter("text IS NOT NULL")
-        .dropDuplicates(_KEY)
-    )
+def _distinct(texts: DataFrame) -> DataFrame:
+    return distinct_texts(texts.filter("text IS NOT NULL"), ["text"])
 
 
-def score_distinct(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _score(distinct: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``_h1, _h2, _len, compound`` for distinct texts with a lexicon word.
 
     A text with no lexicon word scores 0.0 and has no row here; callers
     left-join and fill in 0.0.  The punctuation counts ride along with the
     tokens, so the scores need no join back to the texts.
     """
-    return _score(distinct_texts(texts), lexicon)
-
-
-def _score(distinct: DataFrame, lexicon: DataFrame) -> DataFrame:
-    key = ", ".join(_KEY)
+    key = ", ".join(TEXT_KEY)
     bangs = f"least(length(text) - length(replace(text, '!', '')), {EXCLAIM_MAX})"
     qs = "(length(text) - length(replace(text, '?', '')))"
     split = sql_string(WHITESPACE_RUN)
     # Counts first, once per text; the explode then carries only small columns.
-    counted = distinct.selectExpr(*_KEY, "text", f"{bangs} AS _bangs", f"{qs} AS _qs")
+    counted = distinct.selectExpr(*TEXT_KEY, "text", f"{bangs} AS _bangs", f"{qs} AS _qs")
     raw = counted.selectExpr(
-        *_KEY, "_bangs", "_qs", f"posexplode(split(text, {split})) AS (pos, raw)"
+        *TEXT_KEY, "_bangs", "_qs", f"posexplode_outer(split(text, {split})) AS (pos, raw)"
     ).filter("length(raw) > 0")
     first = _lexicon_side(lexicon, "l1_")
     second = _lexicon_side(lexicon, "l2_")
     with_member = raw.join(first, F.expr("lower(raw) = l1_token"), "left")
     strip = sql_string(edge_punctuation_pattern())
     kept = with_member.selectExpr(
-        *_KEY, "_bangs", "_qs", "pos", "l1_token", f"CASE WHEN l1_token IS NOT NULL THEN raw ELSE regexp_replace(raw, {strip}, '') END AS tok"
+        *TEXT_KEY, "_bangs", "_qs", "pos", "l1_token", f"CASE WHEN l1_token IS NOT NULL THEN raw ELSE regexp_replace(raw, {strip}, '') END AS tok"
     ).filter("l1_token IS NOT NULL OR length(tok) >= 2")
     looked = kept.join(second, F.expr("lower(tok) = l2_token"), "left")
     w = f"PARTITION BY {key} ORDER BY pos"
     whole = f"PARTITION BY {key}"
     caps = "(upper(tok) = tok AND lower(tok) <> tok)"
     ctx = looked.selectExpr(
-        *_KEY,
+        *TEXT_KEY,
         "_bangs",
         "_qs",
         "pos",
@@ -140,14 +121,14 @@ def _score(distinct: DataFrame, lexicon: DataFrame) -> DataFrame:
             f"CASE WHEN {k} = 'booster' THEN {_away_sql(v, step)} WHEN {k} = 'dampener' THEN {toward} "
             f"WHEN {k} = 'negator' THEN {v} * {_lit(NEGATION)} ELSE {v} END AS v{d}"
         )
-    steps = ctx.selectExpr(*_KEY, "_bangs", "_qs", "pos", "kind", "but_pos", "k1", "k2", "k3", *exprs).withColumnRenamed(
+    steps = ctx.selectExpr(*TEXT_KEY, "_bangs", "_qs", "pos", "kind", "but_pos", "k1", "k2", "k3", *exprs).withColumnRenamed(
         "v3", "v"
     )
     factor = (
         f"CASE WHEN but_pos IS NULL THEN 1.0 WHEN pos < but_pos THEN {_lit(BUT_BEFORE)} "
         f"WHEN pos > but_pos THEN {_lit(BUT_AFTER)} ELSE 1.0 END"
     )
-    sums = steps.filter("kind = 'word'").groupBy(*_KEY).agg(
+    sums = steps.filter("kind = 'word'").groupBy(*TEXT_KEY).agg(
         F.expr(f"sum(v * {factor})").alias("s"), F.max("_bangs").alias("_bangs"), F.max("_qs").alias("_qs")
     )
     emph = (
@@ -156,7 +137,7 @@ def _score(distinct: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     s2 = f"(CASE WHEN s > 0 THEN s + {emph} WHEN s < 0 THEN s - {emph} ELSE s END)"
     compound = f"CASE WHEN {s2} = 0 THEN 0.0 ELSE bround({s2} / sqrt({s2} * {s2} + {NORMALIZE_ALPHA}), 4) END"
-    return sums.selectExpr(*_KEY, f"CAST({compound} AS double) AS compound")
+    return sums.selectExpr(*TEXT_KEY, f"CAST({compound} AS double) AS compound")
 
 
 def score_texts(df: DataFrame, col: str, lexicon: DataFrame) -> DataFrame:
@@ -165,28 +146,23 @@ def score_texts(df: DataFrame, col: str, lexicon: DataFrame) -> DataFrame:
     The scores and the distinct texts share their partitioning (by the
     fingerprint), so joining them needs no further shuffle.
     """
-    distinct = distinct_texts(df.select(F.col(col).alias("text")))
-    scored = distinct.join(_score(distinct, lexicon), _KEY, "left")
+    distinct = _distinct(df.select(F.col(col).alias("text")))
+    scored = distinct.join(_score(distinct, lexicon), TEXT_KEY, "left")
     return scored.select(F.col("text").alias(col), F.coalesce("compound", F.lit(0.0)).alias("compound"))
 
 
-def attach_scores(df: DataFrame, cols: Sequence[tuple[str, str]], lexicon: DataFrame) -> DataFrame:
+def attach_scores(
+    df: DataFrame, cols: Sequence[tuple[str, str]], lexicon: DataFrame, seen: DataFrame | None = None
+) -> DataFrame:
     """Add a score column for each (text column, score column) pair.
 
     All columns' texts are scored once as one distinct set, so a parent
     title repeated under thousands of comments is scored once.  Null or
-    empty text scores 0.0.
+    empty text scores 0.0.  ``seen`` may name a table that holds the same
+    texts and is cheaper to read than ``df``.
     """
-    texts = None
-    for c, _ in cols:
-        part = df.selectExpr(f"`{c}` AS text")
-        texts = part if texts is None else texts.unionByName(part)
-    scores = score_distinct(texts, lexicon).select(*_KEY, "compound")
-    out = df
+    texts = (df if seen is None else seen).select(F.explode(F.array(*[c for c, _ in cols])).alias("text"))
+    scores = _score(_distinct(texts), lexicon)
     for c, name in cols:
-        right = scores.selectExpr("_h1 AS _r1", "_h2 AS _r2", "_len AS _rl", f"compound AS `{name}`")
-        keyed = out.selectExpr("*", f"xxhash64(`{c}`) AS _h1", f"hash(`{c}`) AS _h2", f"length(`{c}`) AS _len")
-        joined = keyed.join(right, F.expr("_h1 = _r1 AND _h2 = _r2 AND _len = _rl"), "left")
-        keep = [f"`{x}`" for x in out.columns if x != name]
-        out = joined.selectExpr(*keep, f"coalesce(`{name}`, 0.0) AS `{name}`")
-    return out
+        df = attach_by_text(df, [c], scores, "compound", name)
+    return df.fillna(0.0, [name for _, name in cols])

@@ -9,12 +9,10 @@ A post is about a ticker when
    case (searched in each field separately), or
 3. a company name appears anywhere inside the subreddit name, ignoring case.
 
-The dictionary is a small reference table.  When it fits the inline bound
-it is compiled into one SQL expression -- literal patterns, compiled once
-per task -- so tagging is a narrow projection with no shuffle.  A larger
-dictionary takes the join plan: word runs of the text are exploded and
-joined to the names' first word, and only those candidates are checked
-with the exact pattern.
+The dictionary is joined in, whatever its size.  Every distinct text is cut
+once into its words; those that are a symbol, or begin a name, find their
+dictionary entries by an equi-join, and only these names are then looked for
+in the text itself.  Subreddits find names by the names' first letters.
 """
 
 from __future__ import annotations
@@ -24,159 +22,92 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.text import SYMBOL_TOKEN, WORD_RUN, whole_word_pattern
-from tapeline.sources.tables import checked_small
+from tapeline.functions.text import SYMBOL_TOKEN, WORD_CHAR, WORD_RUN
+from tapeline.operators.texts import TEXT_KEY, attach_by_text, distinct_texts
 
-#: Dictionaries up to this many names are compiled into expressions.
-INLINE_NAME_LIMIT = 2_000
+#: Letters by which a subreddit finds the names it may contain.
+SUBREDDIT_SEED = 3
 
-_HIT_TYPE = "array<struct<name:string,ticker:string>>"
-_DICTIONARIES: dict[tuple[str, int], list[tuple[str, str]]] = {}
 
+def _folded(text: Column) -> Column:
+    """``text`` in one case, so that all forms of a letter are equal."""
+    one_form = F.translate(text, "İẞ", "iß")
+    return F.translate(F.lower(F.upper(one_form)), "ς", "σ")
 
-def dictionary(tickers: DataFrame) -> list[tuple[str, str]]:
-    """The (name, ticker) pairs of a bounded dictionary, in name order.
-
-    Read once per session and plan; raises ``ValueError`` when the
-    dictionary exceeds ``INLINE_NAME_LIMIT`` names.
-    """
-    key = (tickers.sparkSession.sparkContext.applicationId, tickers.semanticHash())
-    if key not in _DICTIONARIES:
-        if not checked_small(tickers, "ticker dictionary", INLINE_NAME_LIMIT):
-            raise ValueError("dictionary too large to inline")
-        _DICTIONARIES[key] = sorted((r["name"], r["ticker"]) for r in tickers.select("name", "ticker").collect())
-    return _DICTIONARIES[key]
-
-
-# -- SQL builders ------------------------------------------------------------------
-
-
-def sql_string(text: str) -> str:
-    """A Spark SQL string literal holding ``text`` exactly."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def text_arg(col: str | None) -> str:
-    """SQL for a text column with null read as empty (``None``: always empty)."""
-    if col is None:
-        return "''"
-    return "coalesce(`" + col.replace("`", "``") + "`, '')"
 
+def _whole_word(name: Column) -> Column:
+    """Pattern for ``name``, taken literally, as a whole word in any case."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(name, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.concat(F.lit(f"(?iu)(?<!{WORD_CHAR})"), quoted, F.lit(f"(?!{WORD_CHAR})"))
 
-def symbols_sql(arg: str, symbols: Sequence[str]) -> str:
-    """Sorted distinct dictionary symbols written as whole capital tokens."""
-    allowed = ", ".join(sql_string(s) for s in sorted(set(symbols)))
-    found = f"regexp_extract_all({arg}, {sql_string(SYMBOL_TOKEN)}, 0)"
-    if not allowed:
-        return "cast(array() AS array<string>)"
-    return f"array_sort(array_intersect({found}, array({allowed})))"
 
+def _entries(tickers: DataFrame) -> DataFrame:
+    """Symbols, and names under their first word: ``word, name, ticker, pattern``.
 
-def _hits_sql(pairs: Sequence[tuple[str, str]], test) -> str:
-    if not pairs:
-        return f"cast(array() AS {_HIT_TYPE})"
-    cases = ", ".join(
-        f"CASE WHEN {test(name)} THEN named_struct('name', {sql_string(name)}, 'ticker', {sql_string(t)}) END"
-        for name, t in pairs
+    Symbols have neither name nor pattern.  They are in capitals and names'
+    first words are not, so neither is taken for the other.
+    """
+    symbols = tickers.filter(F.col("ticker").rlike("^[A-Z]{1,4}$")).select(
+        F.col("ticker").alias("word"), F.lit(None).cast("string").alias("name"), "ticker", F.lit(None).cast("string").alias("pattern")
+    )
+    names = tickers.filter(F.length("name") > 0).select(
+        F.regexp_extract(_folded(F.col("name")), WORD_RUN, 0).alias("word"), "name", "ticker", _whole_word(F.col("name")).alias("pattern")
+    )
+    return symbols.distinct().unionByName(names)
+
+
+def _with_found(df: DataFrame, cols: Sequence[str], tickers: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add ``_found``: the (name, ticker, pattern) entries in any of ``cols``, each searched on its own."""
+    texts = distinct_texts(seen, cols)
+    words = [F.array(F.lit(""))]  # for names without any letter or digit
+    for col in cols:
+        words.append(F.regexp_extract_all(F.coalesce(col, F.lit("")), F.lit(SYMBOL_TOKEN), F.lit(0)))
+        words.append(F.regexp_extract_all(_folded(F.coalesce(col, F.lit(""))), F.lit(WORD_RUN), F.lit(0)))
+    candidates = (
+        # Never empty; an outer explode spares a filter that would cut the words again.
+        texts.select(*TEXT_KEY, F.explode_outer(F.array_distinct(F.concat(*words))).alias("word"))
+        .join(_entries(tickers), "word")
+        .groupBy(*TEXT_KEY)
+        .agg(F.collect_set(F.struct("name", "ticker", "pattern")).alias("candidates"))
     )
-    return f"filter(array({cases}), h -> h IS NOT NULL)"
-
-
-def names_sql(arg: str, pairs: Sequence[tuple[str, str]]) -> str:
-    """(name, ticker) structs of names found as whole words, ignoring case."""
-    return _hits_sql(pairs, lambda name: f"{arg} RLIKE {sql_string(whole_word_pattern(name))}")
-
-
-def subreddit_sql(arg: str, pairs: Sequence[tuple[str, str]]) -> str:
-    """(name, ticker) structs of names contained in a subreddit, ignoring case."""
-    return _hits_sql(pairs, lambda name: f"contains(lower({arg}), {sql_string(name.lower())})")
-
-
-def ticker_set_sql(title: str, text: str, subreddit: str, pairs: Sequence[tuple[str, str]]) -> str:
-    """Sorted distinct tickers a post is about (rules 1-3 above)."""
-    symbols = [t for _, t in pairs]
-    parts = [
-        symbols_sql(title, symbols),
-        symbols_sql(text, symbols),
-        f"transform({names_sql(title, pairs)}, h -> h.ticker)",
-        f"transform({names_sql(text, pairs)}, h -> h.ticker)",
-        f"transform({subreddit_sql(subreddit, pairs)}, h -> h.ticker)",
-    ]
-    return f"array_sort(array_distinct(concat({', '.join(parts)})))"
 
+    def present(entry: Column) -> Column:
+        held = entry["pattern"].isNull()
+        for col in cols:
+            held = held | F.coalesce(F.regexp_like(F.col(col), entry["pattern"]), F.lit(False))
+        return held
 
-# -- DataFrame operators -------------------------------------------------------------
+    found = texts.join(candidates, TEXT_KEY).select(*TEXT_KEY, F.filter("candidates", present).alias("found"))
+    return attach_by_text(df, cols, found, "found", "_found")
 
 
 def extract_tickers(
-    df: DataFrame, title: str, text: str, subreddit: str | None, tickers: DataFrame, out: str = "tickers"
+    df: DataFrame, title: str, text: str, subreddit: str, tickers: DataFrame, out: str = "tickers",
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the sorted ticker array of each row (empty when none).
 
-    Null title, text or subreddit count as empty; ``subreddit=None`` means
-    no subreddit rule.  A dictionary beyond the inline bound takes the join
-    plan (``_extract_tickers_by_join``).
-    """
-    try:
-        pairs = dictionary(tickers)
-    except ValueError:
-        return _extract_tickers_by_join(df, title, text, subreddit, tickers, out)
-    return df.withColumn(out, F.expr(ticker_set_sql(text_arg(title), text_arg(text), text_arg(subreddit), pairs)))
-
-
-def _extract_tickers_by_join(
-    df: DataFrame, title: str, text: str, subreddit: str | None, tickers: DataFrame, out: str
-) -> DataFrame:
-    """Tagging with a dictionary too large to inline.
-
-    Each distinct (title, text, subreddit) is tagged once: symbols by an
-    equi-join of extracted capital tokens with the tickers, names by the
-    first-word candidate join, subreddit names by a join of distinct
-    subreddits with the names they contain.  The tags are joined back to
-    the rows with null-safe equality on the three texts.
+    Null title, text or subreddit count as empty.  ``seen`` may name a table
+    that holds the same three columns' values and is cheaper to read than ``df``.
     """
-    cols = [title, text] + ([subreddit] if subreddit else [])
-    keys = df.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)]).dropDuplicates()
-    keyed = keys.withColumn("_row", F.struct(*[F.col(f"_k{i}") for i in range(len(cols))]))
-    symbols = tickers.select(F.col("ticker").alias("_sym")).distinct()
-    sym_hits = []
-    for i in (0, 1):
-        toks = keyed.select(
-            "_row", F.explode(F.regexp_extract_all(F.expr(text_arg(f"_k{i}")), F.lit(SYMBOL_TOKEN), 0)).alias("_sym")
-        )
-        sym_hits.append(toks.join(symbols, "_sym").select("_row", F.col("_sym").alias("_t")))
-    name_hits = _match_names_by_join(keyed, "_row", ["_k0", "_k1"], tickers).select("_row", F.col("ticker").alias("_t"))
-    hits = sym_hits[0].unionByName(sym_hits[1]).unionByName(name_hits)
-    if subreddit:
-        subs = keyed.select(F.col("_k2").alias("_sub")).filter(F.col("_sub").isNotNull()).distinct()
-        contained = subs.join(
-            tickers.select(F.lower("name").alias("_lname"), "ticker"),
-            F.expr("contains(lower(_sub), _lname)"),
-        ).select("_sub", F.col("ticker").alias("_t"))
-        hits = hits.unionByName(keyed.join(contained, keyed["_k2"] == contained["_sub"]).select("_row", "_t"))
-    tags = hits.groupBy("_row").agg(F.array_sort(F.collect_set("_t")).alias("_tags"))
-    tagged = keyed.join(tags, "_row", "left").select(
-        *[f"_k{i}" for i in range(len(cols))], F.coalesce("_tags", F.array().cast("array<string>")).alias(out)
+    seen = df if seen is None else seen
+    inside = (
+        match_subreddit(seen.select(subreddit).distinct(), subreddit, tickers)
+        .groupBy(F.col("subreddit").alias("_subreddit"))
+        .agg(F.collect_set("ticker").alias("_inside"))
     )
-    cond = None
-    for i, c in enumerate(cols):
-        eq = df[c].eqNullSafe(tagged[f"_k{i}"])
-        cond = eq if cond is None else cond & eq
-    return df.join(tagged, cond, "left").drop(*[f"_k{i}" for i in range(len(cols))])
-
-
-def subreddit_tickers(col: str, tickers: DataFrame) -> Column:
-    """Tickers whose company name is contained in the subreddit column."""
-    pairs = dictionary(tickers)
-    return F.expr(f"transform({subreddit_sql(text_arg(col), pairs)}, h -> h.ticker)")
+    found = _with_found(df, [title, text], tickers, seen)
+    both = found.join(inside, found[subreddit] == inside["_subreddit"], "left")
+    nothing = F.array().cast("array<string>")
+    tags = F.concat(F.coalesce(F.transform("_found", lambda f: f["ticker"]), nothing), F.coalesce("_inside", nothing))
+    return both.select(*[found[c] for c in df.columns if c != out], F.array_sort(F.array_distinct(tags)).alias(out))
 
 
 def match_symbols(df: DataFrame, key: str, cols: Sequence[str], tickers: DataFrame) -> DataFrame:
     """``key, symbols`` for rows with at least one symbol match in ``cols``."""
-    symbols = [t for _, t in dictionary(tickers)]
-    parts = ", ".join(symbols_sql(text_arg(c), symbols) for c in cols)
-    found = F.expr(f"array_sort(array_distinct(concat({parts})))")
-    return df.select(key, found.alias("symbols")).filter(F.size("symbols") > 0)
+    symbols = F.transform(F.filter("_found", lambda f: f["name"].isNull()), lambda f: f["ticker"])
+    found = _with_found(df.select(key, *cols), cols, tickers, df)
+    return found.select(key, F.array_sort(symbols).alias("symbols")).filter(F.size("symbols") > 0)
 
 
 def match_names(df: DataFrame, key: str, cols: Sequence[str], tickers: DataFrame) -> DataFrame:
@@ -184,51 +115,32 @@ def match_names(df: DataFrame, key: str, cols: Sequence[str], tickers: DataFrame
 
     Each column is searched on its own, so a name never spans two fields.
     """
-    try:
-        pairs = dictionary(tickers)
-    except ValueError:
-        return _match_names_by_join(df, key, cols, tickers)
-    parts = ", ".join(names_sql(text_arg(c), pairs) for c in cols)
-    hits = F.expr(f"array_distinct(concat({parts}))")
-    return df.select(key, F.explode(hits).alias("m")).select(key, "m.name", "m.ticker")
+    found = _with_found(df.select(key, *cols), cols, tickers, df)
+    return found.select(key, F.explode("_found").alias("f")).select(key, "f.name", "f.ticker").filter("name IS NOT NULL")
 
 
-def _match_names_by_join(df: DataFrame, key: str, cols: Sequence[str], tickers: DataFrame) -> DataFrame:
-    """Join plan for a large dictionary: candidates by first word, then check.
+def match_subreddit(subreddits: DataFrame, col: str, tickers: DataFrame) -> DataFrame:
+    """``subreddit, name, ticker`` for names contained in a subreddit name.
 
-    A name that occurs as a whole word starts with a whole word run of the
-    text equal (ignoring case) to the name's first run, so the equi-join
-    finds every match; the exact pattern then removes false candidates.
+    A name's first letters stand somewhere in every subreddit that holds it.
     """
-    quoted = F.concat(F.lit("\\Q"), F.regexp_replace("name", r"\\E", r"\\E\\\\E\\Q"), F.lit("\\E"))
-    names = tickers.select(
-        "name",
-        "ticker",
-        F.lower(F.regexp_extract(F.col("name"), WORD_RUN, 0)).alias("first"),
-        F.concat(F.lit("(?iu)(?<![\\p{L}\\p{N}_])"), quoted, F.lit("(?![\\p{L}\\p{N}_])")).alias("pattern"),
-    )
-    found = []
-    for c in cols:
-        text = F.expr(text_arg(c))
-        runs = df.select(
-            key,
-            text.alias("_t"),
-            F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_RUN), 0))).alias("first"),
+    pieces = F.array_distinct(
+        F.flatten(
+            F.transform(
+                F.sequence(F.lit(1), F.length("_lower")),
+                lambda start: F.transform(
+                    F.sequence(F.lit(1), F.lit(SUBREDDIT_SEED)), lambda n: F.substring(F.col("_lower"), start, n)
+                ),
+            )
         )
-        cand = runs.join(names, "first")
-        found.append(cand.filter(F.expr("regexp_like(_t, pattern)")).select(key, "name", "ticker"))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
-
-
-def match_subreddit(subreddits: DataFrame, col: str, tickers: DataFrame) -> DataFrame:
-    """``subreddit, name, ticker`` for names contained in a subreddit name."""
-    pairs = dictionary(tickers)
-    hits = F.expr(subreddit_sql(text_arg(col), pairs))
-    return subreddits.select(col, F.explode(hits).alias("m")).select(
-        F.col(col).alias("subreddit"), "m.name", "m.ticker"
+    )
+    subs = subreddits.select(F.col(col).alias("subreddit"), F.lower(col).alias("_lower")).filter(F.length("_lower") > 0)
+    names = tickers.filter(F.length("name") > 0).select("name", "ticker", F.lower("name").alias("_name"))
+    return (
+        subs.withColumn("_seed", F.explode_outer(pieces))
+        .join(names.withColumn("_seed", F.substring("_name", 1, SUBREDDIT_SEED)), "_seed")
+        .filter(F.contains("_lower", "_name"))
+        .select("subreddit", "name", "ticker")
     )
 
 

@@ -90,19 +90,15 @@ def backfill_submissions_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_comments_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The comments table rebuilt from polled comments and their parents.
-
-    Parents are tagged and scored once per post (newest snapshot) and
-    joined to the comments by post id -- one join of the comment side.
-    """
-    posts = feeds.newest_snapshot(read_table(spark, folder, "submission_feed")).select(
-        F.concat(F.lit("t3_"), "id").alias("_link"),
+    """The comments table rebuilt from polled comments and their parents' newest snapshots."""
+    posts = _latest_posts(spark, folder).select(
+        F.concat(F.lit("t3_"), "id").alias("link_id"),
         F.col("id").alias("submissionid"),
         F.col("title").alias("submissiontitle"),
         F.col("selftext").alias("submissionselftext"),
     )
-    attrs = E.parent_attributes(posts, _tickers(spark, folder), _lexicon(spark, folder))
-    comments = feeds.newest_snapshot(read_table(spark, folder, "comment_feed")).select(
+    comment_feed = read_table(spark, folder, "comment_feed")
+    comments = feeds.newest_snapshot(comment_feed).select(
         "id",
         "link_id",
         "body",
@@ -111,8 +107,13 @@ def backfill_comments_table(spark: SparkSession, folder: str) -> DataFrame:
         F.col("score").cast("int").alias("score"),
         F.col("polled_at").alias("written_at"),
     )
-    joined = comments.join(attrs, comments["link_id"] == attrs["_link"], "inner").drop("_link", "link_id")
-    return E.finish_comments(joined, _tickers(spark, folder), _lexicon(spark, folder))
+    seen = comment_feed.select("body", "subreddit").unionByName(
+        read_table(spark, folder, "submission_feed").select(
+            F.col("title").alias("submissiontitle"), F.col("selftext").alias("submissionselftext")
+        ),
+        allowMissingColumns=True,
+    )
+    return E.enrich_comments(comments.join(posts, "link_id"), _tickers(spark, folder), _lexicon(spark, folder), seen=seen)
 
 
 def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +195,7 @@ def refresh_live_comments(spark: SparkSession, folder: str, as_of: datetime | st
     live = K.live_comments(read_table(spark, folder, "stored_comments"), as_of)
     comments = K.latest_per_key(live, ["created_utc", "id"], [F.desc("written_at"), F.asc("ticker")])
     comments = comments.drop("ticker", "body_sentiment_score", "submissiontitle_sentiment_score", "submissionselftext_sentiment_score", "submission_tickers")
-    return E.enrich_comments(comments, _tickers(spark, folder), _lexicon(spark, folder), materialize=E.recomputed)
+    return E.enrich_comments(comments, _tickers(spark, folder), _lexicon(spark, folder))
 
 
 def rescored_rows(live_scored: DataFrame, written_at: datetime) -> DataFrame:
@@ -203,25 +204,16 @@ def rescored_rows(live_scored: DataFrame, written_at: datetime) -> DataFrame:
 
 
 def audit_stored_tickers(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
-    """Live comment rows whose ticker tags disagree with the tagging rule.
-
-    The rule is evaluated once per distinct (title, text, subreddit) and
-    joined back, so a mega-thread's parent is tagged once.
-    """
-    live = K.live_comments(read_table(spark, folder, "stored_comments"), as_of)
-    keys = ["submissiontitle", "submissionselftext", "subreddit"]
-    distinct = live.select(*keys).dropDuplicates()
-    expected = TK.extract_tickers(distinct, *keys, _tickers(spark, folder), out="expected_tickers")
-    cond = None
-    for k in keys:
-        c = live[k].eqNullSafe(expected[k])
-        cond = c if cond is None else cond & c
-    joined = live.join(expected, cond, "inner").select(
-        live["ticker"], live["created_utc"], live["id"], live["submission_tickers"], expected["expected_tickers"]
+    """Live comment rows whose ticker tags disagree with the tagging rule."""
+    live = K.live_comments(read_table(spark, folder, "stored_comments"), as_of).select(
+        "ticker", "created_utc", "id", "submission_tickers", "submissiontitle", "submissionselftext", "subreddit"
+    )
+    tagged = TK.extract_tickers(
+        live, "submissiontitle", "submissionselftext", "subreddit", _tickers(spark, folder), out="expected_tickers"
     )
     ok = F.array_contains("expected_tickers", F.col("ticker"))
     same = F.array_sort("submission_tickers").eqNullSafe(F.col("expected_tickers"))
-    return joined.filter(~ok | ~same).select(
+    return tagged.filter(~ok | ~same).select(
         "ticker",
         "created_utc",
         "id",

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.sources.tables import checked_small
 
 TRADE_ELEMENT = "struct<c:array<string>,p:double,s:string,t:bigint,v:double>"
 FRAME_SCHEMA = f"struct<type:string,data:array<{TRADE_ELEMENT}>>"
@@ -88,13 +87,10 @@ def parse_trades(frames: DataFrame) -> DataFrame:
 def dictionary_trades(trades: DataFrame, tickers: DataFrame) -> DataFrame:
     """Trades whose symbol is exactly a dictionary ticker (a semi-join).
 
-    The dictionary side is distinct tickers only; it is broadcast when its
-    row count is within the broadcast bound and shuffled otherwise.  No
-    trade row is duplicated or changed.
+    No trade row is duplicated or changed.
     """
     symbols = tickers.select(F.col("ticker").alias("_sym")).distinct()
-    side = F.broadcast(symbols) if checked_small(symbols, "dictionary symbols") else symbols
-    return trades.join(side, trades["s"] == side["_sym"], "left_semi")
+    return trades.join(symbols, trades["s"] == symbols["_sym"], "left_semi")
 
 
 def drop_resent(frames: DataFrame) -> DataFrame:

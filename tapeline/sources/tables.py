@@ -26,10 +26,6 @@ TABLES = (
     "stored_comments",
 )
 
-#: Upper bound on rows of a dimension table that may be shipped whole to
-#: every task (dictionary, lexicon).  Larger inputs take a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` below ``folder``."""
@@ -68,19 +64,3 @@ def load_lexicon(spark: SparkSession, path: str) -> DataFrame:
         raw = spark.read.csv(path, sep="\t", schema="token string, valence double")
         return raw.select("token", "valence", F.lit("word").alias("kind"))
     return spark.read.parquet(path).select("token", "valence", "kind")
-
-
-_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
-
-
-def checked_small(df: DataFrame, what: str, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows, so it may be broadcast.
-
-    The count reads at most ``limit + 1`` rows of one dimension table and is
-    remembered per session and plan; callers fall back to a shuffle join
-    when the table is larger.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(limit + 1).count() <= limit
-    return _SIZE_CHECKS[key]

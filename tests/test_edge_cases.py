@@ -87,27 +87,26 @@ def test_name_matches_are_separate_per_field(spark):
     assert names == ["Orvane"]
 
 
-def test_large_dictionary_join_plan_agrees(spark):
-    tickers = spark.createDataFrame(DICTIONARY, "name string, ticker string")
-    posts = spark.createDataFrame(
-        [(i, t, x) for i, (t, x, _, _) in enumerate(CASES)], "id int, title string, selftext string"
-    )
-    inline = sorted(map(tuple, TK.match_names(posts, "id", ["title", "selftext"], tickers).collect()))
-    joined = sorted(map(tuple, TK._match_names_by_join(posts, "id", ["title", "selftext"], tickers).collect()))
-    assert inline == joined
-
-
-def test_large_dictionary_tagging_agrees(spark, monkeypatch):
-    tickers = spark.createDataFrame(DICTIONARY, "name string, ticker string")
+def test_tags_do_not_depend_on_the_size_of_the_dictionary(spark):
+    few = spark.createDataFrame(DICTIONARY, "name string, ticker string")
+    # Companies made up for the test; none is named in a post.
+    others = spark.range(50_000).selectExpr("concat('Orvane Qx', id) AS name", "concat('Q', id) AS ticker")
     posts = spark.createDataFrame(
         [(i, t, x, s) for i, (t, x, s, _) in enumerate(CASES)], "id int, title string, selftext string, subreddit string"
     )
-    monkeypatch.setattr(TK, "INLINE_NAME_LIMIT", 1)
-    TK._DICTIONARIES.clear()
-    got = {r["id"]: r["tickers"] for r in TK.extract_tickers(posts, "title", "selftext", "subreddit", tickers).collect()}
-    TK._DICTIONARIES.clear()
-    for i, (_, _, _, want) in enumerate(CASES):
-        assert got[i] == want, CASES[i]
+    for tickers in (few, few.unionByName(others)):
+        rows = TK.extract_tickers(posts, "title", "selftext", "subreddit", tickers).collect()
+        assert [r["tickers"] for r in sorted(rows, key=lambda r: r["id"])] == [want for *_, want in CASES]
+
+
+def test_names_in_other_cases_and_without_letters(spark):
+    # Odd names made up for the test.
+    names = ["ΟΔΟΣ", "Weiß & Co", "C++", "&&", r"A\\E.B"]
+    tickers = spark.createDataFrame([(n, f"T{i}") for i, n in enumerate(names)], "name string, ticker string")
+    texts = ["an οδος here", "WEIẞ & CO", "c++!", "x && y", r"see a\\e.b", "weiß  & co", "a&&b", None, ""]
+    posts = spark.createDataFrame(list(enumerate(texts)), "id int, title string")
+    found = {tuple(r) for r in TK.match_names(posts, "id", ["title"], tickers).collect()}
+    assert found == {(i, n, f"T{i}") for i, n in enumerate(names)}
 
 
 def test_dictionary_csv_with_byte_order_mark_and_crlf(spark, tmp_path):
