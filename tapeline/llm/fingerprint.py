@@ -1,7 +1,7 @@
 """Fingerprints of documents as sums of their paragraphs' hashes.
 
 Each paragraph is hashed to a wide vector of small signed numbers, and a
-document's fingerprint is the sum, modulo 2**16 in each place.  The order of
+document's fingerprint is their exact sum in each place.  The order of
 paragraphs doesn't matter, and a paragraph is put in or taken out by adding or
 subtracting its vector.  As unrelated vectors are nearly orthogonal, the angle
 between two fingerprints tells how many paragraphs the documents share.
@@ -36,7 +36,7 @@ def _hashed(paragraph: str) -> bytes:
 def vector(paragraphs: Iterable[str]) -> np.ndarray:
     """The sum of the paragraphs' vectors; no paragraphs give zeros."""
     hashes = b"".join(map(_hashed, paragraphs))
-    return np.frombuffer(hashes, np.int8).reshape(-1, WIDTH).sum(0, dtype=np.int64).astype(np.uint16)
+    return np.frombuffer(hashes, np.int8).reshape(-1, WIDTH).sum(0, dtype=np.int64)
 
 
 def fingerprint(text: str | None) -> np.ndarray:
@@ -50,14 +50,23 @@ def edited(print_: np.ndarray, removed: Iterable[str] = (), added: Iterable[str]
 
 
 def encoded(print_: np.ndarray) -> str:
-    return base64.b64encode(print_.astype("<u2").tobytes()).decode()
+    """Little-endian signed numbers in base64, all of the least size that holds each: 2, 4 or 8 bytes."""
+    most = max(int(print_.max()), -1 - int(print_.min()))
+    size = 2 if most < 1 << 15 else 4 if most < 1 << 31 else 8
+    return base64.b64encode(print_.astype(f"<i{size}").tobytes()).decode()
+
+
+def decoded(text: str) -> np.ndarray:
+    """The fingerprint that ``encoded`` wrote; the length tells the size of its numbers."""
+    data = base64.b64decode(text)
+    return np.frombuffer(data, f"<i{len(data) // WIDTH}").astype(np.int64)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Cosine of two fingerprints, from 0 to 1; 1 exactly if they are equal."""
     if np.array_equal(a, b):
         return 1.0
-    x, y = a.astype(np.int16).astype(float), b.astype(np.int16).astype(float)
+    x, y = a.astype(float), b.astype(float)
     size = np.sqrt((x @ x) * (y @ y))
     return float(min(max(x @ y / size, 0.0), 1.0)) if size else 0.0
 

@@ -85,6 +85,14 @@ def test_fingerprints_add_up():
     assert np.array_equal(fingerprint.fingerprint(None), fingerprint.fingerprint(""))
 
 
+def test_fingerprints_of_often_repeated_lines():
+    often, seldom = fingerprint.fingerprint("a line\n" * 3000 + "b\n"), fingerprint.fingerprint("a line\n" * 300)
+    assert fingerprint.likeness(often, seldom) > 0.999
+    for times in (1, 3000, 1 << 30):
+        print_ = fingerprint.vector(["a line\n"]) * times
+        assert np.array_equal(fingerprint.decoded(fingerprint.encoded(print_)), print_)
+
+
 def test_quality_on_held_out_texts(spark):
     """Bad words and marks are made up for the test."""
     def text(i: int) -> tuple[str, int]:
