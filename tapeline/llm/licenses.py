@@ -4,10 +4,14 @@ A notice may differ from its wording by a few characters.  Cut into one piece
 more than the edits allowed, at least one piece must stand in the text as it
 is.  So the pieces are looked up exactly, and only around those does the regex
 library compare the whole notice with a bound on errors.
+
+Short words that tell one license from another are not open to edits, and
+where a notice is the beginning of a longer one, only the longer one counts.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -32,11 +36,19 @@ NOTICES = {
     "redistribution and use in source and binary forms": "bsd",
     "licensed under the gnu general public license": "gpl",
     "subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under a creative commons attribution": "cc-by",
+    "released under the bsd license": "bsd",
+    "released under the gpl license": "gpl",
     "dedicated to the public domain": "public-domain",
 }
 
+#: Terms of Creative Commons licenses, in short and in full.
+TERMS = {"": "", " nc": " noncommercial", " sa": " sharealike", " nd": " noderivatives", " nc sa": " noncommercial sharealike", " nc nd": " noncommercial noderivatives"}
+for _short, _full in TERMS.items():
+    NOTICES[f"licensed under cc by{_short}"] = NOTICES[f"licensed under a creative commons attribution{_full}"] = "cc-by" + _short.replace(" ", "-")
+
+#: Words that tell licenses apart and are short enough for edits to turn one into another.
+NAMES = frozenset("apache 2 mit bsd gnu gpl mozilla cc by nc sa nd domain".split())
+
 #: Characters of a notice for each edit allowed.
 CHARS_PER_EDIT = 10
 
@@ -50,15 +62,27 @@ def seeds(notice: str, edits: int) -> list[tuple[int, str]]:
     return [(lo, notice[lo:hi]) for lo, hi in zip(at, at[1:])]
 
 
+def pattern_of(notice: str, edits: int, names: frozenset[str]) -> regex.Pattern:
+    """Finds the notice with up to ``edits`` edits in each run of words between names."""
+    parts = regex.split(r"\b(%s)\b" % "|".join(map(regex.escape, sorted(names))), notice) if names else [notice]
+    wording = [regex.escape(x, literal_spaces=True) for x in parts]
+    # A lone space between names has nothing to edit.
+    found = [rf"\b{x}\b" if i % 2 else x if x in ("", " ") else f"(?:{x}){{e<={edits}}}" for i, x in enumerate(wording)]
+    return regex.compile(("(?b)" + "".join(found)).encode())
+
+
 class Notices:
-    """Seeds of all notices and the patterns that check what they find."""
+    """Seeds of all notices and the patterns that check what they find.
+
+    ``names`` are words that must stand in a text as they are in the notice.
+    """
 
-    def __init__(self, notices: dict[str, str]):
+    def __init__(self, notices: dict[str, str], names: frozenset[str] = frozenset()):
         self.notices = []
         for text, label in notices.items():
             edits = len(text) // CHARS_PER_EDIT
-            pattern = regex.compile(rb"(?b)(?:%s){e<=%d}" % (regex.escape(text, literal_spaces=True).encode(), edits))
-            self.notices.append((label, pattern, len(text), edits))
+            self.notices.append((label, pattern_of(text, edits, names), len(text), edits, text.split()[-1] in names))
+        self.longer = [[j for j, x in enumerate(notices) if x.startswith(text + " ")] for text in notices]
         self.seeds: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for i, text in enumerate(notices):
             for at, seed in seeds(text, self.notices[i][3]):
@@ -69,6 +93,18 @@ class Notices:
 
         ``text`` is words joined by spaces, each text closed by a line end.
         """
+        hits = list(self._hits(text))
+        places: dict[int, tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
+        for i, lo, hi, _ in hits:
+            places[i][0].append(lo)
+            places[i][1].append(hi)
+        for i, lo, hi, errors in hits:
+            before = [(places[j][1], bisect_left(places[j][0], hi)) for j in self.longer[i] if j in places]
+            if not any(at and ends[at - 1] > lo for ends, at in before):
+                yield self.notices[i][0], lo, hi, errors
+
+    def _hits(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
+        """The same for each notice by itself, with its number for the label."""
         done: dict[int, int] = defaultdict(int)
         found = []
         for seed, uses in self.seeds.items():
@@ -77,14 +113,15 @@ class Notices:
                 found += [(at - shift, i) for i, shift in uses]
                 at = text.find(seed, at + 1)
         for at, i in sorted(found):
-            label, pattern, length, edits = self.notices[i]
+            _, pattern, length, edits, named = self.notices[i]
             lo, hi = max(0, at - edits, done[i]), at + length + edits
             if hi <= lo:
                 continue
             lo = max(lo, text.rfind(b"\n", lo, max(at + length // 2, 0)) + 1)
-            if m := pattern.search(text[lo:hi].split(b"\n")[0]):
+            m = pattern.search(text[lo:hi].split(b"\n")[0])
+            if m and sum(m.fuzzy_counts) <= edits and not (named and text[lo + m.end() : lo + m.end() + 1].isalnum()):
                 done[i] = lo + m.end()
-                yield label, lo + m.start(), lo + m.end(), sum(m.fuzzy_counts)
+                yield i, lo + m.start(), lo + m.end(), sum(m.fuzzy_counts)
 
 
 def spaced(w: Words) -> tuple[bytes, np.ndarray]:
@@ -98,7 +135,7 @@ def spaced(w: Words) -> tuple[bytes, np.ndarray]:
     return out.tobytes(), start
 
 
-def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, names: frozenset[str] = NAMES) -> DataFrame:
     """Every row of ``docs`` (as struct ``row``) with the places of license texts.
 
     A place has its label, first and last word (from 0) and number of edits,
@@ -108,7 +145,7 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     exact = [(label, [hashed(x.encode()) for x in phrase.split()], phrase.encode()) for phrase, label in phrases.items()]
 
     def start():
-        fuzzy = Notices(notices)
+        fuzzy = Notices(notices, names)
 
         def work(texts: pa.Array) -> list[pa.Array]:
             counts, places = [], []

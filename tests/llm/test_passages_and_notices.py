@@ -74,3 +74,17 @@ def test_every_edited_notice_is_found():
         edited = notice[:i] + "#" + notice[i + 1 :]
         edited = edited[: (i + 11) % 30] + edited[(i + 12) % 30 :] if (i + 11) % 30 < 29 else edited
         assert [x[0] for x in search.find(f"before {edited} after\n".encode())] == ["mit"]
+
+
+def test_names_of_licenses_are_not_edited():
+    search = licenses.Notices(licenses.NOTICES, licenses.NAMES)
+    expected = {
+        "released under the bsd license": "bsd", "relesed under the gpl licence": "gpl", "released under teh mit license": "mit", "released under the isc license": None,
+        "licensed under cc by 4 0": "cc-by", "licenced under cc by sa 4 0": "cc-by-sa", "licensed under cc by nd": "cc-by-nd", "licensed under cc by nc 4 0": "cc-by-nc",
+        "licensed under cc by nc sa 4 0": "cc-by-nc-sa", "licensed under a creative commons attribution sharealike 4 0": "cc-by-sa",
+        "licensed under a creative commons attribution non comercial 4 0": "cc-by-nc", "licensed under a creative commons attribution 4 0": "cc-by",
+        "licensed under the apache license version 2 0": "apache-2.0", "licensed under the apache license version 1 1": None, "licensed under the apache license version 20": None,
+        "subject to the terms of the eclipse public license": None,
+    }
+    for text, label in expected.items():
+        assert {x[0] for x in search.find(f"before {text} after\n".encode())} == ({label} if label else set()), text
