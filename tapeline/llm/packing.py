@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tapeline.llm.rows import fields, tidy
-from tapeline.llm.words import SPACED, words_of
+from tapeline.llm.words import SPACED, Words, words_of
 from tapeline.sources.tables import read_table
 
 CAPACITY = 4096
@@ -49,13 +49,15 @@ class WordTokenizer:
     """Ids of whole texts, worked out once for each distinct word.
 
     Only for vocabularies that drop white space and never join words over it
-    or over the end of a run of letters.
+    or over the end of a run of letters.  Added tokens may do so: texts that
+    hold one are tokenized whole.
     """
 
     def __init__(self, content: str):
         self.any = Tokenizer.from_str(content)
         # Lower-case ASCII words are in normal form already.
         self.ascii = Tokenizer.from_str(json.dumps(json.loads(content) | {"normalizer": None}))
+        self.added = [t.content.lower().encode() for t in self.any.get_added_tokens_decoder().values()]
         (self.between,) = self.any.encode(BETWEEN, add_special_tokens=False).ids
         self.forget()
 
@@ -89,6 +91,18 @@ class WordTokenizer:
         self.key, self.start, self.size = (np.insert(x, at, y) for x, y in ((self.key, key), (self.start, start), (self.size, size)))
         self.ids = np.concatenate([self.ids, ids])
 
+    def _whole(self, w: Words) -> dict[int, np.ndarray]:
+        """The ids of those texts that may hold an added token."""
+        data, rows = w.data.tobytes(), set()
+        for token in self.added:
+            at = data.find(token)
+            while at >= 0:
+                row = int(np.searchsorted(w.text_at, at, side="right")) - 1
+                rows.add(row)
+                at = data.find(token, int(w.text_at[row + 1]))
+        texts = {row: w.raw[w.text_at[row] : w.text_at[row + 1]].tobytes().decode() for row in rows}
+        return {row: np.array(self.any.encode(text, add_special_tokens=False).ids, np.uint32) for row, text in texts.items()}
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, with the closing id."""
         for w in words_of(texts, SPACED, CHUNK, marks_apart=True):
@@ -104,8 +118,9 @@ class WordTokenizer:
             end = np.cumsum(size)
             picked = self.ids[np.repeat(self.start[at][which] - end + size, size) + np.arange(end[-1] if len(end) else 0)]
             cut = np.concatenate([[0], end])[w.first]
-            for lo, hi in zip(cut[:-1].tolist(), cut[1:].tolist()):
-                yield np.append(picked[lo:hi], np.uint32(END))
+            whole = self._whole(w)
+            for row, (lo, hi) in enumerate(zip(cut[:-1].tolist(), cut[1:].tolist())):
+                yield np.append(whole.get(row, picked[lo:hi]), np.uint32(END))
 
 
 @lru_cache(maxsize=1)

@@ -60,6 +60,16 @@ def test_packed_ids_are_the_tokenizers(spark):
         assert ends[-1] & (ends[-1] - 1) == 0 or packing.CAPACITY * 63 / 64 <= ends[-1] <= packing.CAPACITY
 
 
+def test_added_tokens_keep_their_ids():
+    """The texts are made up to hold the tokenizer's own marks."""
+    with open(packing.tokenizer_file(), encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    texts = ["One", "a<|endoftext|>b", "x <|startoftext|> É", "<|ENDOFTEXT|>", "<|endof", "text|>", None, "<|endoftext|><|startoftext|>"]
+    found = [ids.tolist() for ids in words.encode(pa.array(texts))]
+    assert found == [[*words.any.encode(t or "", add_special_tokens=False).ids, packing.END] for t in texts]
+    assert 49407 in found[1] and 49406 in found[2] and found[7] == [49407, 49406, packing.END]
+
+
 def test_shards_only_grow_into_new_subtrees(spark):
     docs = table(spark, [prose(i, 3) for i in range(3000)])
     rows = sharding.assign_shards(docs, sharding.even_tree(16), sharding.even_tree(17)).collect()
