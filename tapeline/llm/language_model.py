@@ -1,212 +1,216 @@
-"""A hierarchical Pitman-Yor model of words after a context.
-
-Every context has a restaurant whose customers are the words that follow it
-and whose dishes are common words, with one dish for all others.  All contexts
-share a parent restaurant, which serves a customer for each of their tables.
-The context of a word is the last very common word before it, which tells the
-language and kind of text.  Seats are sampled by Gibbs sweeps, and predictions
-are averaged over the sweeps.
-
-Less common words share their dish by their counts; what is set aside there for
-new tables is the chance of a word never seen.
+"""A hierarchical Pitman-Yor model of words after the word before them.
+
+Every word has a restaurant whose customers are the words that follow it, each
+served its own dish.  All of them share a parent restaurant, which serves a
+customer for each of their tables, and where any word never seen is one more
+dish.  Seats are sampled by Gibbs sweeps and averaged over them.
+
+What couples the seats is drawn first in each sweep: a gamma variable for each
+restaurant, given its tables, and the parent's chances of all dishes, given
+theirs.  Given those, the customers of one dish in one restaurant are seated
+independently of all others, so the seats are a table that any number of tasks
+can work on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm.rows import fields
-from tapeline.llm.words import CHUNK_BYTES, SPACED, words_of
+from tapeline.llm.rows import fields, tidy
+from tapeline.llm.words import SPACED, words_of
 from tapeline.session import new_work_dir
 from tapeline.sources.tables import read_table
 
-#: Most frequent words: as contexts, as dishes of their own, and with counts in every task.
-CONTEXTS, DISHES, HELD = 128, 1 << 15, 1 << 18
-
 #: Gibbs sweeps, and how many of them come before the first that counts.
 SWEEPS, UNUSED = 12, 4
 
+#: Seatings proposed for each dish of a restaurant in a sweep.
+PROPOSALS = 2
+
 STRENGTH = 1.0
 
-#: Key of the end of a text, which counts as a word.
+#: Key of the end of a text, which counts as a word and stands before each text too.
 END = 0
 
+#: Bytes of text whose pairs of words are counted together.
+CHUNK = 1 << 20
+
 
-def seated(customers: np.ndarray, elsewhere: np.ndarray, prior: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables that each dish gets when its customers are seated anew.
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function of positive numbers, by Stirling's series from x + 8."""
+    y = x + 8
+    below = np.prod([x + i for i in range(8)], axis=0)
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(below)
 
-    ``elsewhere`` is the number of tables with other dishes in the same
-    restaurant.  A customer opens a table with a chance in proportion to
-    (strength + discount * tables) * prior, and joins one in proportion to the
-    customers there less a discount for each table.  Customers come in groups
-    of up to an eighth of those seated, who see the same chance.
+
+def tables_of(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """How many tables a Pitman-Yor process seats so many customers at.
+
+    The first customer's table takes a beta-distributed part of the others;
+    those left are seated by the same process with more strength.
     """
-    tables = np.minimum(customers, 1)
-    at = np.flatnonzero(customers > 1)
-    n, t, rest, p, total = np.ones(len(at), np.int64), tables[at], elsewhere[at], prior[at], customers[at]
+    tables = np.zeros(len(customers), np.int64)
+    at, left, strength = np.arange(len(customers)), customers, strength
     while len(at):
-        new = (STRENGTH + discount * (rest + t)) * p
-        group = np.minimum(np.maximum(1, n // 8), total - n)
-        t = t + rng.binomial(group, np.clip(new / (new + n - discount * t), 0, 1))
-        n = n + group
-        full = n >= total
-        if full.any():
-            tables[at[full]] = t[full]
-            at, n, t, rest, p, total = (x[~full] for x in (at, n, t, rest, p, total))
+        tables[at] += 1
+        left = left - 1
+        left = left - rng.binomial(left, rng.beta(1 - discount, strength + discount))
+        more = left > 0
+        at, left, strength = at[more], left[more], strength[more] + discount
     return tables
 
 
+def reseated(customers: np.ndarray, tables: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """A Metropolis-Hastings step for the number of tables of each dish.
+
+    A seating's chance is in proportion to ``weight`` to the power of its
+    tables, times the ways to seat the customers.  Proposals come from a
+    process that has the same ways, with a strength that makes about as many
+    tables, so only the weights are left to compare.
+    """
+    above = weight
+    for _ in range(10):
+        above = weight * ((above + (1 - discount) / 2) / (above + customers - (1 + discount) / 2)) ** discount
+    above = np.maximum(above, 1e-12)  # strength + discount
+    x = above / discount - 1
+    proposed = tables_of(customers, above - discount, discount, rng)
+    gain = (proposed - tables) * np.log(weight / discount) + log_gamma(np.maximum(x + tables, 1e-12)) - log_gamma(np.maximum(x + proposed, 1e-12))
+    return np.where(np.log(1 - rng.random(len(tables))) < gain, proposed, tables)
+
+
 def discount_of(ones: float, twos: float) -> float:
     """The usual estimate from the numbers of dishes with one and two customers."""
     return min(0.95, max(0.05, ones / max(1.0, ones + 2 * twos)))
 
 
-def predictions(context: np.ndarray, dish: np.ndarray, customers: np.ndarray, contexts: int, dishes: int, seed: int = 0) -> np.ndarray:
-    """The chance of each dish in each context, averaged over Gibbs sweeps.
+def pairs_in(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, word before and word of every word and text end, some texts at a time."""
+    for w in words_of(texts, SPACED, CHUNK):
+        key = np.insert(w.hash.view(np.int64), w.first[1:], END)
+        yield w.row + np.repeat(np.arange(len(w.first) - 1), np.diff(w.first) + 1), np.concatenate([[END], key[:-1]]), key
 
-    The first three arrays say how often a dish was served in a context.
-    """
-    rng = np.random.default_rng(seed)
-    flat = np.full(dishes, 1 / dishes)
-    discount = discount_of((customers == 1).sum(), (customers == 2).sum())
-    guests = STRENGTH + np.bincount(context, customers, contexts)
-    tables, above = np.minimum(customers, 1), np.ones(dishes, np.int64)
-    own, shared, parent = np.zeros(len(dish)), np.zeros(contexts), np.zeros(dishes)
-    for sweep in range(SWEEPS):
-        sent = np.bincount(dish, tables, dishes).astype(np.int64)
-        above = seated(sent, above.sum() - above, flat, discount, rng)
-        root = (sent - discount * above + (STRENGTH + discount * above.sum()) * flat) / (STRENGTH + sent.sum())
-        here = np.bincount(context, tables, contexts).astype(np.int64)
-        tables = seated(customers, here[context] - tables, root[dish], discount, rng)
-        if sweep >= UNUSED:
-            own += (customers - discount * tables) / guests[context]
-            shared += (STRENGTH + discount * np.bincount(context, tables, contexts)) / guests
-            parent += root
-    kept = SWEEPS - UNUSED
-    out = np.outer(shared / kept, parent / kept)
-    out[context, dish] += own / kept
-    return out
-
-
-def tokens(texts: pa.Array, chunk: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, keys of all words with each text's end, and where each text starts."""
-    for w in words_of(texts, SPACED, chunk):
-        yield w.row, np.insert(w.hash.view(np.int64), w.first[1:], END), w.first + np.arange(len(w.first))
 
+def counted(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of some columns, and how often each occurs."""
+    order = np.lexsort(columns)
+    columns = [c[order] for c in columns]
+    new = np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
+    return [c[new] for c in columns], np.diff(np.append(new, len(order)))
 
-@dataclass
-class Common:
-    """The most frequent words: sorted keys, counts, and ranks by frequency."""
-
-    key: np.ndarray
-    n: np.ndarray
-    rank: np.ndarray
-
-    def find(self, key: np.ndarray) -> np.ndarray:
-        """Where each word is held, or -1."""
-        if not len(self.key):
-            return np.full(len(key), -1)
-        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        return np.where(self.key[at] == key, at, -1)
-
-    def cells(self, at: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Context and dish of each word; the last of both stands for none and for other words."""
-        rank = np.where(at >= 0, self.rank[at] if len(self.rank) else DISHES, DISHES)
-        here = np.arange(len(at))
-        last = np.maximum.accumulate(np.where(rank < CONTEXTS, here, -1))
-        before = np.concatenate([[-1], last[:-1]])
-        begun = before >= np.repeat(first[:-1], np.diff(first))
-        return np.where(begun, rank[before], CONTEXTS), np.minimum(rank, DISHES)
+
+def count_pairs(docs: DataFrame, text: str) -> DataFrame:
+    """How often each word (``key``) follows each other (``context``, ``n``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, context, key in pairs_in(batch.column(0)):
+                pair, n = counted(context, key)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, pair), pa.array(n)], ["context", "key", "n"])
+
+    return docs.select(docs[text]).mapInArrow(tidy(run), fields("context long, key long, n long")).groupBy("context", "key").agg(F.sum("n").alias("n"))
+
+
+def sampled(df: DataFrame, added: str, seed: int, draw: Callable[..., list[np.ndarray]]) -> DataFrame:
+    """``df`` and columns that ``draw`` gives from a random generator and the columns by name."""
+    names = [*df.columns, *(f.split()[0] for f in added.split(", "))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng((seed, TaskContext.get().partitionId()))
+        for batch in batches:
+            new = draw(rng, {n: c.to_numpy(zero_copy_only=False) for n, c in zip(names, batch.columns)})
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, new)], names)
+
+    schema = ", ".join(f"{n} {t}" for n, t in df.dtypes)
+    return df.mapInArrow(tidy(run), fields(f"{schema}, {added}"))
+
+
+def with_tables(words: DataFrame, seats: DataFrame, tables: Column) -> DataFrame:
+    """``words`` with the tables of ``seats`` added: in a word's restaurant (``own``), and with it as dish (``sent``)."""
+    zero = F.lit(0).cast("long")
+    roles = F.array(F.struct(F.col("context").alias("key"), zero.alias("n"), tables.alias("own"), (tables * 0).alias("sent")), F.struct("key", zero.alias("n"), (tables * 0).alias("own"), tables.alias("sent")))
+    every = words.select("key", "n", "own", "sent").union(seats.select(F.inline(roles)))
+    return every.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "own", "sent")])
 
 
 @dataclass
 class Model:
-    """``words`` has each word's count (``key``, ``n``); ``log_chance`` is by context and dish."""
+    """Mean numbers of tables: of each pair of words (``context``, ``key``, ``n``, ``tables``),
+    and of each word (``key``, ``n``, ``own``, ``sent``)."""
 
+    pairs: DataFrame
     words: DataFrame
-    common: Common
-    log_chance: np.ndarray
     tokens: int
     distinct: int
-    others: int
-    distinct_others: int
+    sent: float
     discount: float
 
     def base(self, n: Column) -> Column:
         """log10 probability with one added to every count."""
         return F.log10((n + 1) / float(self.tokens + self.distinct + 1))
 
-    def among_others(self, n: Column) -> Column:
-        """log10 probability of a less common word, or of a new one, given that it is one."""
-        new = STRENGTH + self.discount * self.distinct_others
-        return F.log10(F.when(n > 0, n - self.discount).otherwise(new) / (STRENGTH + self.others))
-
-
-def count_words(docs: DataFrame, text: str) -> DataFrame:
-    """How often each word occurs (``key``, ``n``); a text's end is a word too."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, key, _ in tokens(batch.column(0), 2 << 20):
-                key, n = np.unique(key, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+    def chances(self, pairs: DataFrame) -> DataFrame:
+        """Each pair (``context``, ``key``) with the word's count ``n`` and ``chance`` after the context."""
+        before = self.words.select(F.col("key").alias("context"), F.col("n").alias("guests"), "own")
+        found = pairs.select("context", "key").join(self.pairs.withColumnRenamed("n", "served"), ["context", "key"], "left")
+        found = found.join(before, "context", "left").join(self.words.select("key", "n", "sent"), "key", "left")
+        d, zero = self.discount, F.lit(0.0)
+        parent = F.coalesce(F.col("sent") - d, F.lit(STRENGTH + d * self.distinct)) / (STRENGTH + self.sent)
+        own, shared = F.coalesce(F.col("served") - d * F.col("tables"), zero), STRENGTH + d * F.coalesce("own", zero)
+        chance = (own + shared * parent) / (STRENGTH + F.coalesce("guests", zero))
+        return found.select("context", "key", F.coalesce("n", F.lit(0)).alias("n"), chance.alias("chance"))
+
+
+def learn(docs: DataFrame, text: str = "text", seed: int = 0) -> Model:
+    """Count which words follow which, and seat the customers."""
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "language-model")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    pairs = stored(count_pairs(docs, text), "pairs")
+    ones, twos = (x or 0 for x in pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    discount = discount_of(ones, twos)
+    # A single customer has one table in every sweep.
+    alone = pairs.where("n = 1")
+    counts = pairs.groupBy("key").agg(F.sum("n").alias("n")).select("key", "n", F.lit(0).cast("long").alias("own"), F.lit(0).cast("long").alias("sent"))
+    words = stored(with_tables(counts, alone, F.lit(1).cast("long")), "words")
+    tokens, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
+    seats = pairs.where("n > 1").select("context", "key", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("total"))
+    # Words of single customers only have the same tables in every sweep; their shares are drawn as one.
+    moving = stored(words.join(seats.select(F.explode(F.array("context", "key")).alias("key")).distinct(), "key", "left_semi"), "moving-words")
+    rest = words.agg(F.sum("sent")), moving.agg(F.sum("sent"))
+    fixed = (rest[0].first()[0] or 0) - (rest[1].first()[0] or 0) - discount * (distinct - moving.count())
+    rng = np.random.default_rng(seed)
 
-    return docs.select(docs[text]).mapInArrow(run, fields("key long, n long")).groupBy("key").agg(F.sum("n").alias("n"))
+    def draw(rng: np.random.Generator, c: dict[str, np.ndarray]) -> list[np.ndarray]:
+        return [rng.gamma(STRENGTH / discount + c["own"]), rng.gamma(c["sent"] - discount)]
 
+    for sweep in range(SWEEPS):
+        now = stored(sampled(with_tables(moving, seats, F.col("tables")), "size double, share double", 2 * sweep, draw), f"words-{sweep}")
+        whole = (now.agg(F.sum("share")).first()[0] or 0.0) + rng.gamma(STRENGTH + discount * distinct + fixed)
+        scale, kept = discount / whole, int(sweep >= UNUSED)
 
-def count_cells(docs: DataFrame, text: str, common: Common) -> DataFrame:
-    """How often each dish is served in each context (``cell``, ``n``)."""
-    sent = docs.sparkSession.sparkContext.broadcast(common)
+        def seat(rng: np.random.Generator, c: dict[str, np.ndarray], scale: float = scale, kept: int = kept) -> list[np.ndarray]:
+            tables, weight = c["before"], np.maximum(c["size"] * c["share"] * scale, 1e-300)
+            for _ in range(PROPOSALS):
+                tables = reseated(c["n"], tables, weight, discount, rng)
+            return [tables, c["past"] + kept * tables]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CONTEXTS + 1) * (DISHES + 1), np.int64)
-        for batch in batches:
-            for _, key, first in tokens(batch.column(0)):
-                context, dish = sent.value.cells(sent.value.find(key), first)
-                cell, n = np.unique(context * (DISHES + 1) + dish, return_counts=True)
-                total[cell] += n
-        used = np.flatnonzero(total)
-        for at in range(0, len(used), 1 << 16):
-            cell = used[at : at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
-
-    return docs.select(docs[text]).mapInArrow(run, fields("cell long, n long")).groupBy("cell").agg(F.sum("n").alias("n"))
-
-
-def learn(docs: DataFrame, text: str = "text") -> Model:
-    """Count all words and what follows which context, and seat the customers."""
-    folder = new_work_dir(docs.sparkSession, "language-model")
-    count_words(docs, text).write.parquet(folder)
-    words = docs.sparkSession.read.parquet(folder)
-    # How many words occur how often: far fewer rows than words.
-    spread = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    often, many = spread["n"].to_numpy(), spread["count"].to_numpy()
-    n_tokens, distinct = int((often * many).sum()), int(many.sum())
-    enough = int(np.searchsorted(np.cumsum(many), HELD, side="right"))
-    top = words.where(F.col("n") >= (int(often[enough - 1]) if enough else 2**62)).toArrow()  # at most HELD
-    key, n = top["key"].to_numpy(), top["n"].to_numpy()
-    order = np.lexsort((key, -n))
-    rank = np.empty(len(key), np.int64)
-    rank[order] = np.arange(len(key))
-    at = np.argsort(key)
-    common = Common(key[at], n[at], rank[at])
-    # At most (CONTEXTS + 1) * (DISHES + 1) cells.
-    cells = count_cells(docs, text, common).toArrow()
-    context, dish = np.divmod(cells["cell"].to_numpy(), DISHES + 1)
-    chance = predictions(context, dish, cells["n"].to_numpy(), CONTEXTS + 1, DISHES + 1)
-    others = n_tokens - int(n[order[:DISHES]].sum())
-    # Where every word has a dish of its own, none is less common and only new words are left.
-    discount = discount_of(*(int(many[often == k].sum()) for k in (1, 2))) if distinct > DISHES else 0.5
-    return Model(words, common, np.log10(chance).astype(np.float32), n_tokens, distinct, others, max(0, distinct - DISHES), discount)
-
-
-SCORED = "id long, key long, times long, n_tokens long, n_known long, base_score double, score double"
+        joined = seats.withColumnsRenamed({"tables": "before", "total": "past"})
+        joined = joined.join(now.select(F.col("key").alias("context"), "size"), "context").join(now.select("key", "share"), "key")
+        seats = stored(sampled(joined, "tables long, total long", 2 * sweep + 1, seat).select("context", "key", "n", "tables", "total"), f"seats-{sweep}")
+    mean = F.col("total") / (SWEEPS - UNUSED)
+    words = stored(with_tables(words, seats, mean), "mean-words")
+    every = seats.select("context", "key", "n", mean.alias("tables")).union(alone.select("context", "key", "n", F.lit(1.0)))
+    return Model(every, words, tokens, distinct, words.agg(F.sum("sent")).first()[0] or 0.0, discount)
 
 
 def score_texts(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,41 +220,18 @@ def score_texts(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str
     all words never seen count as one.  Null and empty texts are an end alone.
     Rows that share an id count as parts of one document, as do those without.
     """
-    held, total = model.common, float(model.tokens + model.distinct + 1)
-    base = np.log10((held.n + 1) / total)
-    other = np.where(held.rank < DISHES, 0.0, np.log10(np.maximum(held.n - model.discount, 1e-9) / (STRENGTH + model.others)))
-    sent = docs.sparkSession.sparkContext.broadcast((held, np.append(base, 0.0), np.append(other, 0.0), model.log_chance))
-    names = [f.split()[0] for f in SCORED.split(", ")]
-    sums = lambda x, first: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, base, other, log_chance = sent.value
         for batch in batches:
-            for lo, key, first in tokens(batch.column(1)):
-                ids = batch.column(0).slice(lo, len(first) - 1)
-                at = held.find(key)
-                score = log_chance[held.cells(at, first)] + other[at]  # the last entry is for words not held
-                own = [np.diff(first), sums(at >= 0, first), sums(base[at], first), sums(score.astype(float), first)]
-                none = pa.nulls(len(ids), pa.int64())
-                yield pa.RecordBatch.from_arrays([ids, none, none, *map(pa.array, own)], names)
-                rare = np.flatnonzero(at < 0)
-                if len(rare):
-                    row = np.searchsorted(first, rare, side="right") - 1
-                    order = np.lexsort((row, key[rare]))
-                    row, word = row[order], key[rare[order]]
-                    new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (word[1:] != word[:-1])]))
-                    columns = [ids.take(pa.array(row[new])), pa.array(word[new]), pa.array(np.diff(np.append(new, len(row))))]
-                    yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(new), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
-
-    scored = docs.select(docs[doc_id].cast("long").alias("id"), docs[text]).mapInArrow(run, fields(SCORED))
-    # Only words beyond the held ones need their counts joined.
-    n, times = F.coalesce("n", F.lit(0)), F.col("times")
-    rest = scored.where("key is not null").join(model.words, "key", "left").select(
-        "id", F.lit(0).cast("long").alias("n_tokens"), F.when(n > 0, times).otherwise(0).alias("n_known"),
-        (times * model.base(n)).alias("base_score"), (times * model.among_others(n)).alias("score"),
-    )
-    parts = scored.where("key is null").select(*rest.columns).union(rest)
-    return parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in rest.columns[1:]]).withColumnRenamed("id", doc_id)
+            for row, context, key in pairs_in(batch.column(1)):
+                (row, context, key), times = counted(row, context, key)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *map(pa.array, (context, key, times))], ["id", "context", "key", "times"])
+
+    seen = docs.select(docs[doc_id].cast("long").alias("id"), docs[text]).mapInArrow(tidy(run), fields("id long, context long, key long, times long"))
+    times, n = F.col("times"), F.col("n")
+    sums = {"n_tokens": times, "n_known": F.when(n > 0, times).otherwise(0), "base_score": times * model.base(n), "score": times * F.log10("chance")}
+    scored = seen.join(model.chances(count_pairs(docs, text)), ["context", "key"])
+    return scored.groupBy("id").agg(*[F.sum(x).alias(name) for name, x in sums.items()]).withColumnRenamed("id", doc_id)
 
 
 def held_out(doc_id: Column, parts: int = 7, part: int = 2) -> Column:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tapeline.llm import fingerprint, language_model, near_duplicates, packing, quality, sharding
+from tapeline.llm.words import hashed
 
 from .rows import CLASHING, SPACED, WORDS, lowered, odd_texts, prose, table
 
@@ -122,8 +123,7 @@ def test_quality_on_held_out_texts(spark):
     assert quality.with_grades(docs, quality.fit_on(docs, ratings.where("false"), 3)).count() == 900
 
 
-def test_language_model_counts_and_beats_word_counts(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "HELD", 20)  # so that some words' counts are joined
+def test_language_model_counts_and_beats_word_counts(spark):
     halves = [WORDS[:20], WORDS[20:]]
     texts = [" ".join(np.random.default_rng(i).choice(halves[i % 2], 60)) for i in range(200)] + ["", None, "neverseen neverseen"]
     docs = table(spark, texts)
@@ -141,10 +141,30 @@ def test_language_model_counts_and_beats_word_counts(spark, monkeypatch):
     assert language_model.score_texts(docs, nothing).where("n_known = 0 and score <= 0").count() == len(texts)
 
 
-def test_predictions_sum_to_one():
-    context, dish = np.array([0, 0, 1, 1, 1]), np.array([0, 1, 1, 2, 3])
-    chance = language_model.predictions(context, dish, np.array([9, 1, 4, 1000, 1]), 3, 5)
-    assert np.allclose(chance.sum(1), 1) and (chance > 0).all()
+def test_predictions_sum_to_one_after_every_word(spark):
+    """Rare words have a restaurant too: what follows them is likelier after them."""
+    texts = [f"rare{i} then{i} " * 3 + prose(i, 30) for i in range(20)]
+    model = language_model.learn(table(spark, texts))
+    words = model.words.select("key").union(spark.createDataFrame([(12345,)], "key long"))  # and one never seen
+    every = model.chances(words.withColumnRenamed("key", "context").crossJoin(words)).toPandas()
+    assert np.allclose(every.groupby("context")["chance"].sum(), 1) and (every["chance"] > 0).all()
+    key = {w: int(hashed(w.encode()).view(np.int64)) for w in ("rare3", "then3", "rare4")}
+    chance = every.set_index(["context", "key"])["chance"]
+    assert chance[key["rare3"], key["then3"]] > 10 * chance[key["rare4"], key["then3"]]
+
+
+def test_seats_follow_their_chances():
+    """Against all ways to seat a few customers, counted one after the other."""
+    rng, discount = np.random.default_rng(5), 0.6
+    for n, weight in ((2, 0.3), (7, 0.05), (7, 2.0), (40, 5.0)):
+        ways = np.array([0.0, 1.0])
+        for k in range(1, n):
+            ways = np.append(ways * (k - discount * np.arange(len(ways))), 0) + np.append(0, ways)
+        chance = ways * weight ** np.arange(n + 1)
+        tables = np.ones(20_000, np.int64)
+        for _ in range(30):
+            tables = language_model.reseated(np.full(20_000, n), tables, np.full(20_000, weight), discount, rng)
+        assert np.abs(np.bincount(tables, minlength=n + 1) / 20_000 - chance / chance.sum()).max() < 0.02
 
 
 def test_words_of_sliced_columns():
