@@ -15,6 +15,12 @@ Commands:
   (``--once`` to process what is there and stop).
 * ``compact``  -- rewrite both stored tables without overwritten, repeated
   or expired rows and print the report.
+* ``compact-stream`` -- the same for the tables that ``ingest`` writes
+  (``--source``); readers follow at once.  ``ingest`` does so by itself.
+* ``upsert``   -- merge the stream's trades (``--source``) into the stored ones.
+* ``rescore``  -- score stored comments anew with the current lexicon.
+* ``refresh``  -- tag and score stored comments anew.
+* With ``--out`` equal to ``--tables``, later commands read the new tables.
 * ``dashboard`` -- publish the per-ticker dashboard summary; with
   ``--every`` keep refreshing it on that interval.
 """
@@ -31,6 +37,8 @@ from tapeline.plans import messages, stored, streams, text
 from tapeline.session import build_session
 from tapeline.sources import writers as W
 from tapeline.sources.tables import read_table
+from tapeline.streaming import compaction
+from tapeline.streaming.ingest import read_trades, start_ingest
 
 
 def produce(spark: SparkSession, tables: str, out: str) -> None:
@@ -53,12 +61,11 @@ def backfill(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def ingest(spark: SparkSession, tables: str, source: str, out: str, checkpoint: str, once: bool) -> None:
-    """Run the ingest stream (once, or every five seconds)."""
-    from tapeline.streaming.ingest import start_ingest
-
+    """Run the ingest stream (once, or every five seconds), compacting its tables from time to time."""
+    upkeep = compaction.Upkeep(spark, f"{out}/tables")
     query = start_ingest(
         spark, source, f"{out}/tables", read_table(spark, tables, "ticker_names"), read_table(spark, tables, "lexicon"),
-        checkpoint, trigger="available-now" if once else "5 seconds",
+        checkpoint, trigger="available-now" if once else "5 seconds", after_batch=upkeep.after_batch,
     )
     query.awaitTermination()
 
@@ -72,6 +79,30 @@ def compact(spark: SparkSession, tables: str, out: str) -> None:
     report.show(truncate=False)
 
 
+def compact_stream(spark: SparkSession, tables_root: str) -> None:
+    """Compact the ingest stream's tables; print the report and the folders that readers no longer open."""
+    done = compaction.compact(spark, tables_root, datetime.now(timezone.utc))
+    spark.createDataFrame(done.report, compaction.REPORT).show(truncate=False)
+    print("replaced:", *done.replaced, sep="\n  ")
+
+
+def upsert(spark: SparkSession, tables: str, source: str, out: str) -> None:
+    """Merge the trades of an ingest stream's tables into the stored trades."""
+    streams.merge_trades_into(f"{out}/stored_trades", read_table(spark, tables, "stored_trades"), read_trades(spark, source))
+
+
+def rescore(spark: SparkSession, tables: str, out: str) -> None:
+    """Score stored comments anew and say how many changed."""
+    stored_comments, lexicon = read_table(spark, tables, "stored_comments"), read_table(spark, tables, "lexicon")
+    text.rescore_comments_into(f"{out}/stored_comments", stored_comments, lexicon, datetime.now(timezone.utc)).groupBy("changed").count().show()
+
+
+def refresh(spark: SparkSession, tables: str, out: str) -> None:
+    """Tag and score stored comments anew."""
+    known = (read_table(spark, tables, name) for name in ("stored_comments", "ticker_names", "lexicon"))
+    text.refresh_comments_into(f"{out}/stored_comments", *known, datetime.now(timezone.utc))
+
+
 def dashboard(spark: SparkSession, tables: str, out: str, every: str | None, checkpoint: str | None, source: str | None = None) -> None:
     """Publish the dashboard summary as of now, once or on an interval.
 
@@ -97,13 +128,16 @@ def dashboard(spark: SparkSession, tables: str, out: str, every: str | None, che
     query.awaitTermination()
 
 
+COMMANDS = ["produce", "validate-frames", "backfill", "ingest", "compact", "compact-stream", "upsert", "rescore", "refresh", "dashboard"]
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line and run one command."""
     parser = argparse.ArgumentParser(prog="tapeline")
-    parser.add_argument("command", choices=["produce", "validate-frames", "backfill", "ingest", "compact", "dashboard"])
+    parser.add_argument("command", choices=COMMANDS)
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="folder for outputs")
-    parser.add_argument("--source", help="folder of message files (ingest) or of the stream's tables (dashboard)")
+    parser.add_argument("--source", help="folder of message files (ingest) or of the stream's tables (compact-stream, upsert, dashboard)")
     parser.add_argument("--checkpoint", help="checkpoint folder (ingest, dashboard refresh)")
     parser.add_argument("--once", action="store_true", help="process available input and stop (ingest)")
     parser.add_argument("--every", help="refresh interval, e.g. '5 seconds' (dashboard)")
@@ -122,6 +156,14 @@ def main(argv: list[str] | None = None) -> int:
         ingest(spark, args.tables, args.source, args.out, args.checkpoint, args.once)
     elif args.command == "compact":
         compact(spark, args.tables, args.out)
+    elif args.command in ("compact-stream", "upsert"):
+        if not args.source:
+            parser.error(f"{args.command} needs --source")
+        compact_stream(spark, args.source) if args.command == "compact-stream" else upsert(spark, args.tables, args.source, args.out)
+    elif args.command == "rescore":
+        rescore(spark, args.tables, args.out)
+    elif args.command == "refresh":
+        refresh(spark, args.tables, args.out)
     else:
         dashboard(spark, args.tables, args.out, args.every, args.checkpoint, args.source)
     return 0

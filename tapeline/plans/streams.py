@@ -22,6 +22,7 @@ from tapeline.sources import writers as W
 from tapeline.sources.tables import read_table, table_path
 from tapeline.streaming import aggregates as A
 from tapeline.streaming import ingest as I
+from tapeline.streaming.compaction import Upkeep
 
 #: Folders of finished runs, by job and by the files that it read.
 _RUNS: dict[tuple, str] = {}
@@ -138,22 +139,21 @@ def table_summary(spark: SparkSession, tables_root: str) -> DataFrame:
     )
 
 
-def upsert_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored trades merged with the stream's trades, last write per key."""
-    existing = read_table(spark, folder, "stored_trades").select(*K.TRADE_COLUMNS)
-    incoming = I.read_trades(spark, ingest(spark, folder)).select(*K.TRADE_COLUMNS)
-    return K.upsert(existing, incoming, K.TRADE_KEY, K.trade_order())
+def merge_trades_into(table_root: str, existing: DataFrame, incoming: DataFrame) -> str:
+    """Publish ``existing`` trades merged with ``incoming`` ones as the table at ``table_root``.
 
+    Readers switch to the merged table whole.  ``existing`` may be the table's
+    current version; merging the same rows again yields the same rows.
+    """
+    columns = K.TRADE_COLUMNS
+    return W.publish(K.upsert(existing.select(*columns), incoming.select(*columns), K.TRADE_KEY, K.trade_order()), table_root)
 
-def merge_trades_into(spark: SparkSession, table_root: str, incoming: DataFrame) -> str:
-    """Merge ``incoming`` into the published trades table at ``table_root``.
 
-    The merged table is published as a new version, so readers switch to it
-    whole; merging the same rows again yields the same rows.
-    """
-    existing = W.read_published(spark, table_root).select(*K.TRADE_COLUMNS)
-    merged = K.upsert(existing, incoming.select(*K.TRADE_COLUMNS), K.TRADE_KEY, K.trade_order())
-    return W.publish(merged, table_root)
+def upsert_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trades merged with the stream's trades, last write per key, as published for readers."""
+    out = new_work_dir(spark, "merged")
+    merge_trades_into(f"{out}/stored_trades", read_table(spark, folder, "stored_trades"), I.read_trades(spark, ingest(spark, folder)))
+    return read_table(spark, out, "stored_trades")
 
 
 # -- compaction --------------------------------------------------------------------------
@@ -195,6 +195,24 @@ def compact_stored_tables(spark: SparkSession, folder: str, as_of: datetime | st
     )
 
 
+def compact_stream_tables(spark: SparkSession, folder: str, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the ingest stream over ``folder``, compact the tables it wrote, and report what is left of each.
+
+    The stream's own folders are removed once replaced, as nobody else reads them.
+    """
+    prepare(spark)
+    work = new_work_dir(spark, "compacted-stream")
+    upkeep = Upkeep(spark, f"{work}/tables", grace_seconds=0)
+    query = I.start_ingest(
+        spark, _source(folder), f"{work}/tables", read_table(spark, folder, "ticker_names"), read_table(spark, folder, "lexicon"),
+        f"{work}/checkpoint", trigger="available-now", after_batch=upkeep.after_batch,
+    )
+    query.awaitTermination()
+    report = upkeep.compact(as_of)
+    upkeep.clean()
+    return report
+
+
 # -- streaming aggregates ------------------------------------------------------------------
 
 

@@ -12,7 +12,9 @@ from tapeline.operators import enrich as E
 from tapeline.operators import keyed as K
 from tapeline.operators import sentiment as S
 from tapeline.operators import tickers as TK
+from tapeline.session import new_work_dir, timestamp_lit
 from tapeline.sources import feeds
+from tapeline.sources import writers as W
 from tapeline.sources.tables import load_lexicon, load_tickers, read_table, table_path
 
 
@@ -171,36 +173,57 @@ def submission_sentiment_by_ticker(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def rescore_live_comments(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
-    """Old and new body score of every live comment row."""
-    live = K.live_comments(read_table(spark, folder, "stored_comments"), as_of)
-    scored = S.attach_scores(live, [("body", "new_score")], _lexicon(spark, folder))
+def rescore_comments_into(
+    table_root: str, stored: DataFrame, lexicon: DataFrame, as_of: datetime | str | None = None, written_at: datetime | str | None = None
+) -> DataFrame:
+    """Score every live comment's body anew and publish the table at ``table_root`` with the new scores.
+
+    Rows whose score changed keep their key and are written at ``written_at``
+    (default: ``as_of``), which starts their retention again.  Rows written
+    after ``as_of`` stay as they are.  Returns each row's old and new score.
+    """
+    spark, columns = stored.sparkSession, stored.columns
+    scores = f"{new_work_dir(spark, 'scores')}/comments"
+    live = K.live_comments(stored, as_of)
+    S.attach_scores(live, [("body", "new_score")], lexicon).write.parquet(scores)
     old = F.col("body_sentiment_score")
-    return scored.select(
-        "ticker",
-        "created_utc",
-        "id",
-        old.alias("old_score"),
-        "new_score",
-        (old.isNull() | (F.abs(old - F.col("new_score")) > F.lit(0.0001))).alias("changed"),
-    )
+    scored = spark.read.parquet(scores).withColumn("changed", old.isNull() | (F.abs(old - F.col("new_score")) > F.lit(0.0001)))
+    new = {
+        "body_sentiment_score": F.when(F.col("changed"), F.col("new_score")).otherwise(old),
+        "written_at": F.when(F.col("changed"), timestamp_lit(as_of if written_at is None else written_at)).otherwise(F.col("written_at")),
+    }
+    later = stored.where(F.col("written_at") > timestamp_lit(as_of))
+    W.publish(scored.withColumns(new).select(*columns).unionByName(later), table_root)
+    return scored.select("ticker", "created_utc", "id", old.alias("old_score"), "new_score", "changed")
 
 
-def refresh_live_comments(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
-    """The live comments table with every comment tagged and scored anew.
+def rescore_live_comments(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Old and new body score of every live comment row; the rewritten table is published for readers."""
+    out = new_work_dir(spark, "rescored")
+    return rescore_comments_into(f"{out}/stored_comments", read_table(spark, folder, "stored_comments"), _lexicon(spark, folder), as_of)
+
+
+def refresh_comments_into(
+    table_root: str, stored: DataFrame, tickers: DataFrame, lexicon: DataFrame, as_of: datetime | str | None = None
+) -> None:
+    """Publish the table at ``table_root`` with every live comment tagged and scored anew.
 
     For use after the dictionary or the lexicon changed: rows of tickers that
-    a comment is no longer about are gone, those of new ones are there.
+    a comment is no longer about are gone, those of new ones are there.  Rows
+    written after ``as_of`` stay as they are.
     """
-    live = K.live_comments(read_table(spark, folder, "stored_comments"), as_of)
+    live = K.live_comments(stored, as_of)
     comments = K.latest_per_key(live, ["created_utc", "id"], [F.desc("written_at"), F.asc("ticker")])
     comments = comments.drop("ticker", "body_sentiment_score", "submissiontitle_sentiment_score", "submissionselftext_sentiment_score", "submission_tickers")
-    return E.enrich_comments(comments, _tickers(spark, folder), _lexicon(spark, folder))
+    later = stored.where(F.col("written_at") > timestamp_lit(as_of))
+    W.publish(E.enrich_comments(comments, tickers, lexicon).select(*stored.columns).unionByName(later), table_root)
 
 
-def rescored_rows(live_scored: DataFrame, written_at: datetime) -> DataFrame:
-    """Rewrites for changed rows: same key, new body score and write time."""
-    return live_scored.filter("changed").select("ticker", "created_utc", "id", "new_score", F.lit(written_at).alias("written_at"))
+def refresh_live_comments(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
+    """The live comments table after a refresh, as readers see it."""
+    out = new_work_dir(spark, "refreshed")
+    refresh_comments_into(f"{out}/stored_comments", read_table(spark, folder, "stored_comments"), _tickers(spark, folder), _lexicon(spark, folder), as_of)
+    return read_table(spark, out, "stored_comments").where(F.col("written_at") <= timestamp_lit(as_of)).select(*E.COMMENT_COLUMNS)
 
 
 def audit_stored_tickers(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:

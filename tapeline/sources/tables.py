@@ -1,8 +1,8 @@
 """Reading the raw and stored tables.
 
-Every table is Parquet, one dataset per name below a folder.  Reads are
-lazy: Catalyst prunes the columns a job uses and pushes its filters into
-the scan.
+Every table is Parquet, one dataset per name below a folder, or a published
+table of that name, which jobs that rewrite tables leave there.  Reads are lazy:
+Catalyst prunes the columns a job uses and pushes its filters into the scan.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.session import prepare
+from tapeline.sources.writers import current_version
 
 #: Tables this package reads.
 TABLES = (
@@ -33,9 +34,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
+    """Read table ``name`` from ``folder``.
+
+    That is the newest version published under ``<folder>/<name>``, or else
+    ``<folder>/<name>.parquet``.
+    """
     prepare(spark)
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(current_version(spark, os.path.join(folder, name)) or table_path(folder, name))
 
 
 def load_tickers(spark: SparkSession, path: str) -> DataFrame:

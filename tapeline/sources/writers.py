@@ -10,6 +10,8 @@ cluster store as on a local disk.
 * ``write_batch`` writes one micro-batch's rows as a new folder under
   its batch id; readers take the last write per key, so a replayed batch
   changes nothing.
+* ``replace_batches`` puts one compacted folder in the place of many batch
+  folders; readers take it and the batches written since.
 * ``append_avro`` adds new Avro container files to an archive; earlier
   files are never touched.
 """
@@ -19,6 +21,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +46,7 @@ TRADE_ARCHIVE_SCHEMA = json.dumps(
 )
 
 POINTER_PREFIX = "_VERSION-"
+COMPACTED_PREFIX = "_COMPACTED-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -79,14 +83,19 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     version = f"v-{stamp}"
     base = root.rstrip("/")
     df.write.mode("errorifexists").format(fmt).save(f"{base}/{version}")
+    _write_whole(spark, base, f"{POINTER_PREFIX}{stamp}", version)
+    return f"{base}/{version}"
+
+
+def _write_whole(spark: SparkSession, base: str, name: str, text: str) -> None:
+    """A small file that appears under its name only when it is complete."""
     fs, _ = _fs(spark, base)
-    tmp = _path(spark, f"{base}/._tmp-{stamp}")
+    tmp = _path(spark, f"{base}/._tmp-{name}")
     out = fs.create(tmp, False)
-    out.write(bytearray(version.encode("utf-8")))
+    out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, _path(spark, f"{base}/{POINTER_PREFIX}{stamp}")):
-        raise OSError(f"could not publish {version} under {base}")
-    return f"{base}/{version}"
+    if not fs.rename(tmp, _path(spark, f"{base}/{name}")):
+        raise OSError(f"could not write {name} under {base}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -131,20 +140,70 @@ def write_batch(
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
     """Batch folders under ``root`` whose write completed."""
     base = root.rstrip("/")
-    fs, p = _fs(spark, base)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch=") and fs.exists(_path(spark, f"{base}/{name}/_SUCCESS")):
-            out.append(f"{base}/{name}")
-    return sorted(out)
+    fs, _ = _fs(spark, base)
+    done = fs.globStatus(_path(spark, f"{base}/batch=*/_SUCCESS")) or []
+    return sorted(f"{base}/{found.getPath().getParent().getName()}" for found in done)
+
+
+@dataclass(frozen=True)
+class Files:
+    """The folders that make up a table written in batches, at one moment.
+
+    ``compacted`` stands for all batches up to the last compaction, whose names
+    are ``merged``; ``batches`` were written since.
+    """
+
+    compacted: str | None
+    merged: frozenset[str]
+    batches: list[str]
+
+    @property
+    def paths(self) -> list[str]:
+        return [*([self.compacted] if self.compacted else []), *self.batches]
+
+
+def table_files(spark: SparkSession, root: str) -> Files:
+    """What a reader of the table under ``root`` has to read now."""
+    base = root.rstrip("/")
+    batches = committed_batches(spark, base)
+    fs, _ = _fs(spark, base)
+    found = fs.globStatus(_path(spark, f"{base}/{COMPACTED_PREFIX}*")) or []
+    if not len(found):
+        return Files(None, frozenset(), batches)
+    stream = fs.open(max((f.getPath() for f in found), key=lambda p: p.getName()))
+    try:
+        known = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    merged = frozenset(known["merged"])
+    return Files(f"{base}/{known['folder']}", merged, [b for b in batches if b.rsplit("/", 1)[1] not in merged])
+
+
+def replace_batches(df: DataFrame, root: str, read: Files, fmt: str = "parquet") -> str:
+    """Let ``df`` stand for the folders ``read`` that it was made from.
+
+    The rows are written first; then a small file names them and the batches
+    they replace.  Readers see all of the old folders or the new one.
+    """
+    base = root.rstrip("/")
+    stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(fmt).save(f"{base}/compacted-{stamp}")
+    # Batches merged earlier are named again for as long as their folders are there.
+    there = {b.rsplit("/", 1)[1] for b in committed_batches(df.sparkSession, base)}
+    merged = there & (read.merged | {b.rsplit("/", 1)[1] for b in read.batches})
+    _write_whole(df.sparkSession, base, f"{COMPACTED_PREFIX}{stamp}", json.dumps({"folder": f"compacted-{stamp}", "merged": sorted(merged)}))
+    return f"{base}/compacted-{stamp}"
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling run has written itself."""
+    fs, path = _fs(spark, folder)
+    fs.delete(path, True)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """All committed batches under ``root`` as one DataFrame (may be empty)."""
-    paths = committed_batches(spark, root)
+    """All committed batches under ``root``, compacted or not, as one DataFrame (may be empty)."""
+    paths = table_files(spark, root).paths
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(paths)
