@@ -55,6 +55,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least.astype(np.uint16)
 
 
+#: Keys from here on are hashes of rows.
+HASHED = 1 << 62
+
+
 def index_keys(signatures: np.ndarray) -> np.ndarray:
     """For each signature, a key for each chunk without each of its values."""
     parts = signatures.reshape(len(signatures), -1, CHUNK).astype(np.int64)
@@ -228,10 +232,22 @@ def find_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return rows.join(firsts, "digest", "left").select(F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
-def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without those that repeat another with a smaller id."""
-    dropped = find_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+def without_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group of near-duplicates, that with the smallest id.
+
+    Rows without an id, and different texts that share one, are documents of
+    their own.  A repeated row stays once.
+    """
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[doc_id].cast("long").alias("id"), docs[text].alias("text"))
+    shared = rows.groupBy(F.col("id").alias("same")).count().where("count > 1").select("same")
+    # Ids that can't name a row give way to a hash of it, above all usual ids.
+    hashed = F.lit(HASHED) + F.pmod(F.xxhash64("id", "text"), F.lit(HASHED))
+    named = F.when(F.col("same").isNull() & F.col("id").isNotNull(), F.col("id")).otherwise(hashed)
+    keyed = rows.join(shared, F.col("id") == F.col("same"), "left").select("row", "text", named.alias("key"))
+    dropped = find_duplicates(keyed, "key").where("not kept").select("key")
+    left = keyed.select("row", "key").join(dropped, "key", "left_anti")
+    once = left.where(F.col("key") < HASHED).unionByName(left.where(F.col("key") >= HASHED).dropDuplicates(["key"]))
+    return once.select("row.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

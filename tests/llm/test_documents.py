@@ -36,6 +36,18 @@ def test_components_match_all_pairs(spark, monkeypatch):
     assert near_duplicates.find_duplicates(spark.createDataFrame([], CLASHING)).count() == 0
 
 
+def test_no_text_is_lost_with_its_copies(spark):
+    """Also if rows share an id or have none; columns keep their order and values."""
+    a, b, c = prose(8, 50), prose(9, 50), prose(10, 50)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, None), (4, c + " more"), (5, ""), (5, "")]
+    docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id long, key string")
+    kept = near_duplicates.without_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"] or "")[:99] for r in kept.collect()) == sorted(["", "", a[:99], b[:99], c[:99]])
+    plain = docs.where("doc_id > 2 and doc_id < 5").union(docs.sparkSession.createDataFrame([(c, 6, "y")], docs.schema))
+    assert sorted(r["doc_id"] for r in near_duplicates.without_duplicates(plain).collect()) == [3, 4]
+
+
 def test_signatures_within_the_bound_share_a_key():
     rng = np.random.default_rng(1)
     for apart in (0, 10, near_duplicates.MOST_APART):
