@@ -106,13 +106,15 @@ def refresh(spark: SparkSession, tables: str, out: str) -> None:
 def dashboard(spark: SparkSession, tables: str, out: str, every: str | None, checkpoint: str | None, source: str | None = None) -> None:
     """Publish the dashboard summary as of now, once or on an interval.
 
-    ``source`` is the folder of the ingest stream's tables; without it, the
-    stored tables in ``tables`` are read.
+    ``source`` is the folder of the ingest stream's tables; what the panels
+    show every five minutes is then recorded too.  Without it, the stored
+    tables in ``tables`` are read.
     """
 
     def snapshot(s: SparkSession) -> DataFrame:
         now = datetime.now(timezone.utc)
         if source:
+            streams.record_history(s, source, read_table(s, tables, "ticker_names"), f"{out}/dashboard_history", now)
             return streams.dashboard_of(s, source, read_table(s, tables, "ticker_names"), now)
         return stored.dashboard_snapshot(s, tables, now)
 

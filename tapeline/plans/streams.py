@@ -10,12 +10,13 @@ subscription) that keeps receiving messages.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators import keyed as K
+from tapeline.operators.history import STEP, panel_history
 from tapeline.plans import messages, stored
 from tapeline.session import DEFAULT_AS_OF, new_work_dir, prepare, timestamp_lit
 from tapeline.sources import writers as W
@@ -24,6 +25,11 @@ from tapeline.streaming import aggregates as A
 from tapeline.streaming import ingest as I
 from tapeline.streaming.compaction import Upkeep
 
+HISTORY_SCHEMA = (
+    "mark timestamp, ticker string, price double, price_time timestamp, price_change double, latest_score double, "
+    "avg_30m double, avg_60m double, avg_120m double, avg_480m double, comment_rows bigint"
+)
+
 #: Folders of finished runs, by job and by the files that it read.
 _RUNS: dict[tuple, str] = {}
 
@@ -111,6 +117,36 @@ def stream_dashboard(spark: SparkSession, folder: str, as_of: datetime | str = D
     return dashboard_of(spark, ingest(spark, folder), read_table(spark, folder, "ticker_names"), as_of)
 
 
+def history_of(spark: SparkSession, tables_root: str, tickers: DataFrame, start: datetime | str, stop: datetime | str) -> DataFrame:
+    """Dashboard panels at every whole five minutes of a period, from the tables that an ingest stream writes."""
+    trades = W.read_batches(spark, I.Tables(tables_root).trades, I.TRADE_LOG_SCHEMA)
+    comments = W.read_batches(spark, I.Tables(tables_root).comments, I.COMMENT_LOG_SCHEMA)
+    return panel_history(trades, comments, tickers, start, stop)
+
+
+def dashboard_history(
+    spark: SparkSession, folder: str, start: datetime | str = "2026-03-02 00:00:00", stop: datetime | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """What the dashboard showed every five minutes over a full ingest run, as a table."""
+    out = new_work_dir(spark, "history")
+    W.write_batch(history_of(spark, ingest(spark, folder), read_table(spark, folder, "ticker_names"), start, stop), out, 0)
+    return W.read_batches(spark, out, HISTORY_SCHEMA)
+
+
+def record_history(spark: SparkSession, tables_root: str, tickers: DataFrame, out: str, now: datetime) -> None:
+    """Add the marks that have passed since the last recorded one to the history at ``out``.
+
+    A first run begins with the newest mark.  What is recorded is found in the
+    history itself, so a repeated run adds nothing twice.
+    """
+    last = W.read_batches(spark, out, HISTORY_SCHEMA).agg(F.max("mark")).first()[0]
+    step = timedelta(seconds=STEP)
+    newest = datetime.fromtimestamp(now.timestamp() // STEP * STEP, timezone.utc)
+    start = newest if last is None else last.replace(tzinfo=timezone.utc) + step
+    if start <= newest:
+        W.write_batch(history_of(spark, tables_root, tickers, start, newest), out, int(newest.timestamp()))
+
+
 def produce_and_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """From feeds through messages to the stream's tables, summed up per table and ticker.
 
