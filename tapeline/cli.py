@@ -7,6 +7,9 @@ Commands:
 * ``produce``  -- feed frames and polled posts become keyed messages in a
   folder partitioned by topic; raw trades are appended to the Avro
   archive; comments without a polled parent go to a rejects table.
+* ``produce-stream`` -- the same as one continuous job over folders that keep
+  receiving feed files (``--source``, with ``trade_frames``,
+  ``submission_feed`` and ``comment_feed`` below it).
 * ``validate-frames`` -- frames that are not JSON objects go to a rejects
   folder.
 * ``backfill`` -- rebuild the submissions and comments tables from the
@@ -37,7 +40,7 @@ from tapeline.plans import messages, stored, streams, text
 from tapeline.session import build_session
 from tapeline.sources import writers as W
 from tapeline.sources.tables import read_table
-from tapeline.streaming import compaction
+from tapeline.streaming import compaction, producers
 from tapeline.streaming.ingest import read_trades, start_ingest
 
 
@@ -48,6 +51,15 @@ def produce(spark: SparkSession, tables: str, out: str) -> None:
     W.write_rejects(messages.comment_orphans_for_producer(spark, tables), f"{out}/rejects/orphan_comments")
 
 
+def produce_stream(spark: SparkSession, tables: str, source: str, out: str, checkpoint: str, once: bool) -> None:
+    """Run all producers over the feed folders below ``source`` (once, or every five seconds)."""
+    feeds = {"frames": f"{source}/trade_frames", "posts": f"{source}/submission_feed", "comments": f"{source}/comment_feed"}
+    producers.start_producers(
+        spark, feeds, out, read_table(spark, tables, "ticker_names"), checkpoint, messages.SUBREDDITS, messages.STARTED_AT,
+        trigger="available-now" if once else "5 seconds",
+    ).awaitTermination()
+
+
 def validate_frames(spark: SparkSession, tables: str, out: str) -> None:
     """Frames that are not JSON objects, to a rejects folder."""
     W.write_rejects(messages.invalid_frames(spark, tables), f"{out}/rejects/invalid_frames")
@@ -130,7 +142,7 @@ def dashboard(spark: SparkSession, tables: str, out: str, every: str | None, che
     query.awaitTermination()
 
 
-COMMANDS = ["produce", "validate-frames", "backfill", "ingest", "compact", "compact-stream", "upsert", "rescore", "refresh", "dashboard"]
+COMMANDS = ["produce", "produce-stream", "validate-frames", "backfill", "ingest", "compact", "compact-stream", "upsert", "rescore", "refresh", "dashboard"]
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -139,9 +151,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=COMMANDS)
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="folder for outputs")
-    parser.add_argument("--source", help="folder of message files (ingest) or of the stream's tables (compact-stream, upsert, dashboard)")
-    parser.add_argument("--checkpoint", help="checkpoint folder (ingest, dashboard refresh)")
-    parser.add_argument("--once", action="store_true", help="process available input and stop (ingest)")
+    parser.add_argument("--source", help="folder of message files (ingest), of feeds (produce-stream), or of the stream's tables (compact-stream, upsert, dashboard)")
+    parser.add_argument("--checkpoint", help="checkpoint folder (ingest, produce-stream, dashboard refresh)")
+    parser.add_argument("--once", action="store_true", help="process available input and stop (ingest, produce-stream)")
     parser.add_argument("--every", help="refresh interval, e.g. '5 seconds' (dashboard)")
     parser.add_argument("--master", help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
@@ -152,10 +164,11 @@ def main(argv: list[str] | None = None) -> int:
         validate_frames(spark, args.tables, args.out)
     elif args.command == "backfill":
         backfill(spark, args.tables, args.out)
-    elif args.command == "ingest":
+    elif args.command in ("ingest", "produce-stream"):
         if not args.source or not args.checkpoint:
-            parser.error("ingest needs --source and --checkpoint")
-        ingest(spark, args.tables, args.source, args.out, args.checkpoint, args.once)
+            parser.error(f"{args.command} needs --source and --checkpoint")
+        run = ingest if args.command == "ingest" else produce_stream
+        run(spark, args.tables, args.source, args.out, args.checkpoint, args.once)
     elif args.command == "compact":
         compact(spark, args.tables, args.out)
     elif args.command in ("compact-stream", "upsert"):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import post_time, trade_time
+from tapeline.operators import produce as P
 from tapeline.operators.quantiles import kth_smallest
 from tapeline.session import new_work_dir
 from tapeline.sources import feeds, frames
@@ -272,11 +273,7 @@ def frames_to_trade_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _trade_messages(spark: SparkSession, folder: str) -> DataFrame:
     trades = frames.dictionary_trades(frames.parse_trades(_frames(spark, folder)), read_table(spark, folder, "ticker_names"))
-    encoded = M.encode_records(trades.withColumn("_sym", F.col("s")), "trade", ["frame_seq", "pos", "_sym", "received_at"])
-    return encoded.select(
-        "frame_seq", "pos", F.lit(M.TRADES_TOPIC).alias("topic"), F.encode("_sym", "UTF-8").alias("key"), "value",
-        F.col("received_at").alias("timestamp"),
-    )
+    return P.trade_messages(trades)
 
 
 def archive_raw_trades(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
@@ -291,10 +288,6 @@ def archive_raw_trades(spark: SparkSession, folder: str, archive: str | None = N
     return read_avro(spark, target).select("frame_seq", "pos", "c", "p", "s", "t", "v")
 
 
-def _listed(col: str, names) -> F.Column:
-    return F.lower(F.col(col)).isin([n.lower() for n in names])
-
-
 def posts_to_submission_messages(
     spark: SparkSession, folder: str, names=SUBREDDITS, started_at: datetime = STARTED_AT
 ) -> DataFrame:
@@ -303,27 +296,8 @@ def posts_to_submission_messages(
 
 
 def _submission_messages(spark: SparkSession, folder: str, names=SUBREDDITS, started_at: datetime = STARTED_AT) -> DataFrame:
-    start = started_at.timestamp()
-    feed = read_table(spark, folder, "submission_feed").filter(
-        _listed("subreddit", names) & (F.col("created_utc") >= F.lit(start))
-    )
-    first = feeds.oldest_snapshot(feed).select(
-        "id",
-        "subreddit",
-        "name",
-        "title",
-        "selftext",
-        F.col("upvote_ratio").cast("float").alias("upvote_ratio"),
-        F.col("num_comments").cast("int").alias("num_comments"),
-        F.col("score").cast("int").alias("score"),
-        F.col("created_utc").cast("long").cast("int").alias("created_utc"),
-        "polled_at",
-    )
-    encoded = M.encode_records(first.withColumn("_id", F.col("id")), "submission", ["_id", "polled_at"])
-    return encoded.select(
-        F.col("_id").alias("id"), F.lit(M.SUBMISSIONS_TOPIC).alias("topic"), F.encode("_id", "UTF-8").alias("key"), "value",
-        F.col("polled_at").alias("timestamp"),
-    )
+    feed = read_table(spark, folder, "submission_feed")
+    return P.submission_messages(feeds.oldest_snapshot(feed.filter(P.listed(feed, names, started_at))))
 
 
 def comments_to_messages(
@@ -334,28 +308,10 @@ def comments_to_messages(
 
 
 def _comment_messages(spark: SparkSession, folder: str, names=SUBREDDITS, started_at: datetime = STARTED_AT) -> DataFrame:
-    start = started_at.timestamp()
-    comments = read_table(spark, folder, "comment_feed").filter(
-        _listed("subreddit", names) & (F.col("created_utc") >= F.lit(start))
-    )
-    first = feeds.oldest_snapshot(comments)
+    comments = read_table(spark, folder, "comment_feed")
+    first = feeds.oldest_snapshot(comments.filter(P.listed(comments, names, started_at)))
     with_parent, _ = feeds.attach_parent(first, read_table(spark, folder, "submission_feed"))
-    joined = with_parent.select(
-        "id",
-        "body",
-        F.col("created_utc").cast("long").cast("int").alias("created_utc"),
-        "subreddit",
-        "submissionID",
-        "submissionTitle",
-        "submissionSelfText",
-        F.col("score").cast("int").alias("score"),
-        "polled_at",
-    )
-    encoded = M.encode_records(joined.withColumn("_id", F.col("id")), "comment", ["_id", "polled_at"])
-    return encoded.select(
-        F.col("_id").alias("id"), F.lit(M.COMMENTS_TOPIC).alias("topic"), F.encode("_id", "UTF-8").alias("key"), "value",
-        F.col("polled_at").alias("timestamp"),
-    )
+    return P.comment_messages(with_parent.withColumn("timestamp", F.col("polled_at")))
 
 
 def produce(spark: SparkSession, folder: str, log: str) -> None:
@@ -367,9 +323,6 @@ def produce(spark: SparkSession, folder: str, log: str) -> None:
 
 def comment_orphans_for_producer(spark: SparkSession, folder: str, names=SUBREDDITS, started_at: datetime = STARTED_AT) -> DataFrame:
     """Listed new comments whose parent was never polled (rejects for retry)."""
-    start = started_at.timestamp()
-    comments = read_table(spark, folder, "comment_feed").filter(
-        _listed("subreddit", names) & (F.col("created_utc") >= F.lit(start))
-    )
-    _, orphans = feeds.attach_parent(feeds.oldest_snapshot(comments), read_table(spark, folder, "submission_feed"))
-    return orphans
+    comments = read_table(spark, folder, "comment_feed")
+    first = feeds.oldest_snapshot(comments.filter(P.listed(comments, names, started_at)))
+    return feeds.attach_parent(first, read_table(spark, folder, "submission_feed"))[1]

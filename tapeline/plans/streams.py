@@ -24,6 +24,7 @@ from tapeline.sources.tables import read_table, table_path
 from tapeline.streaming import aggregates as A
 from tapeline.streaming import ingest as I
 from tapeline.streaming.compaction import Upkeep
+from tapeline.streaming.producers import finish, read_log, start_producers
 
 HISTORY_SCHEMA = (
     "mark timestamp, ticker string, price double, price_time timestamp, price_change double, latest_score double, "
@@ -34,13 +35,13 @@ HISTORY_SCHEMA = (
 _RUNS: dict[tuple, str] = {}
 
 
-def _source(folder: str) -> str:
-    """The message table, whether one file or a folder of files.
+def _source(folder: str, name: str = "topic_messages") -> str:
+    """A table as a stream's source, whether one file or a folder of files.
 
     A pattern that only its own name matches: a stream takes a plain path for
     a folder, but a single file as a match.
     """
-    return f"{table_path(folder, 'topic_messages')[:-1]}[t]"
+    return f"{table_path(folder, name)[:-1]}[t]"
 
 
 def _files(spark: SparkSession, path: str) -> tuple:
@@ -163,6 +164,21 @@ def produce_and_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return table_summary(spark, f"{work}/tables")
 
 
+def run_producers(spark: SparkSession, folder: str) -> DataFrame:
+    """The message log after all producers have run as one stream over the three feeds."""
+    prepare(spark)
+    root = f"{new_work_dir(spark, 'producers')}/produced"
+    tickers = read_table(spark, folder, "ticker_names")
+    sources = {"frames": "trade_frames", "posts": "submission_feed", "comments": "comment_feed"}
+    known = (messages.SUBREDDITS, messages.STARTED_AT)
+    query = start_producers(
+        spark, {k: _source(folder, name) for k, name in sources.items()}, root, tickers, f"{root}-checkpoint", *known, trigger="available-now"
+    )
+    query.awaitTermination()
+    finish(spark, root, tickers, *known)
+    return read_log(spark, root)
+
+
 def table_summary(spark: SparkSession, tables_root: str) -> DataFrame:
     """Rows, first and last event and mean value per table of the stream and ticker."""
     parts = [

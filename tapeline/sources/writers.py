@@ -209,6 +209,30 @@ def read_batches(spark: SparkSession, root: str, schema: str, fmt: str = "parque
     return spark.read.schema(schema).format(fmt).load(paths)
 
 
+def append_once(df: DataFrame, root: str, name: str, fmt: str = "parquet", **options: str) -> str:
+    """Write ``df`` as the folder ``root/name``, unless an earlier attempt has done so.
+
+    The folder gets its name only when it is complete, so whoever lists the
+    folders of ``root``, a stream among them, finds each batch once and whole.
+    """
+    spark, base = df.sparkSession, root.rstrip("/")
+    fs, final = _fs(spark, f"{base}/{name}")
+    if not fs.exists(final):
+        attempt = f"{base}/_attempt-{uuid.uuid4().hex}"
+        df.write.format(fmt).options(**options).save(attempt)
+        if not fs.rename(_path(spark, attempt), final) and not fs.exists(final):
+            raise OSError(f"could not name {attempt} {name}")
+    return f"{base}/{name}"
+
+
+def folders_before(spark: SparkSession, root: str, name: str | None = None) -> list[str]:
+    """Folders of ``root`` written by ``append_once``, in order, up to but without ``name``."""
+    fs, _ = _fs(spark, root)
+    found = fs.globStatus(_path(spark, f"{root.rstrip('/')}/batch=*")) or []
+    names = sorted(f.getPath().getName() for f in found)
+    return [f"{root.rstrip('/')}/{n}" for n in names if name is None or n < name]
+
+
 def write_rejects(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     """Append rejected rows to a rejects folder for later inspection."""
     df.write.mode("append").format(fmt).save(root)
