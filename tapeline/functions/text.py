@@ -6,11 +6,7 @@ from __future__ import annotations
 #: number (so superscript digits count) or the underscore.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
-#: A run of one to four ASCII capitals not touching another word character:
-#: the only shape a ticker symbol may take inside free text.
-SYMBOL_TOKEN = r"(?<!" + WORD_CHAR + r")[A-Z]{1,4}(?!" + WORD_CHAR + r")"
-
-#: Maximal runs of word characters (used to find candidate names).
+#: Maximal runs of word characters (used to find symbols and candidate names).
 WORD_RUN = WORD_CHAR + "+"
 
 #: White space as ``str.split()`` understands it: Unicode white space

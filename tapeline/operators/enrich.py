@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tapeline.operators import sentiment as S
 from tapeline.operators import tickers as TK
+from tapeline.operators.texts import attach_by_text, distinct_texts, with_text_key
 
 SUBMISSION_COLUMNS = (
     "id",
@@ -69,33 +70,33 @@ def enrich_submissions(
     return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*SUBMISSION_COLUMNS, *extra)
 
 
-def enrich_comments(
-    records: DataFrame, tickers: DataFrame, lexicon: DataFrame, extra: Sequence[str] = (), seen: DataFrame | None = None
-) -> DataFrame:
+def about_posts(posts: DataFrame, tickers: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Posts (``submissiontitle, submissionselftext, subreddit``) with their tickers and scores; those without a ticker go."""
+    tagged = TK.extract_tickers(posts, "submissiontitle", "submissionselftext", "subreddit", tickers, "submission_tickers")
+    texts = [("submissiontitle", "submissiontitle_sentiment_score"), ("submissionselftext", "submissionselftext_sentiment_score")]
+    return S.attach_scores(TK.keep_tagged(tagged, "submission_tickers"), texts, lexicon, posts)
+
+
+def comment_rows(comments: DataFrame, lexicon: DataFrame, extra: Sequence[str] = (), seen: DataFrame | None = None) -> DataFrame:
+    """Comments that carry what ``about_posts`` says of their post as comments-table rows, one per ticker.
+
+    ``seen`` may name a table that holds the same bodies and is cheaper to read.
+    """
+    scored = S.attach_scores(comments, [("body", "body_sentiment_score")], lexicon, seen)
+    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*COMMENT_COLUMNS, *extra)
+
+
+def enrich_comments(records: DataFrame, tickers: DataFrame, lexicon: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Comment records to comments-table rows, one per ticker.
 
     ``records`` has ``id, body, created_utc`` (timestamp), ``subreddit,
     submissionid, submissiontitle, submissionselftext, score`` and
     ``written_at``.  Tickers come from the parent's title and text and the
-    comment's subreddit -- never from the body.  ``extra`` columns are
-    carried through.  ``seen`` may name a table that holds the same subreddits
-    and texts and is cheaper to read.
+    comment's subreddit -- never from the body.  Each post is tagged and scored
+    once, however many comments it has.  ``extra`` columns are carried through.
     """
-    seen = records if seen is None else seen
-    tagged = TK.keep_tagged(
-        TK.extract_tickers(
-            records, "submissiontitle", "submissionselftext", "subreddit", tickers, "submission_tickers", seen
-        ),
-        "submission_tickers",
-    )
-    scored = S.attach_scores(
-        tagged,
-        [
-            ("body", "body_sentiment_score"),
-            ("submissiontitle", "submissiontitle_sentiment_score"),
-            ("submissionselftext", "submissionselftext_sentiment_score"),
-        ],
-        lexicon,
-        seen,
-    )
-    return TK.explode_tickers(scored, "submission_tickers", "ticker").select(*COMMENT_COLUMNS, *extra)
+    post = ["submissiontitle", "submissionselftext", "subreddit"]
+    found = with_text_key(about_posts(distinct_texts(records, post).select(*post), tickers, lexicon), post)
+    about = "struct(submission_tickers, submissiontitle_sentiment_score, submissionselftext_sentiment_score)"
+    tagged = attach_by_text(records, post, found, about, "_post").where("_post IS NOT NULL").select("*", "_post.*").drop("_post")
+    return comment_rows(tagged, lexicon, extra, records)

@@ -20,13 +20,18 @@ def _key_sql(cols: Sequence[str]) -> list[str]:
     return [f"xxhash64({', '.join(names)}) AS _h1", f"hash({', '.join(names)}) AS _h2", f"{length} AS _len"]
 
 
+def with_text_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``df`` with the key of the texts in ``cols`` taken together."""
+    return df.selectExpr("*", *_key_sql(cols))
+
+
 def distinct_texts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The texts in ``cols`` taken together, once per distinct combination, with their key."""
-    return df.selectExpr(*[f"`{c}`" for c in cols], *_key_sql(cols)).dropDuplicates(TEXT_KEY)
+    return with_text_key(df.select(*cols), cols).dropDuplicates(TEXT_KEY)
 
 
 def attach_by_text(df: DataFrame, cols: Sequence[str], results: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out``: the ``value`` that ``results`` holds for the texts in ``cols``, null if none."""
     right = results.selectExpr("_h1 AS _r1", "_h2 AS _r2", "_len AS _rl", f"{value} AS _value")
-    joined = df.selectExpr("*", *_key_sql(cols)).join(right, F.expr("_h1 = _r1 AND _h2 = _r2 AND _len = _rl"), "left")
+    joined = with_text_key(df, cols).join(right, F.expr("_h1 = _r1 AND _h2 = _r2 AND _len = _rl"), "left")
     return joined.select(*[f"`{c}`" for c in df.columns if c != out], F.col("_value").alias(out))

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.text import SYMBOL_TOKEN, WORD_CHAR, WORD_RUN
+from tapeline.functions.text import WORD_CHAR, WORD_RUN
 from tapeline.operators.texts import TEXT_KEY, attach_by_text, distinct_texts
 
 #: Letters by which a subreddit finds the names it may contain.
@@ -51,7 +51,7 @@ def _entries(tickers: DataFrame) -> DataFrame:
         F.col("ticker").alias("word"), F.lit(None).cast("string").alias("name"), "ticker", F.lit(None).cast("string").alias("pattern")
     )
     names = tickers.filter(F.length("name") > 0).select(
-        F.regexp_extract(_folded(F.col("name")), WORD_RUN, 0).alias("word"), "name", "ticker", _whole_word(F.col("name")).alias("pattern")
+        _folded(F.regexp_extract("name", WORD_RUN, 0)).alias("word"), "name", "ticker", _whole_word(F.col("name")).alias("pattern")
     )
     return symbols.distinct().unionByName(names)
 
@@ -59,13 +59,13 @@ def _entries(tickers: DataFrame) -> DataFrame:
 def _with_found(df: DataFrame, cols: Sequence[str], tickers: DataFrame, seen: DataFrame) -> DataFrame:
     """Add ``_found``: the (name, ticker, pattern) entries in any of ``cols``, each searched on its own."""
     texts = distinct_texts(seen, cols)
-    words = [F.array(F.lit(""))]  # for names without any letter or digit
-    for col in cols:
-        words.append(F.regexp_extract_all(F.coalesce(col, F.lit("")), F.lit(SYMBOL_TOKEN), F.lit(0)))
-        words.append(F.regexp_extract_all(_folded(F.coalesce(col, F.lit(""))), F.lit(WORD_RUN), F.lit(0)))
+    # Cut once; symbols are compared as written, names in one case.
+    cut = texts.select(*TEXT_KEY, F.regexp_extract_all(F.concat_ws("\n", *cols), F.lit(WORD_RUN), F.lit(0)).alias("_words"))
+    folded = F.split(_folded(F.array_join("_words", " ")), " ")
+    nothing = F.array(F.lit(""))  # for names without any letter or digit
     candidates = (
         # Never empty; an outer explode spares a filter that would cut the words again.
-        texts.select(*TEXT_KEY, F.explode_outer(F.array_distinct(F.concat(*words))).alias("word"))
+        cut.select(*TEXT_KEY, F.explode_outer(F.array_distinct(F.concat(nothing, "_words", folded))).alias("word"))
         .join(_entries(tickers), "word")
         .groupBy(*TEXT_KEY)
         .agg(F.collect_set(F.struct("name", "ticker", "pattern")).alias("candidates"))
@@ -83,20 +83,17 @@ def _with_found(df: DataFrame, cols: Sequence[str], tickers: DataFrame, seen: Da
 
 def extract_tickers(
     df: DataFrame, title: str, text: str, subreddit: str, tickers: DataFrame, out: str = "tickers",
-    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the sorted ticker array of each row (empty when none).
 
-    Null title, text or subreddit count as empty.  ``seen`` may name a table
-    that holds the same three columns' values and is cheaper to read than ``df``.
+    Null title, text or subreddit count as empty.
     """
-    seen = df if seen is None else seen
     inside = (
-        match_subreddit(seen.select(subreddit).distinct(), subreddit, tickers)
+        match_subreddit(df.select(subreddit).distinct(), subreddit, tickers)
         .groupBy(F.col("subreddit").alias("_subreddit"))
         .agg(F.collect_set("ticker").alias("_inside"))
     )
-    found = _with_found(df, [title, text], tickers, seen)
+    found = _with_found(df, [title, text], tickers, df)
     both = found.join(inside, found[subreddit] == inside["_subreddit"], "left")
     nothing = F.array().cast("array<string>")
     tags = F.concat(F.coalesce(F.transform("_found", lambda f: f["ticker"]), nothing), F.coalesce("_inside", nothing))

@@ -92,14 +92,19 @@ def backfill_submissions_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_comments_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The comments table rebuilt from polled comments and their parents' newest snapshots."""
+    """The comments table rebuilt from polled comments and their parents' newest snapshots.
+
+    Each post is tagged and scored once for each spelling of its subreddit, and
+    comments find it by its id.
+    """
+    comment_feed = read_table(spark, folder, "comment_feed")
     posts = _latest_posts(spark, folder).select(
         F.concat(F.lit("t3_"), "id").alias("link_id"),
         F.col("id").alias("submissionid"),
         F.col("title").alias("submissiontitle"),
         F.col("selftext").alias("submissionselftext"),
     )
-    comment_feed = read_table(spark, folder, "comment_feed")
+    discussed = posts.join(comment_feed.select("link_id", "subreddit").distinct(), "link_id")
     comments = feeds.newest_snapshot(comment_feed).select(
         "id",
         "link_id",
@@ -109,13 +114,8 @@ def backfill_comments_table(spark: SparkSession, folder: str) -> DataFrame:
         F.col("score").cast("int").alias("score"),
         F.col("polled_at").alias("written_at"),
     )
-    seen = comment_feed.select("body", "subreddit").unionByName(
-        read_table(spark, folder, "submission_feed").select(
-            F.col("title").alias("submissiontitle"), F.col("selftext").alias("submissionselftext")
-        ),
-        allowMissingColumns=True,
-    )
-    return E.enrich_comments(comments.join(posts, "link_id"), _tickers(spark, folder), _lexicon(spark, folder), seen=seen)
+    about = E.about_posts(discussed, _tickers(spark, folder), _lexicon(spark, folder))
+    return E.comment_rows(comments.join(about, ["link_id", "subreddit"]), _lexicon(spark, folder), seen=comment_feed)
 
 
 def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
