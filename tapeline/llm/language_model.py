@@ -27,6 +27,7 @@ from tapeline.llm.rows import fields, tidy
 from tapeline.llm.words import SPACED, words_of
 from tapeline.session import new_work_dir
 from tapeline.sources.tables import read_table
+from tapeline.sources.writers import remove_own
 
 #: Gibbs sweeps, and how many of them come before the first that counts.
 SWEEPS, UNUSED = 12, 4
@@ -73,8 +74,16 @@ def reseated(customers: np.ndarray, tables: np.ndarray, weight: np.ndarray, disc
     A seating's chance is in proportion to ``weight`` to the power of its
     tables, times the ways to seat the customers.  Proposals come from a
     process that has the same ways, with a strength that makes about as many
-    tables, so only the weights are left to compare.
+    tables, so only the weights are left to compare.  Two customers, the most
+    common case, are seated anew at once: they share a table or they don't.
     """
+    two = customers == 2
+    if two.any():
+        seated = np.empty(len(tables), np.int64)
+        seated[two] = 1 + (rng.random(two.sum()) * (weight[two] + 1 - discount) < weight[two])
+        if not two.all():
+            seated[~two] = reseated(customers[~two], tables[~two], weight[~two], discount, rng)
+        return seated
     above = weight
     for _ in range(10):
         above = weight * ((above + (1 - discount) / 2) / (above + customers - (1 + discount) / 2)) ** discount
@@ -141,14 +150,19 @@ def with_tables(words: DataFrame, seats: DataFrame, tables: Column) -> DataFrame
 
 @dataclass
 class Model:
-    """Mean numbers of tables: of each pair of words (``context``, ``key``, ``n``, ``tables``),
-    and of each word (``key``, ``n``, ``own``, ``sent``)."""
+    """What the counted sweeps left of the seats.
+
+    ``pairs`` (``context``, ``key``, ``n``) have their mean number of
+    ``tables``.  ``words`` (``key``, ``n``) have ``own`` and ``sent`` tables; those
+    with tables that change have lists of them too, ``owns`` and ``sents``, by
+    sweep.  ``sent`` lists all tables by sweep.
+    """
 
     pairs: DataFrame
     words: DataFrame
     tokens: int
     distinct: int
-    sent: float
+    sent: list[float]
     discount: float
 
     def base(self, n: Column) -> Column:
@@ -156,14 +170,21 @@ class Model:
         return F.log10((n + 1) / float(self.tokens + self.distinct + 1))
 
     def chances(self, pairs: DataFrame) -> DataFrame:
-        """Each pair (``context``, ``key``) with the word's count ``n`` and ``chance`` after the context."""
-        before = self.words.select(F.col("key").alias("context"), F.col("n").alias("guests"), "own")
+        """Each pair (``context``, ``key``) with the word's count ``n`` and ``chance`` after the context.
+
+        That is the mean of the word's probabilities by sweep.
+        """
+        before = self.words.select(F.col("key").alias("context"), F.col("n").alias("guests"), "own", "owns")
         found = pairs.select("context", "key").join(self.pairs.withColumnRenamed("n", "served"), ["context", "key"], "left")
-        found = found.join(before, "context", "left").join(self.words.select("key", "n", "sent"), "key", "left")
+        found = found.join(before, "context", "left").join(self.words.select("key", "n", "sent", "sents"), "key", "left")
         d, zero = self.discount, F.lit(0.0)
-        parent = F.coalesce(F.col("sent") - d, F.lit(STRENGTH + d * self.distinct)) / (STRENGTH + self.sent)
-        own, shared = F.coalesce(F.col("served") - d * F.col("tables"), zero), STRENGTH + d * F.coalesce("own", zero)
-        chance = (own + shared * parent) / (STRENGTH + F.coalesce("guests", zero))
+        shared = zero
+        for sweep, total in enumerate(self.sent):
+            sent = F.coalesce(F.get("sents", F.lit(sweep)), "sent") - d
+            parent = F.coalesce(sent, F.lit(STRENGTH + d * self.distinct)) / (STRENGTH + total)
+            shared = shared + (STRENGTH + d * F.coalesce(F.get("owns", F.lit(sweep)), "own", zero)) * parent
+        own = F.coalesce(F.col("served") - d * F.col("tables"), zero)
+        chance = (own + shared / len(self.sent)) / (STRENGTH + F.coalesce("guests", zero))
         return found.select("context", "key", F.coalesce("n", F.lit(0)).alias("n"), chance.alias("chance"))
 
 
@@ -186,13 +207,14 @@ def learn(docs: DataFrame, text: str = "text", seed: int = 0) -> Model:
     seats = pairs.where("n > 1").select("context", "key", "n", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("total"))
     # Words of single customers only have the same tables in every sweep; their shares are drawn as one.
     moving = stored(words.join(seats.select(F.explode(F.array("context", "key")).alias("key")).distinct(), "key", "left_semi"), "moving-words")
-    rest = words.agg(F.sum("sent")), moving.agg(F.sum("sent"))
-    fixed = (rest[0].first()[0] or 0) - (rest[1].first()[0] or 0) - discount * (distinct - moving.count())
+    others = (words.agg(F.sum("sent")).first()[0] or 0) - (moving.agg(F.sum("sent")).first()[0] or 0)
+    fixed = others - discount * (distinct - moving.count())
     rng = np.random.default_rng(seed)
 
     def draw(rng: np.random.Generator, c: dict[str, np.ndarray]) -> list[np.ndarray]:
         return [rng.gamma(STRENGTH / discount + c["own"]), rng.gamma(c["sent"] - discount)]
 
+    after: list[DataFrame] = []
     for sweep in range(SWEEPS):
         now = stored(sampled(with_tables(moving, seats, F.col("tables")), "size double, share double", 2 * sweep, draw), f"words-{sweep}")
         whole = (now.agg(F.sum("share")).first()[0] or 0.0) + rng.gamma(STRENGTH + discount * distinct + fixed)
@@ -204,13 +226,24 @@ def learn(docs: DataFrame, text: str = "text", seed: int = 0) -> Model:
                 tables = reseated(c["n"], tables, weight, discount, rng)
             return [tables, c["past"] + kept * tables]
 
+        if sweep > UNUSED:
+            after.append(now)
         joined = seats.withColumnsRenamed({"tables": "before", "total": "past"})
         joined = joined.join(now.select(F.col("key").alias("context"), "size"), "context").join(now.select("key", "share"), "key")
         seats = stored(sampled(joined, "tables long, total long", 2 * sweep + 1, seat).select("context", "key", "n", "tables", "total"), f"seats-{sweep}")
+        # What this run wrote and no later step reads.
+        for name in [f"seats-{sweep - 1}"] * (sweep > 0) + [f"words-{sweep}"] * (sweep <= UNUSED):
+            remove_own(spark, f"{folder}/{name}")
+    after.append(with_tables(moving, seats, F.col("tables")))
+    by_sweep = after[0].select("key", F.lit(0).alias("sweep"), "own", "sent")
+    for i, counted_words in enumerate(after[1:], 1):
+        by_sweep = by_sweep.union(counted_words.select("key", F.lit(i), "own", "sent"))
+    lists = by_sweep.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("sweep", "own", "sent"))).alias("all"))
+    words = stored(words.join(lists.select("key", F.col("all.own").alias("owns"), F.col("all.sent").alias("sents")), "key", "left"), "counted-words")
+    sums = {r["sweep"]: r["sent"] for r in by_sweep.groupBy("sweep").agg(F.sum("sent").alias("sent")).collect()}
     mean = F.col("total") / (SWEEPS - UNUSED)
-    words = stored(with_tables(words, seats, mean), "mean-words")
     every = seats.select("context", "key", "n", mean.alias("tables")).union(alone.select("context", "key", "n", F.lit(1.0)))
-    return Model(every, words, tokens, distinct, words.agg(F.sum("sent")).first()[0] or 0.0, discount)
+    return Model(every, words, tokens, distinct, [float(others + sums.get(i, 0)) for i in range(len(after))], discount)
 
 
 def score_texts(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
