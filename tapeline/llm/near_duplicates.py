@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tapeline.llm.rows import fields, tidy
 from tapeline.llm.words import SPACED, Words, mixed, windows, words_of
-from tapeline.session import shared_dir
+from tapeline.session import new_work_dir, shared_dir
 from tapeline.sources.tables import read_table
 
 #: Words in a shingle, and the similarity from which texts are linked, in percent.
@@ -239,7 +239,10 @@ def without_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     their own.  A repeated row stays once.
     """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[doc_id].cast("long").alias("id"), docs[text].alias("text"))
-    shared = rows.groupBy(F.col("id").alias("same")).count().where("count > 1").select("same")
+    # Stored first, so that its size is known and a small table doesn't make the texts move.
+    shared_ids = f"{new_work_dir(docs.sparkSession, 'shared-ids')}/ids"
+    rows.groupBy(F.col("id").alias("same")).count().where("count > 1").select("same").write.parquet(shared_ids)
+    shared = docs.sparkSession.read.schema("same long").parquet(shared_ids)
     # Ids that can't name a row give way to a hash of it, above all usual ids.
     hashed = F.lit(HASHED) + F.pmod(F.xxhash64("id", "text"), F.lit(HASHED))
     named = F.when(F.col("same").isNull() & F.col("id").isNotNull(), F.col("id")).otherwise(hashed)
