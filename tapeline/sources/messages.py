@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -43,99 +45,29 @@ DECODED_SCHEMA = (
     f"status string, trade {TRADE_TYPE}, submission {SUBMISSION_TYPE}, comment {COMMENT_TYPE}"
 )
 
-_DECODERS = {
-    TRADES_TOPIC: ("trade", avro.decode_trade),
-    SUBMISSIONS_TOPIC: ("submission", avro.decode_submission),
-    COMMENTS_TOPIC: ("comment", avro.decode_comment),
-}
-
-_ARROW_TYPES = {
-    "trade": pa.struct(
-        [("c", pa.list_(pa.string())), ("p", pa.float64()), ("s", pa.string()), ("t", pa.int64()), ("v", pa.float64())]
-    ),
-    "submission": pa.struct(
-        [
-            ("subreddit", pa.string()),
-            ("name", pa.string()),
-            ("id", pa.string()),
-            ("title", pa.string()),
-            ("selftext", pa.string()),
-            ("upvote_ratio", pa.float64()),
-            ("num_comments", pa.int32()),
-            ("score", pa.int32()),
-            ("created_utc", pa.int32()),
-        ]
-    ),
-    "comment": pa.struct(
-        [
-            ("id", pa.string()),
-            ("body", pa.string()),
-            ("created_utc", pa.int32()),
-            ("subreddit", pa.string()),
-            ("submissionID", pa.string()),
-            ("submissionTitle", pa.string()),
-            ("submissionSelfText", pa.string()),
-            ("score", pa.int32()),
-        ]
-    ),
-}
-
-
-_FIELDS = {
-    "trade": ("c", "p", "s", "t", "v"),
-    "submission": tuple(f.name for f in _ARROW_TYPES["submission"]),
-    "comment": tuple(f.name for f in _ARROW_TYPES["comment"]),
-}
+#: The record that each subscribed topic carries.
+RECORD_OF = {TRADES_TOPIC: "trade", SUBMISSIONS_TOPIC: "submission", COMMENTS_TOPIC: "comment"}
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode each message with its topic's record; build Arrow columns directly."""
+    """Decode the messages of each topic together."""
     for batch in batches:
-        topics = batch.column("topic").to_pylist()
-        values = batch.column("value").to_pylist()
-        n = len(topics)
-        status: list[str] = [""] * n
-        bad_values: list[bytes | None] = [None] * n
-        columns = {kind: {f: [None] * n for f in fields} for kind, fields in _FIELDS.items()}
-        present = {kind: [False] * n for kind in _FIELDS}
-        for i, (topic, value) in enumerate(zip(topics, values)):
-            kind, decoder = _DECODERS.get(topic, (None, None))
-            if decoder is None:
-                status[i] = "unsubscribed"
-                bad_values[i] = value
-                continue
-            if value is None:
-                status[i] = "missing"
-                continue
-            try:
-                record = decoder(value)
-            except avro.DecodeError:
-                status[i] = "undecodable"
-                bad_values[i] = value
-                continue
-            status[i] = "ok"
-            present[kind][i] = True
-            cols = columns[kind]
-            for f, v in record.items():
-                cols[f][i] = v
-        structs = []
-        for kind in ("trade", "submission", "comment"):
-            typ = _ARROW_TYPES[kind]
-            arrays = [pa.array(columns[kind][f.name], type=f.type) for f in typ]
-            mask = pa.array([not p for p in present[kind]], type=pa.bool_())
-            structs.append(pa.StructArray.from_arrays(arrays, fields=list(typ), mask=mask))
-        arrays = [
-            batch.column("topic"),
-            batch.column("partition"),
-            batch.column("offset"),
-            batch.column("timestamp"),
-            batch.column("key"),
-            pa.array(bad_values, type=pa.binary()),
-            pa.array(status, type=pa.string()),
-            *structs,
-        ]
-        names = ["topic", "partition", "offset", "timestamp", "key", "value", "status", "trade", "submission", "comment"]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+        value, missing = batch.column("value"), batch.column("value").is_null().to_numpy(zero_copy_only=False)
+        status = np.full(batch.num_rows, "unsubscribed", object)
+        records = {}
+        for topic, record in RECORD_OF.items():
+            ours = pc.equal(batch.column("topic"), topic).fill_null(False).to_numpy(zero_copy_only=False)
+            rows = np.flatnonzero(ours & ~missing)
+            found, good = avro.decode(record, value.take(pa.array(rows)))
+            status[ours & missing] = "missing"
+            status[rows] = np.where(good, "ok", "undecodable")
+            place = np.full(batch.num_rows, -1)
+            place[rows[good]] = np.flatnonzero(good)
+            records[record] = found.take(pa.array(place, mask=place < 0))
+        bad = pa.array(np.isin(status, ["unsubscribed", "undecodable"]))
+        columns = {name: batch.column(name) for name in ("topic", "partition", "offset", "timestamp", "key")}
+        columns |= {"value": pc.if_else(bad, value, pa.scalar(None, value.type)), "status": pa.array(status, pa.string())}
+        yield pa.RecordBatch.from_pydict(columns | records)
 
 
 def route(messages: DataFrame, topics: Sequence[str] = SUBSCRIBED) -> DataFrame:
@@ -146,7 +78,7 @@ def route(messages: DataFrame, topics: Sequence[str] = SUBSCRIBED) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all cores when it has fewer partitions than cores.
 
-    Decoding runs Python per message; a small log read as one or two
+    Decoding runs in Python; a small log read as one or two
     partitions would leave it to one or two tasks.  Large inputs already
     have many partitions and are left as they are; streaming inputs are
     spread per micro-batch inside ``foreachBatch`` (where they are batches).
@@ -241,28 +173,18 @@ def write_topics(
 # -- encoding (producer side) ------------------------------------------------------
 
 
-def _encode_batches(kind: str):
-    fields = {"trade": avro.TRADE_FIELDS, "submission": avro.SUBMISSION_FIELDS, "comment": avro.COMMENT_FIELDS}[kind]
-    encoder = {"trade": avro.encode_trade, "submission": avro.encode_submission, "comment": avro.encode_comment}[kind]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = [batch.column(f).to_pylist() for f in fields]
-            values = [encoder(*row) for row in zip(*cols)]
-            keep = [batch.column(n) for n in batch.schema.names if n not in fields]
-            names = [n for n in batch.schema.names if n not in fields]
-            yield pa.RecordBatch.from_arrays([*keep, pa.array(values, type=pa.binary())], names=[*names, "value"])
-
-    return run
-
-
 def encode_records(df: DataFrame, kind: str, passthrough: Sequence[str]) -> DataFrame:
     """Encode record columns into ``value``; ``passthrough`` columns are kept.
 
     ``df`` must hold the record's fields (see ``functions.avro``) with
     their wire types; the output has ``passthrough`` columns and ``value``.
     """
-    fields = {"trade": avro.TRADE_FIELDS, "submission": avro.SUBMISSION_FIELDS, "comment": avro.COMMENT_FIELDS}[kind]
-    src = df.select(*passthrough, *fields)
-    out_schema = StructType([*src.select(*passthrough).schema.fields, StructField("value", BinaryType())])
-    return src.mapInArrow(_encode_batches(kind), out_schema)
+    kept = df.select(*passthrough)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, fields = batch.columns[: len(passthrough)], batch.columns[len(passthrough) :]
+            yield pa.RecordBatch.from_arrays([*before, avro.encode(kind, fields)], [*passthrough, "value"])
+
+    out_schema = StructType([*kept.schema.fields, StructField("value", BinaryType())])
+    return df.select(*passthrough, *avro.RECORDS[kind]).mapInArrow(run, out_schema)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.functions import avro
+from tests import avro_reference as avro
 from tapeline.plans import cross, messages, stored, streams
 from tapeline.sources.tables import read_table
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapeline.functions import avro
+from tapeline.functions import avro as columns
+from tests import avro_reference as avro
 
 # Byte vectors written by the Java Avro library for these records.
 TRADE_WITH_NULL_ITEM = "000402023100000000000000306740084141504cf6a1abfef9620000000000002440"
@@ -90,3 +93,50 @@ def test_trade_round_trip(c, p, s, t, v):
 def test_comment_round_trip(a, b, n, m, k):
     rec = avro.decode_comment(avro.encode_comment(a, b, n, a, b, a, b, m))
     assert (rec["id"], rec["body"], rec["created_utc"], rec["score"]) == (a, b, n, m)
+
+
+ENCODE = {"trade": avro.encode_trade, "submission": avro.encode_submission, "comment": avro.encode_comment}
+DECODE = {"trade": avro.decode_trade, "submission": avro.decode_submission, "comment": avro.decode_comment}
+
+
+def made_up(rng: random.Random, kind: str):
+    """A random field value."""
+    text = "".join(rng.choices(["a", "Z", " ", "é", "漢", "😀", "\0"], k=rng.choice([0, 1, 5, 200])))
+    size = rng.choice([3, 7, 13, 31])
+    whole = rng.randint(-(1 << size), (1 << size) - 1)
+    conditions = rng.choice([None, [], [None], ["1", None, text], [str(i) for i in range(70)]])
+    far = rng.choice([whole, (1 << 63) - 1, -(1 << 63)])
+    return {"conditions": conditions, "string": text, "double": whole / 7, "float": whole / 8, "int": whole, "long": far}[kind]
+
+
+def plainly_decoded(record: str, value: bytes):
+    try:
+        return DECODE[record](value)
+    except avro.DecodeError:
+        return None
+
+
+@pytest.mark.parametrize("record", columns.RECORDS)
+def test_whole_columns_agree_with_message_by_message(record):
+    rng = random.Random(record)
+    kinds = columns.RECORDS[record]
+    rows = [[made_up(rng, kind) for kind in kinds.values()] for _ in range(400)]
+    arrays = [pa.array(column, columns.TYPES[kind]) for column, kind in zip(zip(*rows), kinds.values())]
+    values = columns.encode(record, arrays).to_pylist()
+    assert values == [ENCODE[record](*row) for row in rows]
+    # Deliberately damaged copies: cut short, too long, changed bytes, and plain noise.
+    damaged = [b"", b"\x80" * 12, b"\xff" * 9 + b"\x01", b"\xff" * 9 + b"\x02", avro._zigzag(0) + avro._zigzag(-(1 << 63)) + b"\0" * 30]
+    for value in values:
+        at = rng.randrange(len(value))
+        damaged += [value[:at], value + b"\0", value[:at] + rng.randbytes(1) + value[at + 1 :], rng.randbytes(at % 40)]
+    everything = [*values, *damaged]
+    rng.shuffle(everything)
+    for given in (everything, everything[:1], []):
+        found, good = columns.decode(record, pa.array([b"before", *given, b"after"], pa.binary())[1:-1])
+        # repr, as some damaged numbers are not equal to themselves
+        assert [repr(r) if ok else "None" for r, ok in zip(found.to_pylist(), good)] == [repr(plainly_decoded(record, v)) for v in given]
+
+
+def test_records_without_a_field_are_not_encoded():
+    with pytest.raises(ValueError, match="without s"):
+        columns.encode("trade", [pa.array(c) for c in ([["1"]], [1.0], [None], [5], [2.0])])

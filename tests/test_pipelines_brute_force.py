@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tapeline.functions import avro
+from tests import avro_reference as avro
 from tapeline.plans import messages, streams, text
 from tapeline.sources.tables import read_table
 

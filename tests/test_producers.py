@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tapeline.functions import avro
+from tests import avro_reference as avro
 from tapeline.plans import messages, streams
 from tapeline.sources import writers as W
 from tapeline.sources.tables import read_table

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.functions import avro
+from tests import avro_reference as avro
 from tapeline.sources import messages as M
 from tapeline.sources.tables import read_table
 from tapeline.streaming import aggregates as A
