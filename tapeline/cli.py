@@ -33,9 +33,11 @@ from __future__ import annotations
 import argparse
 import sys
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.operators.dictionary import followed
 from tapeline.plans import messages, stored, streams, text
 from tapeline.session import build_session
 from tapeline.sources import writers as W
@@ -72,11 +74,15 @@ def backfill(spark: SparkSession, tables: str, out: str) -> None:
     W.write_rejects(text.orphan_comments(spark, tables), f"{out}/rejects/orphan_comments")
 
 
-def ingest(spark: SparkSession, tables: str, source: str, out: str, checkpoint: str, once: bool) -> None:
-    """Run the ingest stream (once, or every five seconds), compacting its tables from time to time."""
+def ingest(spark: SparkSession, tables: str, source: str, out: str, checkpoint: str, once: bool, changes: str | None = None) -> None:
+    """Run the ingest stream (once, or every five seconds), compacting its tables from time to time.
+
+    ``changes`` is a folder of dictionary changes that later batches follow.
+    """
+    tickers = read_table(spark, tables, "ticker_names")
     upkeep = compaction.Upkeep(spark, f"{out}/tables")
     query = start_ingest(
-        spark, source, f"{out}/tables", read_table(spark, tables, "ticker_names"), read_table(spark, tables, "lexicon"),
+        spark, source, f"{out}/tables", followed(spark, tickers, changes) if changes else tickers, read_table(spark, tables, "lexicon"),
         checkpoint, trigger="available-now" if once else "5 seconds", after_batch=upkeep.after_batch,
     )
     query.awaitTermination()
@@ -154,6 +160,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source", help="folder of message files (ingest), of feeds (produce-stream), or of the stream's tables (compact-stream, upsert, dashboard)")
     parser.add_argument("--checkpoint", help="checkpoint folder (ingest, produce-stream, dashboard refresh)")
     parser.add_argument("--once", action="store_true", help="process available input and stop (ingest, produce-stream)")
+    parser.add_argument("--changes", help="folder of Parquet files with changes of the dictionary: name, ticker (null: removed), since (ingest)")
     parser.add_argument("--every", help="refresh interval, e.g. '5 seconds' (dashboard)")
     parser.add_argument("--master", help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
@@ -167,7 +174,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command in ("ingest", "produce-stream"):
         if not args.source or not args.checkpoint:
             parser.error(f"{args.command} needs --source and --checkpoint")
-        run = ingest if args.command == "ingest" else produce_stream
+        run = partial(ingest, changes=args.changes) if args.command == "ingest" else produce_stream
         run(spark, args.tables, args.source, args.out, args.checkpoint, args.once)
     elif args.command == "compact":
         compact(spark, args.tables, args.out)

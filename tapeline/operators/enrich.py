@@ -2,7 +2,8 @@
 
 Tag, drop untagged rows, score, then explode one row per ticker.  Every text
 is tagged and scored once, however many rows repeat it.  Texts to score come
-from the records, not from the tagged rows, so nothing is tagged twice.
+from the records, not from the tagged rows, so nothing is tagged twice.  Where
+entries of the dictionary hold for a time, those at ``written_at`` count.
 """
 
 from __future__ import annotations
@@ -64,6 +65,7 @@ def enrich_submissions(
     tagged = TK.keep_tagged(
         TK.extract_tickers(records, "title", "selftext", "subreddit", tickers, out="submission_tickers"), "submission_tickers"
     )
+    tagged = TK.in_force(tagged, "submission_tickers", "written_at", tickers)
     scored = S.attach_scores(
         tagged, [("title", "title_sentiment_score"), ("selftext", "selftext_sentiment_score")], lexicon, records
     )
@@ -99,4 +101,4 @@ def enrich_comments(records: DataFrame, tickers: DataFrame, lexicon: DataFrame,
     found = with_text_key(about_posts(distinct_texts(records, post).select(*post), tickers, lexicon), post)
     about = "struct(submission_tickers, submissiontitle_sentiment_score, submissionselftext_sentiment_score)"
     tagged = attach_by_text(records, post, found, about, "_post").where("_post IS NOT NULL").select("*", "_post.*").drop("_post")
-    return comment_rows(tagged, lexicon, extra, records)
+    return comment_rows(TK.in_force(tagged, "submission_tickers", "written_at", tickers), lexicon, extra, records)

@@ -13,6 +13,9 @@ The dictionary is joined in, whatever its size.  Every distinct text is cut
 once into its words; those that are a symbol, or begin a name, find their
 dictionary entries by an equi-join, and only these names are then looked for
 in the text itself.  Subreddits find names by the names' first letters.
+
+Entries of a dictionary with changes hold for a time (see ``dictionary``).  Then
+texts are still cut once, and ``in_force`` picks each row's tickers by its time.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.text import WORD_CHAR, WORD_RUN
+from tapeline.operators.dictionary import holds, period_of
 from tapeline.operators.texts import TEXT_KEY, attach_by_text, distinct_texts
 
 #: Letters by which a subreddit finds the names it may contain.
@@ -47,11 +51,12 @@ def _entries(tickers: DataFrame) -> DataFrame:
     Symbols have neither name nor pattern.  They are in capitals and names'
     first words are not, so neither is taken for the other.
     """
+    period = period_of(tickers)
     symbols = tickers.filter(F.col("ticker").rlike("^[A-Z]{1,4}$")).select(
-        F.col("ticker").alias("word"), F.lit(None).cast("string").alias("name"), "ticker", F.lit(None).cast("string").alias("pattern")
+        F.col("ticker").alias("word"), F.lit(None).cast("string").alias("name"), "ticker", F.lit(None).cast("string").alias("pattern"), *period
     )
     names = tickers.filter(F.length("name") > 0).select(
-        _folded(F.regexp_extract("name", WORD_RUN, 0)).alias("word"), "name", "ticker", _whole_word(F.col("name")).alias("pattern")
+        _folded(F.regexp_extract("name", WORD_RUN, 0)).alias("word"), "name", "ticker", _whole_word(F.col("name")).alias("pattern"), *period
     )
     return symbols.distinct().unionByName(names)
 
@@ -68,7 +73,7 @@ def _with_found(df: DataFrame, cols: Sequence[str], tickers: DataFrame, seen: Da
         cut.select(*TEXT_KEY, F.explode_outer(F.array_distinct(F.concat(nothing, "_words", folded))).alias("word"))
         .join(_entries(tickers), "word")
         .groupBy(*TEXT_KEY)
-        .agg(F.collect_set(F.struct("name", "ticker", "pattern")).alias("candidates"))
+        .agg(F.collect_set(F.struct("name", "ticker", "pattern", *period_of(tickers))).alias("candidates"))
     )
 
     def present(entry: Column) -> Column:
@@ -86,17 +91,24 @@ def extract_tickers(
 ) -> DataFrame:
     """Add ``out``: the sorted ticker array of each row (empty when none).
 
-    Null title, text or subreddit count as empty.
+    Null title, text or subreddit count as empty.  If entries hold for a time,
+    the array has structs of ticker and period, for ``in_force``.
     """
+    period = period_of(tickers)
+    kind = f"struct<ticker:string,{','.join(f'{c}:timestamp' for c in period)}>" if period else "string"
     inside = (
         match_subreddit(df.select(subreddit).distinct(), subreddit, tickers)
         .groupBy(F.col("subreddit").alias("_subreddit"))
-        .agg(F.collect_set("ticker").alias("_inside"))
+        .agg(F.collect_set(F.struct("ticker", *period) if period else "ticker").alias("_inside"))
     )
     found = _with_found(df, [title, text], tickers, df)
     both = found.join(inside, found[subreddit] == inside["_subreddit"], "left")
-    nothing = F.array().cast("array<string>")
-    tags = F.concat(F.coalesce(F.transform("_found", lambda f: f["ticker"]), nothing), F.coalesce("_inside", nothing))
+    nothing = F.array().cast(f"array<{kind}>")
+
+    def tag(entry: Column) -> Column:
+        return F.struct(*[entry[c].alias(c) for c in ("ticker", *period)]) if period else entry["ticker"]
+
+    tags = F.concat(F.coalesce(F.transform("_found", tag), nothing), F.coalesce("_inside", nothing))
     return both.select(*[found[c] for c in df.columns if c != out], F.array_sort(F.array_distinct(tags)).alias(out))
 
 
@@ -132,15 +144,23 @@ def match_subreddit(subreddits: DataFrame, col: str, tickers: DataFrame) -> Data
         )
     )
     subs = subreddits.select(F.col(col).alias("subreddit"), F.lower(col).alias("_lower")).filter(F.length("_lower") > 0)
-    names = tickers.filter(F.length("name") > 0).select("name", "ticker", F.lower("name").alias("_name"))
+    names = tickers.filter(F.length("name") > 0).select("name", "ticker", F.lower("name").alias("_name"), *period_of(tickers))
     return (
         subs.withColumn("_seed", F.explode_outer(pieces))
         .join(names.withColumn("_seed", F.substring("_name", 1, SUBREDDIT_SEED)), "_seed")
         .filter(F.contains("_lower", "_name"))
-        .select("subreddit", "name", "ticker")
+        .select("subreddit", "name", "ticker", *period_of(tickers))
     )
 
 
+def in_force(df: DataFrame, col: str, at: str, tickers: DataFrame) -> DataFrame:
+    """Rows of ``extract_tickers`` with the tickers that ``tickers`` has at the time ``at``; those without any go."""
+    if not period_of(tickers):
+        return df
+    held = F.transform(F.filter(col, lambda entry: holds(entry, F.col(at))), lambda entry: entry["ticker"])
+    return keep_tagged(df.withColumn(col, F.array_sort(F.array_distinct(held))), col)
+
+
 def keep_tagged(df: DataFrame, col: str = "tickers") -> DataFrame:
     """Drop rows tagged with no ticker."""
     return df.filter(F.size(col) > 0)

@@ -10,11 +10,13 @@ subscription) that keeps receiving messages.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.operators import dictionary as D
 from tapeline.operators import keyed as K
 from tapeline.operators.history import STEP, panel_history
 from tapeline.plans import messages, stored
@@ -31,6 +33,12 @@ HISTORY_SCHEMA = (
     "avg_30m double, avg_60m double, avg_120m double, avg_480m double, comment_rows bigint"
 )
 
+#: Changes of the company dictionary while the stream runs: name, new ticker (none: removed), and when.
+DICTIONARY_CHANGES = [
+    ("Nova", None, datetime(2026, 3, 5, tzinfo=timezone.utc)),
+    ("Heron", "BHRN", datetime(2026, 3, 8, tzinfo=timezone.utc)),
+]
+
 #: Folders of finished runs, by job and by the files that it read.
 _RUNS: dict[tuple, str] = {}
 
@@ -87,6 +95,27 @@ def ingest_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return I.summary(spark, ingest(spark, folder))
 
 
+def follow_dictionary_changes(
+    spark: SparkSession, folder: str, changes: Sequence[tuple[str, str | None, datetime]] = DICTIONARY_CHANGES
+) -> DataFrame:
+    """Tags of posts and comments by the dictionary in force when each message arrived.
+
+    Changes go to a folder that the stream reads anew in each batch, so one
+    added later takes effect without a restart.
+    """
+    prepare(spark)
+    work = new_work_dir(spark, "dictionary")
+    spark.createDataFrame(changes, D.CHANGE_SCHEMA).write.parquet(f"{work}/changes")
+    tickers = D.followed(spark, read_table(spark, folder, "ticker_names"), f"{work}/changes")
+    query = I.start_ingest(
+        spark, _source(folder), f"{work}/tables", tickers, read_table(spark, folder, "lexicon"), f"{work}/checkpoint", trigger="available-now"
+    )
+    query.awaitTermination()
+    columns = ["ticker", "created_utc", "id", "submission_tickers", "written_at"]
+    posts, comments = I.read_submissions(spark, f"{work}/tables"), I.read_comments(spark, f"{work}/tables")
+    return posts.select(F.lit("submissions").alias("table_name"), *columns).unionByName(comments.select(F.lit("comments").alias("table_name"), *columns))
+
+
 def stream_trades_table(spark: SparkSession, folder: str) -> DataFrame:
     """The trades table the ingest stream writes, last write per key."""
     return I.read_trades(spark, ingest(spark, folder))
