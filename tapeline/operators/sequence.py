@@ -67,6 +67,35 @@ def over_preceding(
     return inner.unionByName(repaired)
 
 
+def over_neighbours(
+    df: DataFrame,
+    part: Sequence[str],
+    order: Sequence[str],
+    n: int,
+    exprs: dict[str, Callable[[WindowSpec, WindowSpec], Column]],
+    segment: Column,
+) -> DataFrame:
+    """Add columns computed over the ``n`` rows before each row and the ``n`` after it.
+
+    ``exprs`` maps a new column name to a function of the two windows; the
+    other arguments are those of ``over_preceding``.  The first and last ``n``
+    rows of each segment are computed over a side table with ``2 n`` rows from
+    either end of every segment, which is all they can see.
+    """
+
+    def around(keys: Sequence[str]) -> list[Column]:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return [fn(w.rowsBetween(-n, -1), w.rowsBetween(1, n)).alias(name) for name, fn in exprs.items()]
+
+    within = Window.partitionBy(*part, "_seg").orderBy(*order)
+    back = Window.partitionBy(*part, "_seg").orderBy(*[F.col(c).desc() for c in order])
+    from_end = F.least(F.row_number().over(within), F.row_number().over(back))
+    placed = df.withColumn("_seg", segment).withColumn("_depth", from_end)
+    inner = placed.select(*df.columns, "_depth", *around([*part, "_seg"])).filter(F.col("_depth") > n)
+    outer = placed.filter(F.col("_depth") <= 2 * n).select(*df.columns, "_depth", *around(part)).filter(F.col("_depth") <= n)
+    return inner.unionByName(outer).drop("_depth")
+
+
 def previous_row(
     df: DataFrame,
     part: Sequence[str],

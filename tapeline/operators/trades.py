@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.operators.sequence import hour_segment, over_preceding, previous_row
+from tapeline.operators.sequence import hour_segment, over_neighbours, over_preceding, previous_row
 from tapeline.session import timestamp_lit
 
 
@@ -46,6 +46,27 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     )
 
 
+def checked_prices(trades: DataFrame, limit: float = 5.0, n: int = 25) -> DataFrame:
+    """Each trade beside the trades around it: ``median_price``, ``deviation`` and ``suspect``.
+
+    Those are the median price of its symbol's ``n`` trades before it and ``n``
+    after it, and their mean distance from that.  A trade further off than
+    ``limit`` deviations is suspect, and so is one without a positive price.
+    Suspect trades still count for others, so no order of work matters.
+    """
+
+    def near(before: WindowSpec, after: WindowSpec) -> Column:
+        return F.sort_array(F.concat(F.collect_list("price").over(before), F.collect_list("price").over(after)))
+
+    found = over_neighbours(trades, ["symbol"], ["timestamp"], n, {"_near": near}, hour_segment("timestamp"))
+    size = F.size("_near")
+    middle = (F.get("_near", F.floor((size - 1) / 2).cast("int")) + F.get("_near", F.floor(size / 2).cast("int"))) / 2
+    distance = F.aggregate("_near", F.lit(0.0), lambda total, price: total + F.abs(price - F.col("median_price"))) / F.nullif(size, F.lit(0))
+    off = F.abs(F.col("price") - F.col("median_price")) > limit * F.col("deviation") + 1e-6
+    suspect = ~F.coalesce(F.col("price") > 0, F.lit(False)) | F.coalesce(off, F.lit(False))
+    return found.withColumn("median_price", middle).withColumn("deviation", distance).withColumn("suspect", suspect).drop("_near")
+
+
 def sliding_vwap(trades: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """VWAP per symbol over windows of ``size`` starting every ``slide``."""
     return (

@@ -128,6 +128,15 @@ SELECT symbol, date_trunc('minute', "timestamp") AS minute,
   count(*) AS trades
 FROM trades GROUP BY ALL"""
 
+CLEAN_TRADES_SQL = f"""WITH {TRADES_CTE},
+around AS (SELECT symbol, "timestamp", price, list(price) OVER (PARTITION BY symbol ORDER BY "timestamp"
+           ROWS BETWEEN 25 PRECEDING AND 25 FOLLOWING EXCLUDE CURRENT ROW) AS near FROM trades),
+middle AS (SELECT *, list_median(near) AS median_price FROM around),
+spread AS (SELECT *, list_avg(list_transform(near, lambda x: abs(x - median_price))) AS deviation FROM middle)
+SELECT symbol, "timestamp", price, median_price, deviation,
+  price <= 0 OR coalesce(abs(price - median_price) > 5 * deviation + 0.000001, false) AS suspect
+FROM spread"""
+
 SLIDING_VWAP_SQL = f"""WITH {TRADES_CTE},
 fan AS (SELECT t.*, date_trunc('minute', "timestamp") - INTERVAL (k) MINUTE AS window_start
         FROM trades t, range(0, 5) r(k))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators import dictionary as D
 from tapeline.operators import keyed as K
+from tapeline.operators import trades as T
 from tapeline.operators.history import STEP, panel_history
 from tapeline.plans import messages, stored
 from tapeline.session import DEFAULT_AS_OF, new_work_dir, prepare, timestamp_lit
@@ -230,6 +231,25 @@ def merge_trades_into(table_root: str, existing: DataFrame, incoming: DataFrame)
     return W.publish(K.upsert(existing.select(*columns), incoming.select(*columns), K.TRADE_KEY, K.trade_order()), table_root)
 
 
+def set_aside_suspects(trades: DataFrame, out: str, limit: float = 5.0) -> DataFrame:
+    """Publish trades with credible prices as ``stored_trades`` below ``out`` and the others as ``suspect_trades``.
+
+    Returns all of them with what speaks for or against their price.
+    """
+    work = f"{new_work_dir(trades.sparkSession, 'checked-trades')}/trades"
+    T.checked_prices(K.dedup_trades(trades), limit).write.parquet(work)
+    checked = trades.sparkSession.read.parquet(work)
+    W.publish(checked.where("NOT suspect").select(*trades.columns), f"{out}/stored_trades")
+    W.publish(checked.where("suspect"), f"{out}/suspect_trades")
+    return checked
+
+
+def clean_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored trade beside the median of its neighbours, with suspect prices set aside."""
+    checked = set_aside_suspects(read_table(spark, folder, "stored_trades"), new_work_dir(spark, "clean"))
+    return checked.select("symbol", "timestamp", "price", "median_price", "deviation", "suspect")
+
+
 def upsert_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Stored trades merged with the stream's trades, last write per key, as published for readers."""
     out = new_work_dir(spark, "merged")

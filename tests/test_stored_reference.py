@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+
 import pytest
 
-from tapeline.plans import stored
+from tapeline.plans import stored, streams
 from tapeline.plans import stored_sql as Q
+from tapeline.sources.tables import read_table
 
 from .support import assert_same_rows, duck
 
@@ -24,6 +28,7 @@ EXACT = {
     "stale_symbols": (stored.stale_symbols, Q.STALE_SYMBOLS_SQL, False),
     "dashboard_snapshot": (stored.dashboard_snapshot, Q.DASHBOARD_SNAPSHOT_SQL, False),
     "minute_bars": (stored.minute_bars, Q.MINUTE_BARS_SQL, False),
+    "clean_trades": (streams.clean_trades, Q.CLEAN_TRADES_SQL, False),
     "sliding_vwap": (stored.sliding_vwap, Q.SLIDING_VWAP_SQL, False),
     "moving_average_price": (stored.moving_average_price, Q.MOVING_AVERAGE_PRICE_SQL, False),
     "hourly_volatility": (stored.hourly_volatility, Q.HOURLY_VOLATILITY_SQL, False),
@@ -47,3 +52,18 @@ def test_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     job, sql, ordered = EXACT[name]
     assert_same_rows(job(spark, folder), duck(folder), sql, ordered=ordered)
+
+
+def test_suspect_trades_are_set_aside(spark):
+    start = dt.datetime(2026, 3, 9, 11, 30, tzinfo=dt.timezone.utc)
+    prices = [10 + i % 3 / 10 for i in range(200)]  # made up, over several hours
+    prices[0], prices[70], prices[199] = 100.0, 0.0, 1.0
+    rows = [("A", start + dt.timedelta(minutes=i), price, 1.0, None, start) for i, price in enumerate(prices)]
+    rows += [("ALONE", start, 5.0, 1.0, None, start), ("NONE", start, None, 1.0, None, start), rows[3]]
+    trades = spark.createDataFrame(rows, "symbol string, timestamp timestamp, price double, volume double, conditions array<string>, written_at timestamp")
+    out = tempfile.mkdtemp(prefix="tapeline-clean-")
+    assert streams.set_aside_suspects(trades, out).count() == 202
+    bad = read_table(spark, out, "suspect_trades").select("symbol", "price").collect()
+    assert sorted(map(str, map(tuple, bad))) == ["('A', 0.0)", "('A', 1.0)", "('A', 100.0)", "('NONE', None)"]
+    good = read_table(spark, out, "stored_trades")
+    assert good.count() == 198 and good.schema == trades.schema
