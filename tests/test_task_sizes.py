@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tapeline.operators.keyed import latest_wide
+from tapeline.sources.messages import spread
 from tapeline.sources.tables import read_table
 
 
@@ -20,3 +22,23 @@ def test_reads_and_shuffles_are_cut_into_small_tasks(spark, tmp_path):
     finally:
         for name in few:
             spark.conf.unset(name)
+
+
+def test_rows_of_one_large_row_group_go_to_many_tasks(spark, tmp_path):
+    spark.range(0, 500_000, 1, 1).select("id", F.rand(0).alias("x")).write.parquet(f"{tmp_path}/numbers.parquet")
+    numbers = read_table(spark, str(tmp_path), "numbers")
+    few = {"spark.sql.files.maxPartitionBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"), "spark.sql.files.openCostInBytes": "4m"}
+    for name in few:
+        spark.conf.set(name, "200k")
+    try:
+        # Cut for more tasks than there are cores, but one of them gets all rows.
+        assert numbers.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert numbers.groupBy(F.spark_partition_id()).count().count() == 1
+        shares = [r["count"] for r in spread(numbers).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 500_000 and max(shares) < 250_000
+        # Wide rows are dealt out before any sort or shuffle by key.
+        plan = latest_wide(numbers, ["id"], [F.desc("x")])._jdf.queryExecution().executedPlan().toString()
+        assert "RoundRobinPartitioning" in plan
+    finally:
+        for name, value in few.items():
+            spark.conf.set(name, value)
