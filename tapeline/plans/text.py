@@ -215,6 +215,10 @@ def refresh_comments_into(
     live = K.live_comments(stored, as_of)
     comments = K.latest_per_key(live, ["created_utc", "id"], [F.desc("written_at"), F.asc("ticker")])
     comments = comments.drop("ticker", "body_sentiment_score", "submissiontitle_sentiment_score", "submissionselftext_sentiment_score", "submission_tickers")
+    # Tagging and scoring read the texts several times; the comments are found once.
+    found = f"{new_work_dir(stored.sparkSession, 'comments')}/comments"
+    comments.write.parquet(found)
+    comments = stored.sparkSession.read.parquet(found)
     later = stored.where(F.col("written_at") > timestamp_lit(as_of))
     W.publish(E.enrich_comments(comments, tickers, lexicon).select(*stored.columns).unionByName(later), table_root)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import functions as F
 
 from tapeline.operators.keyed import latest_wide
+from tapeline.plans import text
 from tapeline.sources.messages import spread
 from tapeline.sources.tables import read_table
 
@@ -42,3 +45,23 @@ def test_rows_of_one_large_row_group_go_to_many_tasks(spark, tmp_path):
     finally:
         for name, value in few.items():
             spark.conf.set(name, value)
+
+
+def test_a_refresh_finds_the_live_comments_once(spark, tmp_path, monkeypatch):
+    columns = (
+        "id string, ticker string, body string, body_sentiment_score double, created_utc timestamp, subreddit string, submissionid string, "
+        "submissiontitle string, submissiontitle_sentiment_score double, submissionselftext string, submissionselftext_sentiment_score double, "
+        "score int, submission_tickers array<string>, written_at timestamp"
+    )
+    at = datetime(2026, 3, 9, tzinfo=timezone.utc)
+    # A comment made up for this test.
+    row = ("c1", "OLD", "good", 0.0, at, "stocks", "p1", "NOVA rises", 0.0, "", 0.0, 1, ["OLD"], at)
+    stored = spark.createDataFrame([row], columns)
+    tickers = spark.createDataFrame([("Nova", "NOVA")], "name string, ticker string")
+    lexicon = spark.createDataFrame([("good", 1.9, "word")], "token string, valence double, kind string")
+    published = []
+    monkeypatch.setattr(text.W, "publish", lambda df, root: published.append(df))
+    text.refresh_comments_into(f"{tmp_path}/comments", stored, tickers, lexicon)
+    assert [(r["id"], r["ticker"]) for r in published[0].collect()] == [("c1", "NOVA")]
+    # The choice of the last write isn't repeated for each text that is tagged or scored.
+    assert "row_number" not in published[0]._jdf.queryExecution().optimizedPlan().toString()
