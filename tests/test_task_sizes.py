@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
+from tapeline.operators import keyed as K
 from tapeline.operators.keyed import latest_wide
 from tapeline.plans import text
 from tapeline.sources.messages import spread
@@ -47,6 +49,40 @@ def test_rows_of_one_large_row_group_go_to_many_tasks(spark, tmp_path):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Files are cut for many tasks, though all rows of one row group still go to one of them."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, "20k")
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def dealt_out(df) -> bool:
+    return "RoundRobinPartitioning" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_trades(spark, folder):
+    """Trades in one row group, each key written twice."""
+    at = F.timestamp_seconds(F.lit(1_773_000_000) + F.col("id") % 50_000)
+    rows = spark.range(0, 100_000, 1, 1).select(
+        F.lit("NOVA").alias("symbol"), at.alias("timestamp"), F.rand(0).alias("price"), F.lit(1.0).alias("volume"),
+        F.array(F.lit("1")).alias("conditions"), F.timestamp_seconds(F.lit(1_773_050_000) + F.col("id")).alias("written_at"),
+    )
+    rows.write.parquet(f"{folder}/stored_trades.parquet")
+    return read_table(spark, str(folder), "stored_trades")
+
+
+def test_stored_trades_are_dealt_out_before_the_last_write_is_chosen(spark, tmp_path, small_splits):
+    trades = stored_trades(spark, tmp_path)
+    for current in (K.live_trades(trades, "2026-03-11 00:00:00"), K.dedup_trades(trades)):
+        assert dealt_out(current)
+        assert current.count() == 50_000
+
+
 def test_a_refresh_finds_the_live_comments_once(spark, tmp_path, monkeypatch):
     columns = (
         "id string, ticker string, body string, body_sentiment_score double, created_utc timestamp, subreddit string, submissionid string, "
