@@ -83,6 +83,14 @@ def test_stored_trades_are_dealt_out_before_the_last_write_is_chosen(spark, tmp_
         assert current.count() == 50_000
 
 
+def test_merged_trades_are_dealt_out_first(spark, tmp_path, small_splits):
+    trades = stored_trades(spark, tmp_path)
+    new = trades.limit(1).withColumn("symbol", F.lit("HRON"))
+    merged = K.upsert(trades, new, K.TRADE_KEY, K.trade_order())
+    assert dealt_out(merged)
+    assert merged.count() == 50_001
+
+
 def test_a_refresh_finds_the_live_comments_once(spark, tmp_path, monkeypatch):
     columns = (
         "id string, ticker string, body string, body_sentiment_score double, created_utc timestamp, subreddit string, submissionid string, "
