@@ -15,7 +15,7 @@ from tapeline.operators import tickers as TK
 from tapeline.session import new_work_dir, timestamp_lit
 from tapeline.sources import feeds
 from tapeline.sources import writers as W
-from tapeline.sources.tables import load_lexicon, load_tickers, read_table, table_path
+from tapeline.sources.tables import dealt, load_lexicon, load_tickers, read_table, table_path
 
 
 def _tickers(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def extract_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Compound score of every distinct comment body."""
-    return S.score_texts(read_table(spark, folder, "comment_feed"), "body", _lexicon(spark, folder))
+    return S.score_texts(dealt(read_table(spark, folder, "comment_feed").select("body")), "body", _lexicon(spark, folder))
 
 
 def latest_submission_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def backfill_comments_table(spark: SparkSession, folder: str) -> DataFrame:
         F.col("polled_at").alias("written_at"),
     )
     about = E.about_posts(discussed, _tickers(spark, folder), _lexicon(spark, folder))
-    return E.comment_rows(comments.join(about, ["link_id", "subreddit"]), _lexicon(spark, folder), seen=comment_feed)
+    return E.comment_rows(comments.join(about, ["link_id", "subreddit"]), _lexicon(spark, folder), seen=dealt(comment_feed.select("body")))
 
 
 def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:

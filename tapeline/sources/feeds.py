@@ -9,17 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.keyed import latest_per_key
+from tapeline.operators.keyed import latest_wide
 
 
 def newest_snapshot(feed: DataFrame, key: str = "id") -> DataFrame:
     """One row per ``key``: the snapshot with the greatest ``polled_at``."""
-    return latest_per_key(feed, [key], [F.desc("polled_at")])
+    return latest_wide(feed, [key], [F.desc("polled_at")])
 
 
 def oldest_snapshot(feed: DataFrame, key: str = "id") -> DataFrame:
     """One row per ``key``: the snapshot with the smallest ``polled_at``."""
-    return latest_per_key(feed, [key], [F.asc("polled_at")])
+    return latest_wide(feed, [key], [F.asc("polled_at")])
 
 
 def post_time(seconds: str) -> F.Column:

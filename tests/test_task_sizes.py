@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapeline.operators import keyed as K
 from tapeline.operators.keyed import latest_wide
 from tapeline.plans import text
+from tapeline.sources import feeds
 from tapeline.sources.messages import spread
 from tapeline.sources.tables import read_table
 
@@ -91,6 +92,18 @@ def test_merged_trades_are_dealt_out_first(spark, tmp_path, small_splits):
     assert merged.count() == 50_001
 
 
+def test_polled_comments_are_dealt_out_before_they_are_sorted(spark, tmp_path, small_splits):
+    # Comments made up for this test.
+    body = F.concat(F.lit("good "), F.sha1(F.col("id").cast("string")))
+    polls = spark.range(0, 20_000, 1, 1).select((F.col("id") % 10_000).cast("string").alias("id"), body.alias("body"), F.timestamp_seconds("id").alias("polled_at"))
+    polls.write.parquet(f"{tmp_path}/comment_feed.parquet")
+    spark.createDataFrame([("good", 1.9, "word")], "token string, valence double, kind string").write.parquet(f"{tmp_path}/lexicon.parquet")
+    newest = feeds.newest_snapshot(read_table(spark, str(tmp_path), "comment_feed"))
+    assert dealt_out(newest) and newest.count() == 10_000
+    scores = text.score_sentiment(spark, str(tmp_path))
+    assert dealt_out(scores) and scores.where("compound > 0").count() == 20_000
+
+
 def test_a_refresh_finds_the_live_comments_once(spark, tmp_path, monkeypatch):
     columns = (
         "id string, ticker string, body string, body_sentiment_score double, created_utc timestamp, subreddit string, submissionid string, "
