@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -153,6 +154,28 @@ def test_language_model_counts_and_beats_word_counts(spark):
     assert language_model.score_texts(docs, nothing).where("n_known = 0 and score <= 0").count() == len(texts)
 
 
+def test_language_model_in_many_parts_leaves_no_shuffle_files(spark, monkeypatch):
+    """However many parts share the words, counts are the same, and disk is free again after each step."""
+
+    def shuffle_files() -> int:
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").count("shuffle_")
+
+    monkeypatch.setattr(language_model, "PART", 1000, raising=False)
+    texts = [prose(i, 40) for i in range(80)]
+    before, docs = shuffle_files(), table(spark, texts)
+    model = language_model.learn(docs)
+    scores = language_model.score_texts(docs, model)
+    until = time.monotonic() + 20
+    while shuffle_files() > before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert shuffle_files() <= before
+    count = Counter(w for t in texts for w in [*SPACED.findall(lowered(t)), None])
+    for r in scores.collect():
+        words = [*SPACED.findall(lowered(texts[r["doc_id"]])), None]
+        assert (r["n_tokens"], r["n_known"]) == (len(words), len(words))
+        assert math.isclose(r["base_score"], sum(math.log10((count[w] + 1) / (model.tokens + model.distinct + 1)) for w in words), rel_tol=1e-9)
+
+
 def test_predictions_sum_to_one_after_every_word(spark):
     """Rare words have a restaurant too: what follows them is likelier after them."""
     texts = [f"rare{i} then{i} " * 3 + prose(i, 30) for i in range(20)]
